@@ -1,0 +1,76 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A few questions draw answers for years; joining answers to questions by
+``ParentId`` would send all answers of such a question to one task. Where a
+join's output is per row of the large side (so it cannot be aggregated
+first), ``hot_key_join`` splits the hottest keys: their rows on the large
+side are spread over ``salts`` sub-keys, and the matching rows of the other
+side are copied to each sub-key. Cold keys join as usual.
+
+The hot keys are the ``hot_keys`` most frequent keys of the large side, found
+by a partial aggregation on the key column alone. The list is capped by
+construction, so broadcasting it is safe at any input size. The salt is a
+hash of the row, so a re-run task sends every row to the same sub-key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_HOT = "__hot"
+_SALT = "__salt"
+
+
+def hottest_keys(df: DataFrame, key: str, hot_keys: int) -> DataFrame:
+    """The ``hot_keys`` most frequent non-null values of ``key``: a bounded frame."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias(_HOT))
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .orderBy(F.desc("__rows"), F.asc(_HOT))
+        .limit(hot_keys)
+        .select(_HOT)
+    )
+
+
+def hot_key_join(
+    large: DataFrame,
+    small: DataFrame,
+    large_key: str,
+    small_key: str,
+    how: str = "inner",
+    hot_keys: int = 256,
+    salts: int = 32,
+) -> DataFrame:
+    """Equi-join ``large.large_key = small.small_key`` with the hottest keys split.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` with
+    ``large`` on the left. The result has the columns of an ordinary join
+    (both key columns for inner and left joins).
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    hot = F.broadcast(hottest_keys(large, large_key, hot_keys))
+
+    large_tagged = large.join(hot, F.col(large_key) == F.col(_HOT), "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    large_salted = large_tagged.withColumn(
+        _SALT,
+        F.when(F.col(_HOT).isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)),
+    ).drop(_HOT)
+
+    small_tagged = small.join(hot, F.col(small_key) == F.col(_HOT), "left")
+    small_salted = small_tagged.withColumn(
+        _SALT,
+        F.explode(
+            F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                F.array(F.lit(0))
+            )
+        ),
+    ).drop(_HOT)
+    small_salted = small_salted.withColumnRenamed(_SALT, "__small_salt")
+
+    cond = (F.col(large_key) == F.col(small_key)) & (F.col(_SALT) == F.col("__small_salt"))
+    joined = large_salted.join(small_salted, cond, how)
+    return joined.drop(_SALT, "__small_salt")
