@@ -18,12 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEYS = 256
+SALTS = 32
+
 _HOT = "__hot"
 _SALT = "__salt"
+_SMALL_SALT = "__small_salt"
 
 
-def hottest_keys(df: DataFrame, key: str, hot_keys: int) -> DataFrame:
-    """The ``hot_keys`` most frequent non-null values of ``key``: a bounded frame."""
+def hottest_keys(df: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """The ``hot_keys`` most frequent non-null values of ``key`` as column ``__hot``."""
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias(_HOT))
@@ -34,14 +38,46 @@ def hottest_keys(df: DataFrame, key: str, hot_keys: int) -> DataFrame:
     )
 
 
+def salt_large(large: DataFrame, key: str, hot: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Add ``__salt``: a row hash in ``[0, salts)`` for hot keys, 0 otherwise."""
+    tagged = large.join(F.broadcast(hot), F.col(key) == F.col(_HOT), "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    return tagged.withColumn(
+        _SALT,
+        F.when(F.col(_HOT).isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)),
+    ).drop(_HOT)
+
+
+def salt_small(small: DataFrame, key: str, hot: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Add ``__small_salt``: every sub-key for hot keys (one copy each), 0 otherwise."""
+    tagged = small.join(F.broadcast(hot), F.col(key) == F.col(_HOT), "left")
+    every = F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+        F.array(F.lit(0))
+    )
+    return tagged.withColumn(_SMALL_SALT, F.explode(every)).drop(_HOT)
+
+
+def join_salted(
+    large_salted: DataFrame, small_salted: DataFrame, large_key: str, small_key: str, how: str
+) -> DataFrame:
+    """Join sides prepared by ``salt_large`` and ``salt_small``."""
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    cond = (F.col(large_key) == F.col(small_key)) & (F.col(_SALT) == F.col(_SMALL_SALT))
+    joined = large_salted.join(small_salted, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.drop(_SALT)
+    return joined.drop(_SALT, _SMALL_SALT)
+
+
 def hot_key_join(
     large: DataFrame,
     small: DataFrame,
     large_key: str,
     small_key: str,
     how: str = "inner",
-    hot_keys: int = 256,
-    salts: int = 32,
+    hot_keys: int = HOT_KEYS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Equi-join ``large.large_key = small.small_key`` with the hottest keys split.
 
@@ -49,28 +85,11 @@ def hot_key_join(
     ``large`` on the left. The result has the columns of an ordinary join
     (both key columns for inner and left joins).
     """
-    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hottest_keys(large, large_key, hot_keys))
-
-    large_tagged = large.join(hot, F.col(large_key) == F.col(_HOT), "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    large_salted = large_tagged.withColumn(
-        _SALT,
-        F.when(F.col(_HOT).isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)),
-    ).drop(_HOT)
-
-    small_tagged = small.join(hot, F.col(small_key) == F.col(_HOT), "left")
-    small_salted = small_tagged.withColumn(
-        _SALT,
-        F.explode(
-            F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    ).drop(_HOT)
-    small_salted = small_salted.withColumnRenamed(_SALT, "__small_salt")
-
-    cond = (F.col(large_key) == F.col(small_key)) & (F.col(_SALT) == F.col("__small_salt"))
-    joined = large_salted.join(small_salted, cond, how)
-    return joined.drop(_SALT, "__small_salt")
+    hot = hottest_keys(large, large_key, hot_keys)
+    return join_salted(
+        salt_large(large, large_key, hot, salts),
+        salt_small(small, small_key, hot, salts),
+        large_key,
+        small_key,
+        how,
+    )

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import clean as _clean
-from threadlens.operators import mentions, quality, scores, threads
-from threadlens.session import work_path
-from threadlens.sources import tables
+from threadlens.operators import approx, graph, mentions, quality, scores, threads
+from threadlens.functions.custom import python_language_terms, text_extractor
+from threadlens.plans.report import refresh_report
+from threadlens.session import shared_dir, work_path
+from threadlens.sources import catalog, tables
 
 
 def _questions(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,3 +303,106 @@ def distinct_questions(spark: SparkSession, folder: str, out: str | None = None)
 def distinct_answers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Answers without exact repeats, stored as a table."""
     return _store_distinct(spark, tables.read_answers(spark, folder), "distinct_answers", out)
+
+
+# Estimates and samples
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct posting users per day."""
+    return approx.approx_daily_active_users(_questions(spark, folder), _answers(spark, folder))
+
+
+def approx_distinct_answerers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct answering users."""
+    return approx.approx_distinct_answerers(_answers(spark, folder))
+
+
+def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of question score per year."""
+    return approx.approx_score_quantiles(_questions(spark, folder))
+
+
+def approx_top_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-hitter hosts with estimated link counts."""
+    return approx.approx_top_hosts(_questions(spark, folder))
+
+
+def sample_questions(
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A one percent Bernoulli sample of the raw question rows."""
+    return approx.sample_rows(tables.read_questions(spark, folder), fraction, seed)
+
+
+# Graph
+
+
+def user_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of users linked by answering each other's questions."""
+    return graph.user_graph_components(_questions(spark, folder), _answers(spark, folder))
+
+
+def expert_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-walk expert score of every known user."""
+    return graph.expert_rank(_questions(spark, folder), _answers(spark, folder))
+
+
+# Catalog tables and the report
+
+# Database that holds the bucketed thread tables.
+THREADS_DATABASE = "qa_threads"
+
+
+def _database_location(spark: SparkSession, database: str) -> str:
+    return f"{shared_dir(spark)}/threadlens/warehouse/{database}.db"
+
+
+def save_bucketed_threads(
+    spark: SparkSession,
+    folder: str,
+    database: str = THREADS_DATABASE,
+    buckets: int = catalog.DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Save cleaned questions and answers as tables bucketed on the thread key."""
+    return catalog.save_bucketed_threads(
+        spark,
+        _questions(spark, folder),
+        _answers(spark, folder),
+        database,
+        buckets,
+        _database_location(spark, database),
+    )
+
+
+def good_questions_bucketed(
+    spark: SparkSession, folder: str, database: str = THREADS_DATABASE
+) -> DataFrame:
+    """Good questions from the bucketed catalog tables, saved from ``folder`` first."""
+    save_bucketed_threads(spark, folder, database)
+    q, a = catalog.read_bucketed_threads(spark, database)
+    return threads.good_questions(q, a)
+
+
+def qa_report_refresh(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    start: str = scores.DEFAULT_RANGE_START,
+    end: str = scores.DEFAULT_RANGE_END,
+) -> DataFrame:
+    """Clean once and write the six core results under ``out``; rows per result."""
+    return refresh_report(
+        spark,
+        tables.read_questions(spark, folder),
+        tables.read_answers(spark, folder),
+        out or work_path(spark, "qa_report"),
+        start,
+        end,
+    )
+
+
+def custom_body_extractor(spark: SparkSession, folder: str, fn=python_language_terms) -> DataFrame:
+    """``id, extracted``: a caller's Python function applied to every question body."""
+    extract = text_extractor(fn)
+    return _questions(spark, folder).select("id", extract("body").alias("extracted"))
