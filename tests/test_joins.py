@@ -1,0 +1,54 @@
+"""The hot-key join returns exactly what a plain join returns."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from threadlens.operators.joins import hot_key_join, hottest_keys, salt_large
+
+
+@pytest.fixture(scope="module")
+def sides(spark):
+    # One key holds a third of the large side; keys 0..499 share the rest,
+    # and some keys of the small side repeat or are missing.
+    large = spark.range(0, 30000).select(
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("k"),
+        (F.col("id") % 11).alias("payload"),
+    ).unionByName(
+        spark.createDataFrame([(99999, None, 1)], "row_id long, k long, payload long")
+    )
+    small = spark.range(0, 450).select(F.col("id").alias("key"), (F.col("id") * 2).alias("v"))
+    small = small.unionByName(
+        spark.createDataFrame([(7, -1), (8, -2), (None, 0)], "key long, v long")
+    )
+    return large, small
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_same_rows_as_plain_join(sides, how):
+    large, small = sides
+    plain = large.join(small, large.k == small.key, how)
+    split = hot_key_join(large, small, "k", "key", how, hot_keys=4, salts=8)
+    assert sorted(split.columns) == sorted(plain.columns)
+    cols = plain.columns
+    assert Counter(map(tuple, split.select(*cols).collect())) == Counter(
+        map(tuple, plain.select(*cols).collect())
+    )
+
+
+def test_hot_key_is_spread_over_sub_keys(sides):
+    large, _ = sides
+    hot = hottest_keys(large, "k", 4)
+    hot_set = {r[0] for r in hot.collect()}
+    assert 7 in hot_set
+    cold_key = next(k for k in range(500) if k not in hot_set)
+    salted = salt_large(large, "k", hot, salts=8)
+    spread = salted.where(F.col("k") == 7).groupBy("__salt").count().collect()
+    assert len(spread) == 8
+    assert max(r["count"] for r in spread) < 2 * 10000 / 8
+    cold = salted.where(F.col("k") == cold_key).select("__salt").distinct().collect()
+    assert [r[0] for r in cold] == [0]

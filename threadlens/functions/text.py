@@ -38,6 +38,17 @@ def alternation(terms) -> str:
     return "|".join(regex_literal(t) for t in terms)
 
 
+def guarded_alternation(terms) -> str:
+    """The same alternation behind a look-ahead on the terms' first characters.
+
+    Java's engine otherwise tries every branch at every position of the
+    text; the look-ahead rejects most positions with one class test. The
+    matches are unchanged: a match can only start at such a character.
+    """
+    firsts = "".join(sorted({("\\" + t[0]) if not t[0].isalnum() else t[0] for t in terms}))
+    return f"(?=[{firsts}])(?:{alternation(terms)})"
+
+
 LANGUAGE_REGEX = alternation(LANGUAGE_TERMS)
 
 # A link is http:// or https:// (lower case), then the host: everything up to
@@ -52,7 +63,7 @@ def _col(c: Column | str) -> Column:
 
 def language_terms(c: Column | str, terms=LANGUAGE_TERMS) -> Column:
     """Every term mention in the text, in order, repeats kept; null for a null text."""
-    return F.regexp_extract_all(_col(c), F.lit(alternation(terms)), F.lit(0))
+    return F.regexp_extract_all(_col(c), F.lit(guarded_alternation(terms)), F.lit(0))
 
 
 def link_hosts(c: Column | str) -> Column:

@@ -21,15 +21,19 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{clause}")
 
 
-def save_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> None:
-    """Save ``df`` as catalog table ``name`` hashed into ``buckets`` on ``key``; replaces it."""
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .saveAsTable(name)
-    )
+def save_bucketed(
+    df: DataFrame, name: str, key: str, buckets: int, path: str | None = None
+) -> None:
+    """Save ``df`` as catalog table ``name`` hashed into ``buckets`` on ``key``; replaces it.
+
+    With ``path`` the table's files live there (an external table), so a
+    later session whose catalog has forgotten the table still replaces the
+    files instead of refusing to write over them.
+    """
+    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
 
 
 def save_bucketed_threads(
@@ -45,8 +49,10 @@ def save_bucketed_threads(
     Returns ``table_name, rows`` counted from the saved tables.
     """
     create_database(spark, database, location)
-    save_bucketed(questions, f"`{database}`.questions", "id", buckets)
-    save_bucketed(answers, f"`{database}`.answers", "parent_id", buckets)
+    base = location.rstrip("/") if location else None
+    for df, name, key in ((questions, "questions", "id"), (answers, "answers", "parent_id")):
+        path = f"{base}/{name}" if base else None
+        save_bucketed(df, f"`{database}`.{name}", key, buckets, path)
     return saved_table_counts(spark, database)
 
 
