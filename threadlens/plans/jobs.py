@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import clean as _clean
-from threadlens.operators import approx, graph, mentions, quality, scores, threads
+from threadlens.operators import approx, graph, learn, mentions, quality, scores, threads
 from threadlens.functions.custom import python_language_terms, text_extractor
 from threadlens.plans.report import refresh_report
 from threadlens.session import shared_dir, work_path
@@ -406,3 +406,21 @@ def custom_body_extractor(spark: SparkSession, folder: str, fn=python_language_t
     """``id, extracted``: a caller's Python function applied to every question body."""
     extract = text_extractor(fn)
     return _questions(spark, folder).select("id", extract("body").alias("extracted"))
+
+
+# Models
+
+
+def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Closure probability of held-out questions from a model trained on the rest."""
+    return learn.closure_classifier(_questions(spark, folder))
+
+
+def score_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted score of held-out questions from text and asker history."""
+    return learn.score_regressor(_questions(spark, folder))
+
+
+def question_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic cluster of every question row by the words of its body."""
+    return learn.question_topic_clusters(_questions(spark, folder))
