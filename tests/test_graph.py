@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from oracle import duckdb_over
+from oracle import compare, duckdb_over
 from threadlens.functions.parse import OWNER_SQL, sql
 from threadlens.operators import graph
 from threadlens.operators.clean import clean_answers, clean_questions
@@ -77,6 +77,13 @@ def test_components_match_union_find(spark, odd, expected):
     assert got == expected[0]
 
 
+def test_components_match_reference_sql(spark, sf001):
+    ok, msg = compare(
+        jobs.user_graph_components(spark, sf001), duckdb_over(sf001), graph.USER_GRAPH_COMPONENTS_SQL
+    )
+    assert ok, msg
+
+
 def test_rank_matches_fixed_point(spark, odd, expected):
     ranks = expected[1]
     got = {r.user_id: r.rank for r in jobs.expert_rank(spark, odd).collect()}

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.parse import OWNER_SQL, sql
 from threadlens.operators.joins import (
     hot_key_join,
     hottest_keys,
@@ -206,3 +207,26 @@ def expert_rank(
         if stats["change"] is not None and stats["change"] < tolerance:
             break
     return ranks.select("user_id", "rank")
+
+
+_OWNER = sql(OWNER_SQL, "OwnerUserId")
+
+# Every user reaches the labels of its component; the smallest is the id.
+USER_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+vertices AS (
+  SELECT DISTINCT owner AS u FROM (
+    SELECT {_OWNER} AS owner FROM questions UNION ALL SELECT {_OWNER} FROM answers)
+  WHERE owner IS NOT NULL),
+pairs AS (
+  SELECT DISTINCT q.owner AS a, x.owner AS b
+  FROM (SELECT Id, {_OWNER} AS owner FROM questions) q
+  JOIN (SELECT ParentId, {_OWNER} AS owner FROM answers) x ON x.ParentId = q.Id
+  WHERE q.owner IS NOT NULL AND x.owner IS NOT NULL AND q.owner <> x.owner),
+edges AS (SELECT a AS u, b AS v FROM pairs UNION SELECT b, a FROM pairs),
+walk(node, label) AS (
+  SELECT u, u FROM vertices
+  UNION
+  SELECT e.v, w.label FROM walk w JOIN edges e ON e.u = w.node)
+SELECT node AS user_id, min(label) AS component_id FROM walk GROUP BY node
+"""
