@@ -130,16 +130,27 @@ def prolific_answerers(
 ) -> DataFrame:
     """Answer owners with more than ``answers_over`` answers or a total above ``score_over``.
 
-    Null owners form one group. Sorted by user, nulls first.
+    Written in Spark SQL over the answers frame (passed as a named relation;
+    Spark registers and drops the view). Null owners form one group. Sorted
+    by user, nulls first.
     """
-    return (
-        answers.groupBy(F.col("owner_user_id").alias("user_id"))
-        .agg(F.count(F.lit(1)).alias("answers"), F.sum("score").alias("total_score"))
-        .where((F.col("answers") > answers_over) | (F.col("total_score") > score_over))
-        .orderBy(F.asc_nulls_first("user_id"))
+    return answers.sparkSession.sql(
+        PROLIFIC_ANSWERERS_SPARK_SQL,
+        {"answers_over": answers_over, "score_over": score_over},
+        answers=answers,
     )
 
 
+# Answer counts and score totals per owner, kept when either passes its bar.
+PROLIFIC_ANSWERERS_SPARK_SQL = """
+SELECT owner_user_id AS user_id, COUNT(*) AS answers, SUM(score) AS total_score
+FROM {answers}
+GROUP BY owner_user_id
+HAVING answers > :answers_over OR total_score > :score_over
+ORDER BY user_id ASC NULLS FIRST
+"""
+
+
 def active_users(questions: DataFrame, answers: DataFrame, distinct: bool = False) -> DataFrame:
     """Prolific answerers plus one row per heavily answered same-day question.
 
