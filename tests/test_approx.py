@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
+
 from oracle import duckdb_over
 from threadlens.functions.parse import DAY_SQL, OWNER_SQL, sql
 from threadlens.functions.text import LINK_HOSTS_SQL
@@ -14,36 +16,42 @@ OWNER = sql(OWNER_SQL, "OwnerUserId")
 DAY = sql(DAY_SQL, "CreationDate")
 
 
-def test_daily_active_users_within_ten_percent(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_daily_active_users_within_ten_percent(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     exact = dict(
-        duckdb_over(sf001).execute(
+        duckdb_over(folder).execute(
             f"""SELECT day, count(DISTINCT owner) FROM (
                   SELECT {OWNER} AS owner, {DAY} AS day FROM questions
                   UNION ALL SELECT {OWNER}, {DAY} FROM answers)
                 WHERE owner IS NOT NULL AND day IS NOT NULL GROUP BY day"""
         ).fetchall()
     )
-    got = {r.day: r.users for r in jobs.approx_daily_active_users(spark, sf001).collect()}
+    got = {r.day: r.users for r in jobs.approx_daily_active_users(spark, folder).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[d] - exact[d]) <= 0.1 * exact[d] for d in exact)
 
 
-def test_distinct_answerers_within_five_percent(spark, sf001):
-    exact = duckdb_over(sf001).execute(
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_answerers_within_five_percent(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    exact = duckdb_over(folder).execute(
         f"SELECT count(DISTINCT {OWNER}) FROM answers"
     ).fetchone()[0]
-    got = jobs.approx_distinct_answerers(spark, sf001).first().answerers
+    got = jobs.approx_distinct_answerers(spark, folder).first().answerers
     assert abs(got - exact) <= 0.05 * exact
 
 
-def test_score_quantiles_within_rank_tolerance(spark, sf001):
-    rows = duckdb_over(sf001).execute(
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_score_quantiles_within_rank_tolerance(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    rows = duckdb_over(folder).execute(
         f"SELECT year({DAY}), Score FROM questions WHERE {DAY} IS NOT NULL AND Score IS NOT NULL"
     ).fetchall()
     by_year: dict[int, list[int]] = {}
     for year, score in rows:
         by_year.setdefault(year, []).append(score)
-    got = {r.year: r for r in jobs.approx_score_quantiles(spark, sf001).collect()}
+    got = {r.year: r for r in jobs.approx_score_quantiles(spark, folder).collect()}
     assert set(got) == set(by_year)
     for year, scores in by_year.items():
         scores.sort()
@@ -55,17 +63,19 @@ def test_score_quantiles_within_rank_tolerance(spark, sf001):
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
 
 
-def test_top_hosts_report_heavy_hitters(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_top_hosts_report_heavy_hitters(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     hosts = sql(LINK_HOSTS_SQL, "Body")
     exact = Counter(
         dict(
-            duckdb_over(sf001).execute(
+            duckdb_over(folder).execute(
                 f"SELECT host, count(*) FROM (SELECT unnest({hosts}) AS host FROM questions) GROUP BY host"
             ).fetchall()
         )
     )
     total = sum(exact.values())
-    got = {r.host: r.links for r in jobs.approx_top_hosts(spark, sf001).collect()}
+    got = {r.host: r.links for r in jobs.approx_top_hosts(spark, folder).collect()}
     for host, n in exact.items():
         if n >= 0.01 * total:
             assert host in got

@@ -1,83 +1,107 @@
 """Sketch-based estimates and sampling for exploring the whole history cheaply.
 
-Each estimate is a mergeable sketch built per task and merged in the final
-aggregation, so memory per task is fixed whatever the input size:
-HyperLogLog++ for distinct counts, a quantile summary for percentiles and a
-frequent-items sketch for heavy-hitter hosts.
+Each estimate is a mergeable sketch with a fixed size: HyperLogLog for
+distinct counts, KLL for quantiles and a frequent-items sketch for
+heavy-hitter hosts. Sketches merge in a two-level tree. Every input split
+builds one sketch per group and sends it to one of ``MERGE_FANOUT``
+intermediate merges (by split number); a second aggregation merges those.
+A plain global aggregate would instead send every split's sketch to a
+single final task, which at hundreds of thousands of splits means
+gigabytes of sketches merged by one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import link_hosts
 from threadlens.operators.scores import posts
 
-# Relative standard deviation of the distinct-count sketches. At 1% the
+# Width of the first merge level.
+MERGE_FANOUT = 1024
+
+# HyperLogLog with 2^14 slots: relative standard error about 0.8%, so the
 # estimate lies within 5% of the true count with overwhelming probability.
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14
 
-# Quantile summary accuracy: rank error at most n / 10000.
-QUANTILE_ACCURACY = 10000
+# KLL sketch size: normalized rank error well under 1% of the group size.
+KLL_K = 1000
 
 # Heavy-hitter hosts: every host with at least REPORT_SHARE of all links is
 # reported and none under half of it. The sketch tracks at most
-# HOSTS_TRACKED items; its count error is below 0.01% of all links, far
+# HOSTS_TRACKED items; its count error stays below 0.01% of all links, far
 # inside the 5% allowed for a reported host.
 REPORT_SHARE = 0.01
 HOSTS_TRACKED = 65536
 
 
+def merge_bucket() -> Column:
+    """The first-level merge a row's sketch goes to: its input split, folded."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_FANOUT)).alias("__merge")
+
+
+def _distinct_estimate(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    partial = df.groupBy(*by, merge_bucket()).agg(
+        F.hll_sketch_agg(value, HLL_LG_K).alias("__hll")
+    )
+    merged = partial.groupBy(*by).agg(F.hll_union_agg("__hll").alias("__hll"))
+    return merged.select(*by, F.hll_sketch_estimate("__hll").cast("double").alias("estimate"))
+
+
 def approx_daily_active_users(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """``day, users``: estimated distinct posting users per day."""
-    return (
-        posts(questions, answers)
-        .where(F.col("owner_user_id").isNotNull() & F.col("day").isNotNull())
-        .groupBy("day")
-        .agg(F.approx_count_distinct("owner_user_id", DISTINCT_RSD).cast("double").alias("users"))
+    known = posts(questions, answers).where(
+        F.col("owner_user_id").isNotNull() & F.col("day").isNotNull()
+    )
+    return _distinct_estimate(known, "owner_user_id", ["day"]).withColumnRenamed(
+        "estimate", "users"
     )
 
 
 def approx_distinct_answerers(answers: DataFrame) -> DataFrame:
     """One row: ``answerers``, the estimated number of distinct answering users."""
-    return answers.agg(
-        F.approx_count_distinct("owner_user_id", DISTINCT_RSD).cast("double").alias("answerers")
-    )
+    known = answers.where(F.col("owner_user_id").isNotNull())
+    estimate = _distinct_estimate(known, "owner_user_id", [])
+    # An empty input has no sketch row; report zero answerers.
+    return estimate.agg(F.coalesce(F.max("estimate"), F.lit(0.0)).alias("answerers"))
 
 
 def approx_score_quantiles(questions: DataFrame) -> DataFrame:
     """``year, p50, p90, p99`` of question score per year of asking."""
-    q = F.percentile_approx("score", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        questions.where(F.col("creation_date").isNotNull() & F.col("score").isNotNull())
-        .groupBy(F.year("creation_date").alias("year"))
-        .agg(q.alias("q"))
-        .select(
-            "year",
-            F.col("q")[0].cast("bigint").alias("p50"),
-            F.col("q")[1].cast("bigint").alias("p90"),
-            F.col("q")[2].cast("bigint").alias("p99"),
-        )
+    scored = questions.where(F.col("creation_date").isNotNull() & F.col("score").isNotNull())
+    partial = scored.groupBy(F.year("creation_date").alias("year"), merge_bucket()).agg(
+        F.kll_sketch_agg_bigint("score", KLL_K).alias("__kll")
+    )
+    merged = partial.groupBy("year").agg(F.kll_merge_agg_bigint("__kll", KLL_K).alias("__kll"))
+    q = F.kll_sketch_get_quantile_bigint("__kll", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
+    return merged.select("year", q.alias("q")).select(
+        "year",
+        F.col("q")[0].alias("p50"),
+        F.col("q")[1].alias("p90"),
+        F.col("q")[2].alias("p99"),
     )
 
 
 def approx_top_hosts(questions: DataFrame, share: float = REPORT_SHARE) -> DataFrame:
     """``host, links``: hosts holding at least ``share`` of all links, with estimated counts.
 
-    One aggregation builds the frequent-items sketch and the exact link
-    total together. Hosts whose estimate reaches three quarters of
-    ``share`` are reported: all hosts at ``share`` or above pass, and none
-    below half of it can.
+    The link total is exact and travels with the sketches. Hosts whose
+    estimate reaches three quarters of ``share`` are reported: every host at
+    ``share`` or above passes, and none below half of it can.
     """
     most = int(2 / share)
     links = questions.select(F.explode(link_hosts("body")).alias("host"))
-    summary = links.agg(
-        F.expr(f"approx_top_k(host, {most}, {HOSTS_TRACKED})").alias("top"),
-        F.count(F.lit(1)).alias("total"),
+    partial = links.groupBy(merge_bucket()).agg(
+        F.expr(f"approx_top_k_accumulate(host, {HOSTS_TRACKED})").alias("__top"),
+        F.count(F.lit(1)).alias("__links"),
+    )
+    merged = partial.agg(
+        F.expr(f"approx_top_k_combine(__top, {HOSTS_TRACKED})").alias("__top"),
+        F.sum("__links").alias("total"),
     )
     return (
-        summary.select(F.explode("top").alias("t"), "total")
+        merged.select(F.explode(F.expr(f"approx_top_k_estimate(__top, {most})")).alias("t"), "total")
         .where(F.col("t.count") >= F.col("total") * (0.75 * share))
         .select(F.col("t.item").alias("host"), F.col("t.count").cast("double").alias("links"))
     )
