@@ -266,20 +266,21 @@ def orphan_answers(spark: SparkSession, folder: str, quarantine: str | None = No
 
 
 def invalid_post_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Problems of the raw rows; bad rows go to quarantine, valid rows are kept apart.
+    """Problems of the raw rows; bad rows are quarantined, valid rows kept for the analyses.
 
-    Writes ``quarantine/questions``, ``quarantine/answers`` (rows with their
-    problems) and ``valid/questions``, ``valid/answers`` under ``out`` and
-    returns the problem list.
+    Writes ``out/questions`` and ``out/answers``, each partitioned by
+    ``quarantined`` (valid rows under ``quarantined=false``), and returns
+    the problem list read from the quarantined rows.
     """
     base = out or work_path(spark, "invalid_post_rows")
-    raw_q = tables.read_questions(spark, folder)
-    raw_a = tables.read_answers(spark, folder)
-    for name, raw, with_parent in (("questions", raw_q, False), ("answers", raw_a, True)):
-        valid, bad = quality.split_valid(raw, with_parent)
-        bad.write.mode("overwrite").parquet(f"{base}/quarantine/{name}")
-        valid.write.mode("overwrite").parquet(f"{base}/valid/{name}")
-    return quality.invalid_post_rows(raw_q, raw_a)
+    found = []
+    for name, raw, with_parent in (
+        ("questions", tables.read_questions(spark, folder), False),
+        ("answers", tables.read_answers(spark, folder), True),
+    ):
+        _, bad = quality.quarantine(raw, with_parent, f"{base}/{name}")
+        found.append(quality.listed_problems(bad, name))
+    return found[0].unionByName(found[1])
 
 
 def duplicate_post_ids(spark: SparkSession, folder: str) -> DataFrame:
