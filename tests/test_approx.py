@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 
 from oracle import duckdb_over
-from threadlens.functions.parse import DAY_SQL, OWNER_SQL, sql
-from threadlens.functions.text import LINK_HOSTS_SQL
+from threadlens.functions.parse import DAY_SQL, EPOCH_SQL, OWNER_SQL, sql
+from threadlens.functions.text import LANGUAGE_TERMS_SQL, LINK_HOSTS_SQL
 from threadlens.plans import jobs
 
 OWNER = sql(OWNER_SQL, "OwnerUserId")
@@ -94,3 +94,30 @@ def test_sample_is_a_repeatable_sub_multiset(spark, sf001):
     assert all(source[row] >= k for row, k in picked.items())
     n = sum(source.values())
     assert abs(len(first) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_answer_latency_by_language_within_rank_tolerance(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    terms = sql(LANGUAGE_TERMS_SQL, "Body")
+    epoch = sql(EPOCH_SQL, "CreationDate")
+    rows = duckdb_over(folder).execute(
+        f"""WITH q AS (SELECT Id, min({epoch}) AS asked FROM questions GROUP BY Id),
+                a AS (SELECT ParentId, min({epoch}) AS first FROM answers GROUP BY ParentId),
+                d AS (SELECT q.Id, a.first - q.asked AS s FROM q JOIN a ON a.ParentId = q.Id
+                      WHERE q.asked IS NOT NULL AND a.first IS NOT NULL),
+                t AS (SELECT DISTINCT Id, unnest({terms}) AS term FROM questions)
+            SELECT t.term, d.s FROM t JOIN d ON d.Id = t.Id"""
+    ).fetchall()
+    by_term: dict[str, list[int]] = {}
+    for term, seconds in rows:
+        by_term.setdefault(term, []).append(seconds)
+    got = {r.term: r for r in jobs.answer_latency_by_language(spark, folder).collect()}
+    assert set(got) == set(by_term) and by_term
+    for term, values in by_term.items():
+        values.sort()
+        n = len(values)
+        assert got[term].questions == n
+        for q, value in ((0.5, got[term].median_seconds), (0.9, got[term].p90_seconds)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n + 1e-9

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import link_hosts
+from threadlens.functions.text import language_terms, link_hosts
 from threadlens.operators.scores import posts
+from threadlens.operators.threads import first_answer_delay
 
 # Width of the first merge level.
 MERGE_FANOUT = 1024
@@ -107,6 +108,37 @@ def approx_top_hosts(questions: DataFrame, share: float = REPORT_SHARE) -> DataF
     )
 
 
+def answer_latency_by_language(raw_questions: DataFrame, raw_answers: DataFrame) -> DataFrame:
+    """``term, questions, median_seconds, p90_seconds``: time to first answer per language.
+
+    A question counts for every language its body mentions (any of its
+    rows); its delay is from its earliest readable creation time to the
+    earliest readable answer time. The percentiles come from KLL sketches
+    merged in the two-level tree, so the most discussed language never
+    gathers its delays in one task.
+    """
+    delays = first_answer_delay(raw_questions, raw_answers)
+    mentioned = raw_questions.select(
+        F.col("Id").alias("question_id"),
+        F.explode(F.array_distinct(language_terms("Body"))).alias("term"),
+    ).distinct()
+    timed = mentioned.join(delays, "question_id")
+    partial = timed.groupBy("term", merge_bucket()).agg(
+        F.kll_sketch_agg_bigint("first_answer_seconds", KLL_K).alias("__kll"),
+        F.count(F.lit(1)).alias("__n"),
+    )
+    merged = partial.groupBy("term").agg(
+        F.kll_merge_agg_bigint("__kll", KLL_K).alias("__kll"), F.sum("__n").alias("questions")
+    )
+    q = F.kll_sketch_get_quantile_bigint("__kll", F.array(F.lit(0.5), F.lit(0.9)))
+    return merged.select("term", "questions", q.alias("q")).select(
+        "term",
+        "questions",
+        F.col("q")[0].alias("median_seconds"),
+        F.col("q")[1].alias("p90_seconds"),
+    )
+
+
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 

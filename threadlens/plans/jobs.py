@@ -329,6 +329,13 @@ def approx_top_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_hosts(_questions(spark, folder))
 
 
+def answer_latency_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th-percentile seconds to the first answer, per language mentioned."""
+    return approx.answer_latency_by_language(
+        tables.read_questions(spark, folder), tables.read_answers(spark, folder)
+    )
+
+
 def sample_questions(
     spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
