@@ -26,6 +26,10 @@ MERGE_FANOUT = 1024
 # estimate lies within 5% of the true count with overwhelming probability.
 HLL_LG_K = 14
 
+# Per-day counts need 10%: 2^12 slots (about 1.6% error) keep the thousands
+# of per-day sketches four times smaller.
+HLL_LG_K_DAILY = 12
+
 # KLL sketch size: normalized rank error well under 1% of the group size.
 KLL_K = 1000
 
@@ -42,9 +46,9 @@ def merge_bucket() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(MERGE_FANOUT)).alias("__merge")
 
 
-def _distinct_estimate(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+def _distinct_estimate(df: DataFrame, value: str, by: list[str], lg_k: int) -> DataFrame:
     partial = df.groupBy(*by, merge_bucket()).agg(
-        F.hll_sketch_agg(value, HLL_LG_K).alias("__hll")
+        F.hll_sketch_agg(value, lg_k).alias("__hll")
     )
     merged = partial.groupBy(*by).agg(F.hll_union_agg("__hll").alias("__hll"))
     return merged.select(*by, F.hll_sketch_estimate("__hll").cast("double").alias("estimate"))
@@ -55,7 +59,7 @@ def approx_daily_active_users(questions: DataFrame, answers: DataFrame) -> DataF
     known = posts(questions, answers).where(
         F.col("owner_user_id").isNotNull() & F.col("day").isNotNull()
     )
-    return _distinct_estimate(known, "owner_user_id", ["day"]).withColumnRenamed(
+    return _distinct_estimate(known, "owner_user_id", ["day"], HLL_LG_K_DAILY).withColumnRenamed(
         "estimate", "users"
     )
 
@@ -63,7 +67,7 @@ def approx_daily_active_users(questions: DataFrame, answers: DataFrame) -> DataF
 def approx_distinct_answerers(answers: DataFrame) -> DataFrame:
     """One row: ``answerers``, the estimated number of distinct answering users."""
     known = answers.where(F.col("owner_user_id").isNotNull())
-    estimate = _distinct_estimate(known, "owner_user_id", [])
+    estimate = _distinct_estimate(known, "owner_user_id", [], HLL_LG_K)
     # An empty input has no sketch row; report zero answerers.
     return estimate.agg(F.coalesce(F.max("estimate"), F.lit(0.0)).alias("answerers"))
 
