@@ -179,3 +179,14 @@ def test_weekly_score_starts_on_monday(make):
     q, a = make([q_row(1, date="2016-12-31T10:00:00Z"), q_row(2, date="2017-01-02T10:00:00Z")], [])
     weeks = sorted(r.week_start.isoformat() for r in scores.weekly_user_score(q, a).collect())
     assert weeks == ["2016-12-26", "2017-01-02"]
+
+
+def test_wide_periods_are_clipped_to_the_data(spark, make):
+    q, _ = make([q_row(1, date="2012-02-29T10:00:00Z", score=5)], [])
+    periods = spark.createDataFrame(
+        [("forever", "01-01-0001", "31-12-9999")],
+        "period_name string, start_text string, end_text string",
+    )
+    assert scores.period_days(periods, dt.date(2012, 1, 1), dt.date(2012, 12, 31)).count() == 366
+    got = [tuple(r) for r in scores.user_score_by_period(q, periods).collect()]
+    assert got == [("forever", 1, 5)]

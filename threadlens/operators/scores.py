@@ -22,7 +22,7 @@ from threadlens.functions.parse import (
     sql,
 )
 
-# The reference range of the range-score job, day first, both ends included.
+# Default range of the range-score job, day first, both ends included.
 DEFAULT_RANGE_START = "01-01-2008"
 DEFAULT_RANGE_END = "01-01-2009"
 
@@ -133,17 +133,24 @@ def parse_period_bounds(periods: DataFrame) -> DataFrame:
     )
 
 
-def period_days(periods: DataFrame) -> DataFrame:
+def period_days(periods: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """One row per (period, day) of every period with readable, ordered bounds.
 
     Expanding periods into days turns the range condition into an equi-join
-    on the day; its size is the summed length of the periods, independent of
-    the number of posts.
+    on the day. Periods are clipped to ``first_day`` .. ``last_day`` when
+    given (the days the posts cover), so the expansion holds at most
+    (periods x covered days) rows however wide a period is written.
     """
-    bounds = parse_period_bounds(periods).where(
-        F.col("start_date").isNotNull()
-        & F.col("end_date").isNotNull()
-        & (F.col("start_date") <= F.col("end_date"))
+    start, end = F.col("start_date"), F.col("end_date")
+    if first_day is not None:
+        start = F.greatest(start, F.lit(first_day))
+    if last_day is not None:
+        end = F.least(end, F.lit(last_day))
+    bounds = (
+        parse_period_bounds(periods)
+        .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+        .select("period_name", start.alias("start_date"), end.alias("end_date"))
+        .where(F.col("start_date") <= F.col("end_date"))
     )
     return bounds.select(
         "period_name",
@@ -162,8 +169,15 @@ def user_score_by_period(questions: DataFrame, periods: DataFrame) -> DataFrame:
         .groupBy(F.col("creation_date").alias("day"), "owner_user_id")
         .agg(F.sum("score").alias("day_score"))
     )
+    span = questions.agg(F.min("creation_date"), F.max("creation_date")).first()
+    if span[0] is None:
+        return daily.select(
+            F.lit(None).cast("string").alias("period_name"),
+            "owner_user_id",
+            F.col("day_score").alias("total_score"),
+        ).limit(0)
     return (
-        daily.join(period_days(periods), "day")
+        daily.join(period_days(periods, span[0], span[1]), "day")
         .groupBy("period_name", "owner_user_id")
         .agg(F.sum("day_score").alias("total_score"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bucket count of the original job; a cluster wants roughly one bucket per
+# Default bucket count; a cluster wants roughly one bucket per
 # 128-256 MB of the larger table.
 DEFAULT_BUCKETS = 2
 
