@@ -16,7 +16,7 @@ def _multiset(df):
 
 
 def test_daily_totals_add_up_to_all_dated_scores(spark, sf001):
-    q, a = jobs._questions(spark, sf001), jobs._answers(spark, sf001)
+    q, a = jobs.clean_questions(spark, sf001), jobs.clean_answers(spark, sf001)
     daily = jobs.daily_user_score(spark, sf001).agg(F.sum("total_score")).first()[0]
     dated = (
         scores.posts(q, a).where(F.col("day").isNotNull()).agg(F.sum("score")).first()[0]
@@ -25,7 +25,7 @@ def test_daily_totals_add_up_to_all_dated_scores(spark, sf001):
 
 
 def test_range_total_is_the_sum_of_question_days(spark, sf001):
-    q, a = jobs._questions(spark, sf001), jobs._answers(spark, sf001)
+    q, a = jobs.clean_questions(spark, sf001), jobs.clean_answers(spark, sf001)
     empty_answers = a.limit(0)
     days = scores.daily_totals(q, empty_answers).where(
         F.col("day").between("2008-01-01", "2009-01-01")

@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 # Read-side null marker. An unquoted empty field is reported as this marker
 # and turned into null; a quoted empty field stays "". No forum text holds a
 # lone NUL character, so no real value is mistaken for it.
-_NULL_MARKER = "\u0000"
+NULL_MARKER = "\u0000"
 
-_COMMON = {
+# Quoting and white-space rules shared by the writer and the batch and stream readers.
+CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -35,7 +36,7 @@ def export_delimited(df: DataFrame, path: str) -> None:
     """Write ``df`` as comma-separated files with a header line, replacing ``path``."""
     (
         df.write.mode("overwrite")
-        .options(**_COMMON)
+        .options(**CSV_OPTIONS)
         .option("quoteAll", "false")
         .option("emptyValue", '""')
         .option("nullValue", "")
@@ -51,11 +52,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """
     return (
         spark.read.schema(schema)
-        .options(**_COMMON)
+        .options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
-        .option("nullValue", _NULL_MARKER)
+        .option("nullValue", NULL_MARKER)
         .csv(path)
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from threadlens.sources.delimited import _COMMON, _NULL_MARKER
+from threadlens.sources.delimited import CSV_OPTIONS, NULL_MARKER
 
 
 def file_stream(
@@ -32,9 +32,9 @@ def file_stream(
     )
     if fmt == "csv":
         reader = (
-            reader.options(**_COMMON)
+            reader.options(**CSV_OPTIONS)
             .option("multiLine", "true")
             .option("enforceSchema", "true")
-            .option("nullValue", _NULL_MARKER)
+            .option("nullValue", NULL_MARKER)
         )
     return reader.format(fmt).load(path)
