@@ -42,28 +42,30 @@ def arrivals(spark, tmp_path):
     return Arrivals(spark, str(tmp_path))
 
 
-def _run_pair(spark, base, counters):
+def _run_pair(spark, base, counters, keys, snapshot_every=2):
     q = file_stream(spark, f"{base}/questions", RAW_QUESTIONS)
     a = file_stream(spark, f"{base}/answers", RAW_ANSWERS)
-    run_to_changelog(counters(q, a), f"{base}/log", f"{base}/checkpoint")
+    run_to_changelog(
+        counters(q, a), f"{base}/log", f"{base}/checkpoint", keys, snapshot_every
+    )
 
 
 def test_good_questions_when_answers_come_first(spark, arrivals):
     base = arrivals.base
     arrivals.drop("answers", [a_row(100 + i, 1) for i in range(4)], RAW_ANSWERS)
     arrivals.drop("questions", [q_row(2)], RAW_QUESTIONS)
-    _run_pair(spark, base, analyses.thread_counters)
+    _run_pair(spark, base, analyses.thread_counters, analyses.THREAD_KEYS)
     assert analyses.good_questions_result(spark, f"{base}/log").count() == 0
 
     arrivals.drop("answers", [a_row(200 + i, 1) for i in range(2)], RAW_ANSWERS)
     arrivals.drop("questions", [q_row(1)], RAW_QUESTIONS)
-    _run_pair(spark, base, analyses.thread_counters)
+    _run_pair(spark, base, analyses.thread_counters, analyses.THREAD_KEYS)
     assert [tuple(r) for r in analyses.good_questions_result(spark, f"{base}/log").collect()] == [
         (1, 6)
     ]
 
     arrivals.drop("questions", [q_row(1)], RAW_QUESTIONS)
-    _run_pair(spark, base, analyses.thread_counters)
+    _run_pair(spark, base, analyses.thread_counters, analyses.THREAD_KEYS)
     assert [tuple(r) for r in analyses.good_questions_result(spark, f"{base}/log").collect()] == [
         (1, 12)
     ]
@@ -75,10 +77,10 @@ def test_stream_results_equal_batch_results(spark, arrivals):
     ans = [a_row(10 + i, 1, owner="7") for i in range(7)] + [a_row(30, 2, owner="NA")]
     arrivals.drop("questions", qs[:1], RAW_QUESTIONS)
     arrivals.drop("answers", ans[:3], RAW_ANSWERS)
-    _run_pair(spark, base, analyses.same_day_counters)
+    _run_pair(spark, base, analyses.same_day_counters, analyses.SAME_DAY_KEYS)
     arrivals.drop("questions", qs[1:], RAW_QUESTIONS)
     arrivals.drop("answers", ans[3:], RAW_ANSWERS)
-    _run_pair(spark, base, analyses.same_day_counters)
+    _run_pair(spark, base, analyses.same_day_counters, analyses.SAME_DAY_KEYS)
     got = analyses.same_day_result(spark, f"{base}/log")
     q = clean_questions(spark.createDataFrame(qs, RAW_QUESTIONS))
     a = clean_answers(spark.createDataFrame(ans, RAW_ANSWERS))
@@ -139,3 +141,21 @@ def test_watermark_closes_days_and_drops_late_rows(spark, arrivals):
            for r in read_ingested(spark, f"{base}/days", analyses.DAILY_SCORE).collect()}
     assert got[(4, dt.date(2010, 1, 1))] == 5
     assert (4, dt.date(2010, 1, 9)) not in got
+
+
+def test_snapshots_give_the_same_result(spark, arrivals):
+    base = arrivals.base
+    for i in range(5):
+        arrivals.drop("questions", [q_row(10 + i), q_row(10 + i)], RAW_QUESTIONS)
+        arrivals.drop("answers", [a_row(100 + 10 * i + j, 10 + i) for j in range(i + 2)], RAW_ANSWERS)
+    _run_pair(spark, base, analyses.thread_counters, analyses.THREAD_KEYS, snapshot_every=3)
+    early = latest(spark, f"{base}/log", analyses.THREAD_COUNTS, analyses.THREAD_KEYS, upto=2)
+    assert early.count() > 0
+    with_snapshots = analyses.good_questions_result(spark, f"{base}/log")
+    q = clean_questions(spark.read.parquet(f"{base}/questions"))
+    a = clean_answers(spark.read.parquet(f"{base}/answers"))
+    assert Counter(map(tuple, with_snapshots.collect())) == Counter(
+        map(tuple, threads.good_questions(q, a).collect())
+    )
+    marked = spark.read.parquet(f"{base}/log/snapshot_marker").first()[0]
+    assert marked > 0

@@ -57,6 +57,13 @@ THREAD_COUNTS = StructType(
         StructField("a_rows", LongType()),
     ]
 )
+DAILY_KEYS = ["owner_user_id", "day"]
+TERM_KEYS = ["term"]
+HOST_KEYS = ["host"]
+ANSWERER_KEYS = ["user_id"]
+THREAD_KEYS = ["question_id"]
+SAME_DAY_KEYS = ["question_id", "day", "kind", "user_id"]
+
 SAME_DAY_COUNTS = StructType(
     [
         StructField("question_id", LongType()),
@@ -92,7 +99,7 @@ def daily_score_counters(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 def daily_score_result(spark: SparkSession, log: str) -> DataFrame:
     """The daily user score so far, sorted by day then owner (nulls first)."""
-    return latest(spark, log, DAILY_SCORE, ["owner_user_id", "day"]).orderBy(
+    return latest(spark, log, DAILY_SCORE, DAILY_KEYS).orderBy(
         F.asc("day"), F.asc_nulls_first("owner_user_id")
     )
 
@@ -110,7 +117,7 @@ def term_counters(questions: DataFrame) -> DataFrame:
 
 
 def term_result(spark: SparkSession, log: str) -> DataFrame:
-    return latest(spark, log, TERM_COUNTS, ["term"])
+    return latest(spark, log, TERM_COUNTS, TERM_KEYS)
 
 
 def host_counters(questions: DataFrame) -> DataFrame:
@@ -123,7 +130,7 @@ def host_counters(questions: DataFrame) -> DataFrame:
 
 
 def host_result(spark: SparkSession, log: str) -> DataFrame:
-    return latest(spark, log, HOST_COUNTS, ["host"]).orderBy(F.desc("links"), F.asc("host"))
+    return latest(spark, log, HOST_COUNTS, HOST_KEYS).orderBy(F.desc("links"), F.asc("host"))
 
 
 # Prolific answerers
@@ -138,7 +145,7 @@ def answerer_counters(answers: DataFrame) -> DataFrame:
 
 def prolific_result(spark: SparkSession, log: str) -> DataFrame:
     return (
-        latest(spark, log, ANSWERER_COUNTS, ["user_id"])
+        latest(spark, log, ANSWERER_COUNTS, ANSWERER_KEYS)
         .where((F.col("answers") > PROLIFIC_ANSWERS) | (F.col("total_score") > PROLIFIC_SCORE))
         .orderBy(F.asc_nulls_first("user_id"))
     )
@@ -169,7 +176,7 @@ def thread_counters(questions: DataFrame, answers: DataFrame) -> DataFrame:
 def good_questions_result(
     spark: SparkSession, log: str, more_than: int = GOOD_QUESTION_ANSWERS
 ) -> DataFrame:
-    counts = latest(spark, log, THREAD_COUNTS, ["question_id"])
+    counts = latest(spark, log, THREAD_COUNTS, THREAD_KEYS)
     return (
         counts.select("question_id", (F.col("q_rows") * F.col("a_rows")).alias("answers"))
         .where(F.col("answers") > more_than)
@@ -203,7 +210,7 @@ def same_day_counters(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def same_day_result(spark: SparkSession, log: str, more_than: int = SAME_DAY_ANSWERS) -> DataFrame:
-    counts = latest(spark, log, SAME_DAY_COUNTS, ["question_id", "day", "kind", "user_id"])
+    counts = latest(spark, log, SAME_DAY_COUNTS, SAME_DAY_KEYS)
     q = counts.where(F.col("kind") == "q").select("question_id", "day", F.col("n").alias("qn"))
     a = counts.where(F.col("kind") == "a").select(
         "question_id", "day", "user_id", F.col("n").alias("an")

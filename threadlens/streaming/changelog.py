@@ -2,14 +2,18 @@
 
 A streaming aggregation keeps the running value of every key in Spark's
 state store. In update mode each micro-batch emits only the keys it changed;
-``run_to_changelog`` writes those rows to ``<path>/batch_id=<n>``. Writing a
-batch replaces that batch's folder, so a micro-batch replayed after a
-failure leaves one copy, and the checkpoint makes a restarted stream resume
-after the last committed batch. ``latest`` reads the log back as the
-current value of every key.
-
-Each micro-batch writes only what changed, so the cost per batch follows the
-batch, not the size of the result.
+``start_changelog`` writes those rows to ``<log>/changes/batch_id=<n>``.
+Writing a batch replaces that batch's folder, so a micro-batch replayed
+after a failure leaves one copy, and the checkpoint makes a restarted
+stream resume after the last committed batch. ``latest`` reads the log back
+as the current value of every key.
+
+Every ``snapshot_every`` batches the writer also stores the full current
+state as ``<log>/snapshots/batch_id=<n>`` and then records ``n`` in
+``<log>/snapshot_marker``. Readers start from the marked snapshot and add
+only the later changes, so reading stays cheap however long the stream
+runs. Nothing is deleted: a missing or stale marker only means reading
+more changes, never a wrong result.
 """
 
 from __future__ import annotations
@@ -21,63 +25,106 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
+SNAPSHOT_EVERY = 50
 
 
-def _writer(path: str):
+def _snapshot_mark(spark: SparkSession, log: str) -> int | None:
+    try:
+        row = spark.read.schema(f"{BATCH} long").parquet(f"{log}/snapshot_marker").first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
+def latest(
+    spark: SparkSession,
+    log: str,
+    schema: StructType,
+    keys: list[str],
+    upto: int | None = None,
+) -> DataFrame:
+    """The newest row of every key in the change log (columns of ``schema``).
+
+    Starts from the marked snapshot, adds the changes of later batches (up
+    to ``upto`` when given) and keeps, per key, the row of the highest batch
+    id; null keys are keys like any other.
+    """
+    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
+    mark = _snapshot_mark(spark, log)
+    if mark is not None and upto is not None and mark > upto:
+        mark = None
+    parts = []
+    if mark is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{log}/snapshots/{BATCH}={mark}")
+        parts.append(snapshot.withColumn(BATCH, F.lit(mark).cast("long")))
+    try:
+        changes = spark.read.schema(with_batch).parquet(f"{log}/changes")
+    except AnalysisException:
+        changes = None
+    if changes is not None:
+        if mark is not None:
+            changes = changes.where(F.col(BATCH) > mark)
+        if upto is not None:
+            changes = changes.where(F.col(BATCH) <= upto)
+        parts.append(changes)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    log_rows = parts[0]
+    for more in parts[1:]:
+        log_rows = log_rows.unionByName(more)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest = log_rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]).select(
+        *[f.name for f in schema.fields]
+    )
+
+
+def _writer(log: str, keys: list[str], snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{log}/changes/{BATCH}={batch_id}")
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            spark = batch.sparkSession
+            state = latest(spark, log, batch.schema, keys, upto=batch_id)
+            state.write.mode("overwrite").parquet(f"{log}/snapshots/{BATCH}={batch_id}")
+            marker = spark.range(1).select(F.lit(batch_id).cast("long").alias(BATCH))
+            marker.write.mode("overwrite").parquet(f"{log}/snapshot_marker")
 
     return write
 
 
 def start_changelog(
     aggregated: DataFrame,
-    path: str,
+    log: str,
     checkpoint: str,
-    name: str | None = None,
+    keys: list[str],
     once: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Start writing the changed rows of a streaming aggregation to ``path``.
+    """Start writing the changed rows of a streaming aggregation to ``log``.
 
-    ``once`` processes what has arrived and stops (``availableNow``);
-    otherwise the query runs until stopped, one micro-batch per trigger.
+    ``keys`` are the aggregation's grouping columns. ``once`` processes what
+    has arrived and stops (``availableNow``); otherwise the query runs until
+    stopped, one micro-batch per trigger.
     """
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_writer(path))
+        .foreachBatch(_writer(log, keys, snapshot_every))
         .option("checkpointLocation", checkpoint)
     )
-    if name:
-        writer = writer.queryName(name)
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def run_to_changelog(aggregated: DataFrame, path: str, checkpoint: str) -> None:
+def run_to_changelog(
+    aggregated: DataFrame,
+    log: str,
+    checkpoint: str,
+    keys: list[str],
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> None:
     """Process everything that has arrived, then return."""
-    query = start_changelog(aggregated, path, checkpoint)
+    query = start_changelog(aggregated, log, checkpoint, keys, True, snapshot_every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The newest row of every key in the change log (columns of ``schema``).
-
-    One aggregation by key picks the row of the highest batch id; null keys
-    are keys like any other.
-    """
-    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
-    try:
-        log = spark.read.schema(with_batch).parquet(path)
-    except AnalysisException:
-        # No micro-batch has written yet.
-        return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH)).alias("v")
-    )
-    return newest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]).select(
-        *[f.name for f in schema.fields]
-    )

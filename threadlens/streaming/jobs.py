@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
 from threadlens.streaming import analyses
-from threadlens.streaming.changelog import start_changelog
+from threadlens.streaming.changelog import SNAPSHOT_EVERY, start_changelog
 from threadlens.streaming.ingest import start_ingest
 from threadlens.streaming.sources import file_stream
 
@@ -34,25 +34,30 @@ SCHEMAS = {"questions": RAW_QUESTIONS, "answers": RAW_ANSWERS}
 class StreamingJob:
     inputs: tuple[str, ...]
     counters: Callable[..., DataFrame]
+    keys: list[str]
     result: Callable[[SparkSession, str], DataFrame]
 
 
+BOTH = ("questions", "answers")
+
 STREAMING_JOBS = {
     "daily_user_score": StreamingJob(
-        ("questions", "answers"), analyses.daily_score_counters, analyses.daily_score_result
+        BOTH, analyses.daily_score_counters, analyses.DAILY_KEYS, analyses.daily_score_result
     ),
     "language_mentions": StreamingJob(
-        ("questions",), analyses.term_counters, analyses.term_result
+        ("questions",), analyses.term_counters, analyses.TERM_KEYS, analyses.term_result
+    ),
+    "linked_hosts": StreamingJob(
+        ("questions",), analyses.host_counters, analyses.HOST_KEYS, analyses.host_result
     ),
-    "linked_hosts": StreamingJob(("questions",), analyses.host_counters, analyses.host_result),
     "prolific_answerers": StreamingJob(
-        ("answers",), analyses.answerer_counters, analyses.prolific_result
+        ("answers",), analyses.answerer_counters, analyses.ANSWERER_KEYS, analyses.prolific_result
     ),
     "good_questions": StreamingJob(
-        ("questions", "answers"), analyses.thread_counters, analyses.good_questions_result
+        BOTH, analyses.thread_counters, analyses.THREAD_KEYS, analyses.good_questions_result
     ),
     "same_day_answerers": StreamingJob(
-        ("questions", "answers"), analyses.same_day_counters, analyses.same_day_result
+        BOTH, analyses.same_day_counters, analyses.SAME_DAY_KEYS, analyses.same_day_result
     ),
 }
 
@@ -72,11 +77,12 @@ def start(
     checkpoint: str,
     once: bool = False,
     fmt: str = "parquet",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the streaming analysis ``name``; its changed counters go to ``log``."""
     job = STREAMING_JOBS[name]
     counters = job.counters(*_streams(spark, job.inputs, inputs, fmt))
-    return start_changelog(counters, log, checkpoint, name=None, once=once)
+    return start_changelog(counters, log, checkpoint, job.keys, once, snapshot_every)
 
 
 def result(spark: SparkSession, name: str, log: str) -> DataFrame:
@@ -107,7 +113,7 @@ def start_daily_score_watermarked(
     fmt: str = "parquet",
 ) -> StreamingQuery:
     """Write each (owner, day) score to ``table`` once the day is closed."""
-    q, a = _streams(spark, ("questions", "answers"), inputs, fmt)
+    q, a = _streams(spark, BOTH, inputs, fmt)
     return start_ingest(analyses.watermarked_daily_score(q, a, lateness), table, checkpoint, once)
 
 
