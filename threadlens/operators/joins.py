@@ -82,9 +82,13 @@ def hot_key_join(
     """Equi-join ``large.large_key = small.small_key`` with the hottest keys split.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` with
-    ``large`` on the left. The result has the columns of an ordinary join
-    (both key columns for inner and left joins).
+    ``large`` on the left. The two sides must not share column names (rename
+    first, as for any join by expression). The result has the columns of an
+    ordinary join (both key columns for inner and left joins).
     """
+    shared = set(large.columns) & set(small.columns)
+    if shared:
+        raise ValueError(f"both sides have columns {sorted(shared)}; rename them first")
     hot = hottest_keys(large, large_key, hot_keys)
     return join_salted(
         salt_large(large, large_key, hot, salts),
