@@ -30,7 +30,8 @@ def test_closure_model_separates_planted_signal(spark):
                      "2010-02-01T00:00:00Z" if closed else "NA", 1,
                      " ".join(words[:3]), "<p>" + " ".join(words) + "</p>"))
     scored = learn.closure_classifier(_questions(spark, rows)).cache()
-    assert scored.count() > 150
+    assert scored.count() == len(rows)
+    assert scored.where("held_out").count() > 150
     assert learn.area_under_roc(scored) > 0.85
 
 
@@ -44,7 +45,9 @@ def test_score_model_beats_the_mean(spark):
         body = "<p>" + " ".join(rng.sample(PLAIN, 4)) + "</p>" + ("<pre><code>x</code></pre>" if code else "")
         rows.append((i, str(asker), "2010-01-01T00:00:00Z", "NA", score, "t", body))
     q = _questions(spark, rows)
-    scored = learn.score_regressor(q).cache()
+    everything = learn.score_regressor(q).cache()
+    assert everything.count() == len(rows)
+    scored = everything.where("held_out")
     train_mean = q.where(~learn.held_out()).agg(F.avg("score")).first()[0]
     model_err = scored.agg(F.avg(F.abs(F.col("score") - F.col("predicted_score")))).first()[0]
     mean_err = scored.agg(F.avg(F.abs(F.col("score") - F.lit(train_mean)))).first()[0]

@@ -80,27 +80,30 @@ def fit_closure_model(train: DataFrame) -> PipelineModel:
 
 
 def closure_classifier(questions: DataFrame) -> DataFrame:
-    """``id, closed, p_closed, predicted`` for the held-out questions.
+    """``id, closed, p_closed, predicted, held_out`` for every question row.
 
-    Trained on the other questions; ``p_closed`` is the model's probability
-    that the question gets closed.
+    The model trains on the questions outside the held-out set and scores
+    all of them; ``p_closed`` is its probability that the question gets
+    closed, and ``held_out`` marks the rows it never saw, on which its
+    accuracy is measured.
     """
-    data = closure_training_set(questions)
-    model = fit_closure_model(data.where(~held_out()))
-    scored = model.transform(data.where(held_out()))
+    data = closure_training_set(questions).withColumn("held_out", held_out())
+    model = fit_closure_model(data.where(~F.col("held_out")))
+    scored = model.transform(data)
     return scored.select(
         "id",
         "closed",
         vector_to_array("probability")[1].alias("p_closed"),
         F.col("prediction").alias("predicted"),
+        "held_out",
     )
 
 
 def area_under_roc(scored: DataFrame) -> float:
-    """Held-out area under the ROC curve of ``closure_classifier`` output."""
+    """Area under the ROC curve over the held-out rows of ``closure_classifier`` output."""
     return BinaryClassificationEvaluator(
         rawPredictionCol="p_closed", labelCol="closed", metricName="areaUnderROC"
-    ).evaluate(scored)
+    ).evaluate(scored.where(F.col("held_out")))
 
 
 # Score
@@ -143,7 +146,10 @@ def _with_asker(df: DataFrame, history: DataFrame, overall: float) -> DataFrame:
 
 
 def score_regressor(questions: DataFrame) -> DataFrame:
-    """``id, score, predicted_score`` for held-out questions.
+    """``id, score, predicted_score, held_out`` for every question with a score.
+
+    The model trains on the questions outside the held-out set and predicts
+    all of them; ``held_out`` marks the rows it never saw.
 
     Features: log-scaled statistics of the text (length, title length, code
     blocks, links, language mentions) and the asker's question count and
@@ -151,8 +157,10 @@ def score_regressor(questions: DataFrame) -> DataFrame:
     askers). Scores are heavy-tailed, so the fit uses a Huber loss, which
     keeps the rare very high scores from dominating it.
     """
-    data = text_statistics(questions.where(F.col("score").isNotNull()))
-    train = data.where(~held_out())
+    data = text_statistics(questions.where(F.col("score").isNotNull())).withColumn(
+        "held_out", held_out()
+    )
+    train = data.where(~F.col("held_out"))
     history = asker_history(train)
     overall = train.agg(F.avg("score")).first()[0] or 0.0
     assembler = VectorAssembler(
@@ -164,8 +172,8 @@ def score_regressor(questions: DataFrame) -> DataFrame:
     fitted = Pipeline(stages=[assembler, model]).fit(
         _with_asker(train, history, overall).withColumn("score_label", F.col("score").cast("double"))
     )
-    scored = fitted.transform(_with_asker(data.where(held_out()), history, overall))
-    return scored.select("id", "score", F.col("prediction").alias("predicted_score"))
+    scored = fitted.transform(_with_asker(data, history, overall))
+    return scored.select("id", "score", F.col("prediction").alias("predicted_score"), "held_out")
 
 
 # Topics

@@ -420,12 +420,12 @@ def custom_body_extractor(spark: SparkSession, folder: str, fn=python_language_t
 
 
 def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Closure probability of held-out questions from a model trained on the rest."""
+    """Closure probability of every question; the held-out ones were not trained on."""
     return learn.closure_classifier(_questions(spark, folder))
 
 
 def score_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted score of held-out questions from text and asker history."""
+    """Predicted score of every question from text and asker history; held-out rows flagged."""
     return learn.score_regressor(_questions(spark, folder))
 
 
