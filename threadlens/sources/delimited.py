@@ -32,10 +32,13 @@ CSV_OPTIONS = {
 }
 
 
-def export_delimited(df: DataFrame, path: str) -> None:
-    """Write ``df`` as comma-separated files with a header line, replacing ``path``."""
+def export_delimited(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as comma-separated files with a header line.
+
+    An existing ``path`` is an error unless ``replace`` is set.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("overwrite" if replace else "errorifexists")
         .options(**CSV_OPTIONS)
         .option("quoteAll", "false")
         .option("emptyValue", '""')

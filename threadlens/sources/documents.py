@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def export_documents(df: DataFrame, path: str) -> None:
-    """Write one JSON object per row and line, null fields left out; replaces ``path``."""
-    df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+def export_documents(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write one JSON object per row and line, null fields left out.
+
+    An existing ``path`` is an error unless ``replace`` is set.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    df.write.mode(mode).option("ignoreNullFields", "true").json(path)
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
