@@ -22,3 +22,21 @@ def test_runs_a_job_into_a_table(spark, sf001, tmp_path):
     out = str(tmp_path / "good")
     assert main(["run", "good_questions", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_stream_command_processes_arrived_files(spark, tmp_path):
+    from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
+    from threadlens.streaming import jobs as streaming
+
+    q, a = str(tmp_path / "q"), str(tmp_path / "a")
+    spark.createDataFrame(
+        [(1, "3", "2010-01-01T00:00:00Z", "NA", 1, "t", "b")], RAW_QUESTIONS
+    ).write.parquet(q)
+    spark.createDataFrame(
+        [(10 + i, "4", "2010-01-01T01:00:00Z", 1, 1, "b") for i in range(6)], RAW_ANSWERS
+    ).write.parquet(a)
+    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    args = ["stream", "good_questions", "--questions", q, "--answers", a,
+            "--log", log, "--checkpoint", checkpoint, "--once"]
+    assert main(args) == 0
+    assert [tuple(r) for r in streaming.result(spark, "good_questions", log).collect()] == [(1, 6)]
