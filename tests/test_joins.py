@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -32,7 +33,7 @@ def sides(spark):
 def test_same_rows_as_plain_join(sides, how):
     large, small = sides
     plain = large.join(small, large.k == small.key, how)
-    split = hot_key_join(large, small, "k", "key", how, hot_keys=4, salts=8)
+    split = hot_key_join(large, small, "k", "key", how, hot_keys=4, rows_per_salt=1250)
     assert sorted(split.columns) == sorted(plain.columns)
     cols = plain.columns
     assert Counter(map(tuple, split.select(*cols).collect())) == Counter(
@@ -42,13 +43,22 @@ def test_same_rows_as_plain_join(sides, how):
 
 def test_hot_key_is_spread_over_sub_keys(sides):
     large, _ = sides
-    hot = hottest_keys(large, "k", 4)
+    hot = hottest_keys(large, "k", 4, rows_per_salt=1250, max_salts=8)
     hot_set = {r[0] for r in hot.collect()}
     assert 7 in hot_set
     cold_key = next(k for k in range(500) if k not in hot_set)
-    salted = salt_large(large, "k", hot, salts=8)
+    salted = salt_large(large, "k", hot)
     spread = salted.where(F.col("k") == 7).groupBy("__salt").count().collect()
     assert len(spread) == 8
     assert max(r["count"] for r in spread) < 2 * 10000 / 8
     cold = salted.where(F.col("k") == cold_key).select("__salt").distinct().collect()
     assert [r[0] for r in cold] == [0]
+
+
+def test_salt_count_follows_key_size(spark, sides):
+    large, _ = sides
+    counts = {r[0]: r[1] for r in hottest_keys(large, "k", 4, rows_per_salt=1000).collect()}
+    assert counts[7] == math.ceil(large.where(F.col("k") == 7).count() / 1000)
+    assert all(n == 1 for k, n in counts.items() if k != 7)
+    capped = {r[0]: r[1] for r in hottest_keys(large, "k", 4, rows_per_salt=1, max_salts=16).collect()}
+    assert capped[7] == 16

@@ -4,13 +4,16 @@ A few questions draw answers for years; joining answers to questions by
 ``ParentId`` would send all answers of such a question to one task. Where a
 join's output is per row of the large side (so it cannot be aggregated
 first), ``hot_key_join`` splits the hottest keys: their rows on the large
-side are spread over ``salts`` sub-keys, and the matching rows of the other
+side are spread over several sub-keys, and the matching rows of the other
 side are copied to each sub-key. Cold keys join as usual.
 
 The hot keys are the ``hot_keys`` most frequent keys of the large side, found
 by a partial aggregation on the key column alone. The list is capped by
-construction, so broadcasting it is safe at any input size. The salt is a
-hash of the row, so a re-run task sends every row to the same sub-key.
+construction, so broadcasting it is safe at any input size. Each hot key
+gets one sub-key per ``rows_per_salt`` rows (at most ``max_salts``), so a
+key holding a third of the data is cut into task-sized pieces while a
+merely frequent key is left whole. The sub-key is a hash of the row, so a
+re-run task sends every row to the same place.
 """
 
 from __future__ import annotations
@@ -19,42 +22,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 256
-SALTS = 32
+ROWS_PER_SALT = 1_000_000
+MAX_SALTS = 4096
 
 _HOT = "__hot"
+_SALTS = "__salts"
 _SALT = "__salt"
 _SMALL_SALT = "__small_salt"
 
 
-def hottest_keys(df: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
-    """The ``hot_keys`` most frequent non-null values of ``key`` as column ``__hot``."""
+def hottest_keys(
+    df: DataFrame,
+    key: str,
+    hot_keys: int = HOT_KEYS,
+    rows_per_salt: int = ROWS_PER_SALT,
+    max_salts: int = MAX_SALTS,
+) -> DataFrame:
+    """The ``hot_keys`` most frequent non-null keys (``__hot``) and their sub-key counts (``__salts``)."""
+    salts = F.least(
+        F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_salt)))
+    ).cast("int")
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias(_HOT))
         .agg(F.count(F.lit(1)).alias("__rows"))
         .orderBy(F.desc("__rows"), F.asc(_HOT))
         .limit(hot_keys)
-        .select(_HOT)
+        .select(_HOT, salts.alias(_SALTS))
     )
 
 
-def salt_large(large: DataFrame, key: str, hot: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Add ``__salt``: a row hash in ``[0, salts)`` for hot keys, 0 otherwise."""
+def salt_large(large: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``__salt``: a row hash in ``[0, __salts)`` for hot keys, 0 otherwise."""
     tagged = large.join(F.broadcast(hot), F.col(key) == F.col(_HOT), "left")
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     return tagged.withColumn(
         _SALT,
-        F.when(F.col(_HOT).isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)),
-    ).drop(_HOT)
+        F.when(F.col(_HOT).isNotNull(), F.pmod(row_hash, F.col(_SALTS))).otherwise(F.lit(0)),
+    ).drop(_HOT, _SALTS)
 
 
-def salt_small(small: DataFrame, key: str, hot: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Add ``__small_salt``: every sub-key for hot keys (one copy each), 0 otherwise."""
+def salt_small(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``__small_salt``: every sub-key of a hot key (one copy each), 0 otherwise."""
     tagged = small.join(F.broadcast(hot), F.col(key) == F.col(_HOT), "left")
-    every = F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.lit(0))
-    )
-    return tagged.withColumn(_SMALL_SALT, F.explode(every)).drop(_HOT)
+    every = F.when(
+        F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.col(_SALTS) - 1)
+    ).otherwise(F.array(F.lit(0)))
+    return tagged.withColumn(_SMALL_SALT, F.explode(every)).drop(_HOT, _SALTS)
 
 
 def join_salted(
@@ -77,7 +91,8 @@ def hot_key_join(
     small_key: str,
     how: str = "inner",
     hot_keys: int = HOT_KEYS,
-    salts: int = SALTS,
+    rows_per_salt: int = ROWS_PER_SALT,
+    max_salts: int = MAX_SALTS,
 ) -> DataFrame:
     """Equi-join ``large.large_key = small.small_key`` with the hottest keys split.
 
@@ -89,10 +104,10 @@ def hot_key_join(
     shared = set(large.columns) & set(small.columns)
     if shared:
         raise ValueError(f"both sides have columns {sorted(shared)}; rename them first")
-    hot = hottest_keys(large, large_key, hot_keys)
+    hot = hottest_keys(large, large_key, hot_keys, rows_per_salt, max_salts)
     return join_salted(
-        salt_large(large, large_key, hot, salts),
-        salt_small(small, small_key, hot, salts),
+        salt_large(large, large_key, hot),
+        salt_small(small, small_key, hot),
         large_key,
         small_key,
         how,

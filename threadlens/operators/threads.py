@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.parse import DAY_SQL, EPOCH_SQL, OWNER_SQL, post_epoch_seconds, sql
-from threadlens.operators.joins import hot_key_join
+from threadlens.operators.joins import ROWS_PER_SALT, hot_key_join
 
 # Thresholds of the activity rules; each is strict ("more than").
 GOOD_QUESTION_ANSWERS = 5
@@ -201,7 +201,7 @@ def first_answer_delay(raw_questions: DataFrame, raw_answers: DataFrame) -> Data
 
 
 def answers_before_question(
-    raw_questions: DataFrame, raw_answers: DataFrame, hot_keys: int = 256, salts: int = 32
+    raw_questions: DataFrame, raw_answers: DataFrame, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """Answers dated strictly before the question they answer, one row per pair.
 
@@ -216,19 +216,21 @@ def answers_before_question(
         F.col("ParentId").alias("parent_id"),
         post_epoch_seconds("CreationDate").alias("a_t"),
     ).where(F.col("a_t").isNotNull() & F.col("parent_id").isNotNull())
-    pairs = hot_key_join(a, q, "parent_id", "question_id", "inner", hot_keys, salts)
+    pairs = hot_key_join(a, q, "parent_id", "question_id", "inner", rows_per_salt=rows_per_salt)
     return pairs.where(F.col("a_t") < F.col("q_t")).select(
         "answer_id", "question_id", (F.col("q_t") - F.col("a_t")).alias("seconds_early")
     )
 
 
 def orphan_answers(
-    raw_questions: DataFrame, raw_answers: DataFrame, hot_keys: int = 256, salts: int = 32
+    raw_questions: DataFrame, raw_answers: DataFrame, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """Answer rows whose parent id is null or names no question; repeats kept."""
     ids = raw_questions.select(F.col("Id").alias("question_id")).distinct()
     a = raw_answers.select(F.col("Id").alias("answer_id"), F.col("ParentId").alias("parent_id"))
-    return hot_key_join(a, ids, "parent_id", "question_id", "left_anti", hot_keys, salts)
+    return hot_key_join(
+        a, ids, "parent_id", "question_id", "left_anti", rows_per_salt=rows_per_salt
+    )
 
 
 _OWNER_A = sql(OWNER_SQL, "OwnerUserId")
