@@ -16,7 +16,7 @@ OWNER = sql(OWNER_SQL, "OwnerUserId")
 DAY = sql(DAY_SQL, "CreationDate")
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_daily_active_users_within_ten_percent(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     exact = dict(
@@ -32,7 +32,7 @@ def test_daily_active_users_within_ten_percent(spark, data_dir, scale):
     assert all(abs(got[d] - exact[d]) <= 0.1 * exact[d] for d in exact)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_answerers_within_five_percent(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     exact = duckdb_over(folder).execute(
@@ -42,7 +42,7 @@ def test_distinct_answerers_within_five_percent(spark, data_dir, scale):
     assert abs(got - exact) <= 0.05 * exact
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_score_quantiles_within_rank_tolerance(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     rows = duckdb_over(folder).execute(
@@ -63,7 +63,7 @@ def test_score_quantiles_within_rank_tolerance(spark, data_dir, scale):
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_top_hosts_report_heavy_hitters(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     hosts = sql(LINK_HOSTS_SQL, "Body")
@@ -96,7 +96,7 @@ def test_sample_is_a_repeatable_sub_multiset(spark, sf001):
     assert abs(len(first) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_answer_latency_by_language_within_rank_tolerance(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     terms = sql(LANGUAGE_TERMS_SQL, "Body")
