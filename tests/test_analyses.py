@@ -15,6 +15,7 @@ from threadlens.operators.clean import clean_answers, clean_questions
 from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
 
 
+# Builders of made-up raw rows for the cases below.
 def q_row(i, owner="1", date="2008-08-01T12:00:00Z", score=1, body="", closed="NA"):
     return (i, owner, date, closed, score, "t", body)
 

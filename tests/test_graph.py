@@ -92,7 +92,7 @@ def test_rank_matches_fixed_point(spark, odd, expected):
 
 
 def test_small_graph_by_hand(spark):
-    # Users 1-2-3 form a chain through answers, 7 answers 5, 9 posts alone.
+    # Made-up posts: users 1-2-3 form a chain through answers, 7 answers 5, 9 posts alone.
     qs = [(1, "1", "2008-08-01T00:00:00Z", "NA", 1, "t", ""),
           (2, "3", "2008-08-01T00:00:00Z", "NA", 1, "t", ""),
           (3, "5", "2008-08-01T00:00:00Z", "NA", 1, "t", ""),

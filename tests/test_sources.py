@@ -107,3 +107,13 @@ def test_bucketed_good_questions_need_no_hash_shuffle(spark, saved, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_collection_reader_takes_any_source(spark, tmp_path):
+    from threadlens.sources.tables import read_collection
+
+    df = spark.createDataFrame(ODD_ROWS, RAW_QUESTIONS)
+    export_documents(df, str(tmp_path / "collection"))
+    got = read_collection(spark, "json", RAW_QUESTIONS, {"path": str(tmp_path / "collection")})
+    assert got.schema == RAW_QUESTIONS
+    assert _multiset(got) == Counter(ODD_ROWS)

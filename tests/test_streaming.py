@@ -18,6 +18,7 @@ from threadlens.streaming.ingest import ingest_available, read_ingested
 from threadlens.streaming.sources import file_stream
 
 
+# Builders of made-up raw rows that arrive as files.
 def q_row(i, owner="1", date="2008-08-01T12:00:00Z", score=1):
     return (i, owner, date, "NA", score, "t", "Java http://h.example/")
 
