@@ -191,3 +191,14 @@ def test_wide_periods_are_clipped_to_the_data(spark, make):
     assert scores.period_days(periods, dt.date(2012, 1, 1), dt.date(2012, 12, 31)).count() == 366
     got = [tuple(r) for r in scores.user_score_by_period(q, periods).collect()]
     assert got == [("forever", 1, 5)]
+
+
+def test_streaks_pick_the_longest_then_earliest_run(make):
+    dates = ["2010-01-01", "2010-01-02", "2010-01-02", "2010-01-05", "2010-01-06",
+             "2010-01-09", "2010-01-10", "2010-01-11", "2010-01-20", "2010-01-21", "2010-01-22"]
+    q, a = make([q_row(i, owner="4", date=f"{d}T10:00:00Z") for i, d in enumerate(dates)],
+                [a_row(100, 1, owner="4", date="2010-01-03T23:00:00Z"),
+                 a_row(101, 1, owner="NA", date="2010-01-03T23:00:00Z"),
+                 a_row(102, 1, owner="9", date="NA")])
+    rows = [tuple(r) for r in scores.user_activity_streaks(q, a).collect()]
+    assert rows == [(4, 11, 3, dt.date(2010, 1, 1), dt.date(2010, 1, 3))]

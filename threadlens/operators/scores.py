@@ -224,6 +224,42 @@ def user_running_score(questions: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def user_activity_streaks(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per known user: days with a post and the longest run of consecutive such days.
+
+    ``owner_user_id, active_days, longest_streak, streak_start, streak_end``;
+    among equally long runs the earliest is reported. Days are first made
+    distinct per user, so the window that numbers them holds at most one row
+    per calendar day of a user's history, however many posts a day has.
+    Consecutive days share ``day - row number``; each such island is one run.
+    """
+    days = (
+        posts(questions, answers)
+        .where(F.col("owner_user_id").isNotNull() & F.col("day").isNotNull())
+        .select("owner_user_id", "day")
+        .distinct()
+    )
+    order = Window.partitionBy("owner_user_id").orderBy("day")
+    islands = days.withColumn("island", F.date_sub("day", F.row_number().over(order)))
+    runs = islands.groupBy("owner_user_id", "island").agg(
+        F.count(F.lit(1)).alias("length"),
+        F.min("day").alias("start"),
+        F.max("day").alias("end"),
+    )
+    # Longest first; among equals the earliest start wins (largest negated day).
+    rank = F.struct(F.col("length"), (-F.unix_date("start")).alias("earliest"))
+    best = F.max_by(F.struct("length", "start", "end"), rank)
+    return runs.groupBy("owner_user_id").agg(
+        F.sum("length").alias("active_days"), best.alias("best")
+    ).select(
+        "owner_user_id",
+        "active_days",
+        F.col("best.length").alias("longest_streak"),
+        F.col("best.start").alias("streak_start"),
+        F.col("best.end").alias("streak_end"),
+    )
+
+
 def daily_post_counts(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """``day, questions, answers`` posted per day; one stacked aggregation."""
     stacked = questions.select(
@@ -375,3 +411,20 @@ SELECT owner AS owner_user_id, CAST(date_trunc('week', day) AS DATE) AS week_sta
        CAST(sum(score) AS BIGINT) AS total_score
 FROM ({_POSTS_SQL}) WHERE day IS NOT NULL GROUP BY 1, 2
 """
+
+USER_ACTIVITY_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT owner, day FROM ({_POSTS_SQL})
+           WHERE owner IS NOT NULL AND day IS NOT NULL),
+i AS (SELECT owner, day,
+             day - CAST(row_number() OVER (PARTITION BY owner ORDER BY day) AS INTEGER) AS island
+      FROM d),
+r AS (SELECT owner, island, count(*) AS length, min(day) AS s, max(day) AS e
+      FROM i GROUP BY owner, island),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY owner ORDER BY length DESC, s) AS k FROM r)
+SELECT ranked.owner AS owner_user_id, CAST(t.active AS BIGINT) AS active_days,
+       CAST(ranked.length AS BIGINT) AS longest_streak, ranked.s AS streak_start,
+       ranked.e AS streak_end
+FROM ranked JOIN (SELECT owner, sum(length) AS active FROM r GROUP BY owner) t
+  ON t.owner = ranked.owner
+WHERE ranked.k = 1
+"""

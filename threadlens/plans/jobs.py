@@ -170,6 +170,11 @@ def user_running_score(spark: SparkSession, folder: str) -> DataFrame:
     return scores.user_running_score(_questions(spark, folder), _answers(spark, folder))
 
 
+def user_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: active days and the longest run of consecutive posting days."""
+    return scores.user_activity_streaks(_questions(spark, folder), _answers(spark, folder))
+
+
 def daily_post_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Questions and answers posted per day."""
     return scores.daily_post_counts(_questions(spark, folder), _answers(spark, folder))
