@@ -11,6 +11,8 @@ which readers skip, and the next run's overwrite clears them).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +57,12 @@ def refresh_report(
         "good_question_count": threads.good_question_count(q, a),
         "active_users": threads.active_users(q, a),
     }
-    for name in REPORT_RESULTS:
-        _store(results[name], f"{out}/{name}")
+    # The six results are independent jobs; submitting them together lets
+    # the cluster run one result's small stages while another's big ones wait.
+    with ThreadPoolExecutor(max_workers=len(REPORT_RESULTS)) as pool:
+        pending = [pool.submit(_store, results[name], f"{out}/{name}") for name in REPORT_RESULTS]
+        for done in pending:
+            done.result()
 
     counts = [
         spark.read.parquet(f"{out}/{name}")
