@@ -92,7 +92,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
+    """Link a node and its smaller neighbours to the smallest of them.
+
+    Large-star turns each neighbourhood's smallest node into a hub, so the
+    hot nodes are found again on this step's own adjacency.
+    """
     adj = _both_ways(edges).where(F.col("v") < F.col("u"))
     m = _min_neighbour(adj)
     joined = hot_key_join(adj, m, "u", "node", "inner")
