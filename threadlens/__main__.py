@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True, help="the job's own checkpoint folder")
     stream.add_argument("--format", default="parquet", help="file format arriving (parquet, json, csv)")
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument("--state-partitions", type=int, help="state partitions of a new checkpoint")
     stream.add_argument("--master", help="Spark master for local runs")
     args = parser.parse_args(argv)
 
@@ -87,7 +88,8 @@ def _stream(args) -> int:
     spark = build_session(args.master, app_name=f"threadlens-stream-{args.job}")
     inputs = {k: v for k, v in (("questions", args.questions), ("answers", args.answers)) if v}
     query = streaming.start(
-        spark, args.job, inputs, args.log, args.checkpoint, once=args.once, fmt=args.format
+        spark, args.job, inputs, args.log, args.checkpoint, once=args.once, fmt=args.format,
+        state_partitions=args.state_partitions,
     )
     streaming.run_until_idle(query)
     return 0

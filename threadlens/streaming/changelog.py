@@ -79,6 +79,25 @@ def latest(
     )
 
 
+def start_with_partitions(spark: SparkSession, state_partitions: int | None, start):
+    """Call ``start()`` with the state partition count set for that stream only.
+
+    A streaming aggregation fixes its number of state partitions when its
+    checkpoint is created, from ``spark.sql.shuffle.partitions``. The query
+    copies the session's settings when it starts, so the caller's value is
+    restored right after without touching the running stream.
+    """
+    if state_partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _writer(log: str, keys: list[str], snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log}/changes/{BATCH}={batch_id}")
@@ -99,12 +118,14 @@ def start_changelog(
     keys: list[str],
     once: bool = True,
     snapshot_every: int = SNAPSHOT_EVERY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing the changed rows of a streaming aggregation to ``log``.
 
     ``keys`` are the aggregation's grouping columns. ``once`` processes what
     has arrived and stops (``availableNow``); otherwise the query runs until
-    stopped, one micro-batch per trigger.
+    stopped, one micro-batch per trigger. ``state_partitions`` sets the
+    state partition count when the checkpoint is new (it is fixed after).
     """
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -113,7 +134,7 @@ def start_changelog(
     )
     if once:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(aggregated.sparkSession, state_partitions, writer.start)
 
 
 def run_to_changelog(
@@ -122,9 +143,12 @@ def run_to_changelog(
     checkpoint: str,
     keys: list[str],
     snapshot_every: int = SNAPSHOT_EVERY,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything that has arrived, then return."""
-    query = start_changelog(aggregated, log, checkpoint, keys, True, snapshot_every)
+    query = start_changelog(
+        aggregated, log, checkpoint, keys, True, snapshot_every, state_partitions
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

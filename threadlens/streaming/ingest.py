@@ -13,9 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from threadlens.streaming.changelog import start_with_partitions
 
-def start_ingest(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append the rows of ``stream`` to the Parquet table at ``table``."""
+
+def start_ingest(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append the rows of ``stream`` to the Parquet table at ``table``.
+
+    ``state_partitions`` matters only for streams with state (a windowed
+    aggregation); see ``changelog.start_with_partitions``.
+    """
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
@@ -24,7 +36,7 @@ def start_ingest(stream: DataFrame, table: str, checkpoint: str, once: bool = Tr
     )
     if once:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(stream.sparkSession, state_partitions, writer.start)
 
 
 def ingest_available(stream: DataFrame, table: str, checkpoint: str) -> None:

@@ -78,11 +78,18 @@ def start(
     once: bool = False,
     fmt: str = "parquet",
     snapshot_every: int = SNAPSHOT_EVERY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming analysis ``name``; its changed counters go to ``log``."""
+    """Start the streaming analysis ``name``; its changed counters go to ``log``.
+
+    ``state_partitions`` fixes the number of state partitions when the
+    checkpoint is new (default: the session's shuffle partition count).
+    """
     job = STREAMING_JOBS[name]
     counters = job.counters(*_streams(spark, job.inputs, inputs, fmt))
-    return start_changelog(counters, log, checkpoint, job.keys, once, snapshot_every)
+    return start_changelog(
+        counters, log, checkpoint, job.keys, once, snapshot_every, state_partitions
+    )
 
 
 def result(spark: SparkSession, name: str, log: str) -> DataFrame:
@@ -111,10 +118,12 @@ def start_daily_score_watermarked(
     lateness: str = "2 days",
     once: bool = False,
     fmt: str = "parquet",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write each (owner, day) score to ``table`` once the day is closed."""
     q, a = _streams(spark, BOTH, inputs, fmt)
-    return start_ingest(analyses.watermarked_daily_score(q, a, lateness), table, checkpoint, once)
+    scores = analyses.watermarked_daily_score(q, a, lateness)
+    return start_ingest(scores, table, checkpoint, once, state_partitions)
 
 
 def run_until_idle(query: StreamingQuery) -> None:
