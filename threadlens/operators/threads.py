@@ -225,8 +225,12 @@ def answers_before_question(
 def orphan_answers(
     raw_questions: DataFrame, raw_answers: DataFrame, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Answer rows whose parent id is null or names no question; repeats kept."""
-    ids = raw_questions.select(F.col("Id").alias("question_id")).distinct()
+    """Answer rows whose parent id is null or names no question; repeats kept.
+
+    Repeated question ids need no de-duplication first: an anti-join only
+    asks whether a match exists.
+    """
+    ids = raw_questions.select(F.col("Id").alias("question_id"))
     a = raw_answers.select(F.col("Id").alias("answer_id"), F.col("ParentId").alias("parent_id"))
     return hot_key_join(
         a, ids, "parent_id", "question_id", "left_anti", rows_per_salt=rows_per_salt
