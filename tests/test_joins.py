@@ -29,11 +29,12 @@ def sides(spark):
     return large, small
 
 
+@pytest.mark.parametrize("rows_per_salt", [1250, 10**9], ids=["split", "nothing-hot"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_same_rows_as_plain_join(sides, how):
+def test_same_rows_as_plain_join(sides, how, rows_per_salt):
     large, small = sides
     plain = large.join(small, large.k == small.key, how)
-    split = hot_key_join(large, small, "k", "key", how, hot_keys=4, rows_per_salt=1250)
+    split = hot_key_join(large, small, "k", "key", how, hot_keys=4, rows_per_salt=rows_per_salt)
     assert sorted(split.columns) == sorted(plain.columns)
     cols = plain.columns
     assert Counter(map(tuple, split.select(*cols).collect())) == Counter(

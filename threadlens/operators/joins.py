@@ -9,10 +9,10 @@ side are copied to each sub-key. Cold keys join as usual.
 
 The hot keys are the ``hot_keys`` most frequent keys of the large side, found
 by a partial aggregation on the key column alone. The list is capped by
-construction, so broadcasting it is safe at any input size. Each hot key
-gets one sub-key per ``rows_per_salt`` rows (at most ``max_salts``), so a
-key holding a third of the data is cut into task-sized pieces while a
-merely frequent key is left whole. The sub-key is a hash of the row, so a
+construction, so collecting and broadcasting it is safe at any input size.
+Each hot key gets one sub-key per ``rows_per_salt`` rows (at most
+``max_salts``), so a key holding a third of the data is cut into task-sized
+pieces while a merely frequent key is left whole. The sub-key is a hash of the row, so a
 re-run task sends every row to the same place.
 """
 
@@ -100,11 +100,22 @@ def hot_key_join(
     ``large`` on the left. The two sides must not share column names (rename
     first, as for any join by expression). The result has the columns of an
     ordinary join (both key columns for inner and left joins).
+
+    The hot-key list (at most ``hot_keys`` rows) is computed first. When no
+    key needs more than one sub-key the join is a plain one; otherwise the
+    list is broadcast and both sides are salted.
     """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
     shared = set(large.columns) & set(small.columns)
     if shared:
         raise ValueError(f"both sides have columns {sorted(shared)}; rename them first")
-    hot = hottest_keys(large, large_key, hot_keys, rows_per_salt, max_salts)
+    found = hottest_keys(large, large_key, hot_keys, rows_per_salt, max_salts)
+    split = found.where(F.col(_SALTS) > 1)
+    rows = split.collect()
+    if not rows:
+        return large.join(small, F.col(large_key) == F.col(small_key), how)
+    hot = large.sparkSession.createDataFrame(rows, split.schema)
     return join_salted(
         salt_large(large, large_key, hot),
         salt_small(small, small_key, hot),
