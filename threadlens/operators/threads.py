@@ -123,16 +123,15 @@ def same_day_answerers(
     return same_day_answer_counts(questions, answers).where(F.col("answers") > more_than)
 
 
-def prolific_answerers(
+def answerers_over_thresholds(
     answers: DataFrame,
     answers_over: int = PROLIFIC_ANSWERS,
     score_over: int = PROLIFIC_SCORE,
 ) -> DataFrame:
-    """Answer owners with more than ``answers_over`` answers or a total above ``score_over``.
+    """``user_id, answers, total_score`` of owners past either bar, unordered.
 
     Written in Spark SQL over the answers frame (passed as a named relation;
-    Spark registers and drops the view). Null owners form one group. Sorted
-    by user, nulls first.
+    Spark registers and drops the view). Null owners form one group.
     """
     return answers.sparkSession.sql(
         PROLIFIC_ANSWERERS_SPARK_SQL,
@@ -141,13 +140,26 @@ def prolific_answerers(
     )
 
 
+def prolific_answerers(
+    answers: DataFrame,
+    answers_over: int = PROLIFIC_ANSWERS,
+    score_over: int = PROLIFIC_SCORE,
+) -> DataFrame:
+    """Answer owners with more than ``answers_over`` answers or a total above ``score_over``.
+
+    Null owners form one group. Sorted by user, nulls first.
+    """
+    return answerers_over_thresholds(answers, answers_over, score_over).orderBy(
+        F.asc_nulls_first("user_id")
+    )
+
+
 # Answer counts and score totals per owner, kept when either passes its bar.
 PROLIFIC_ANSWERERS_SPARK_SQL = """
 SELECT owner_user_id AS user_id, COUNT(*) AS answers, SUM(score) AS total_score
 FROM {answers}
 GROUP BY owner_user_id
 HAVING answers > :answers_over OR total_score > :score_over
-ORDER BY user_id ASC NULLS FIRST
 """
 
 
@@ -158,14 +170,7 @@ def active_users(questions: DataFrame, answers: DataFrame, distinct: bool = Fals
     for the first list and once per qualifying question); ``distinct=True``
     gives each user once. Sorted by user.
     """
-    prolific = (
-        answers.groupBy(F.col("owner_user_id").alias("user_id"))
-        .agg(F.count(F.lit(1)).alias("answers"), F.sum("score").alias("total_score"))
-        .where(
-            (F.col("answers") > PROLIFIC_ANSWERS) | (F.col("total_score") > PROLIFIC_SCORE)
-        )
-        .select("user_id")
-    )
+    prolific = answerers_over_thresholds(answers).select("user_id")
     heavy = same_day_answerers(questions, answers).select("user_id")
     users = prolific.unionByName(heavy).where(F.col("user_id").isNotNull())
     if distinct:
