@@ -63,3 +63,9 @@ def test_salt_count_follows_key_size(spark, sides):
     assert all(n == 1 for k, n in counts.items() if k != 7)
     capped = {r[0]: r[1] for r in hottest_keys(large, "k", 4, rows_per_salt=1, max_salts=16).collect()}
     assert capped[7] == 16
+
+
+def test_sides_sharing_columns_are_refused(sides):
+    large, small = sides
+    with pytest.raises(ValueError, match="rename"):
+        hot_key_join(large, small.withColumnRenamed("v", "payload"), "k", "key")
