@@ -64,24 +64,34 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Local-mode fallback folders, one per application, for sessions started
+# without spark.checkpoint.dir.
+_LOCAL_BASES: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name shared storage (HDFS, object store).
-    Only a local-mode session without the setting gets a fresh local folder.
+    Without it, a checkpoint directory set on the context is used; only a
+    local-mode session with neither gets a fresh local folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "so jobs can checkpoint and store intermediate tables"
-            )
-        base = tempfile.mkdtemp(prefix="threadlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return base.rstrip("/")
+    if base:
+        return base.rstrip("/")
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_BASES:
+        return _LOCAL_BASES[sc.applicationId]
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at shared storage "
+            "so jobs can checkpoint and store intermediate tables"
+        )
+    _LOCAL_BASES[sc.applicationId] = tempfile.mkdtemp(prefix="threadlens-")
+    return _LOCAL_BASES[sc.applicationId]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
