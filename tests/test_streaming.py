@@ -160,3 +160,19 @@ def test_snapshots_give_the_same_result(spark, arrivals):
     )
     marked = spark.read.parquet(f"{base}/log/snapshot_marker").first()[0]
     assert marked > 0
+
+
+def test_state_partitions_apply_to_the_new_stream_only(spark, arrivals):
+    base = arrivals.base
+    arrivals.drop("questions", [q_row(1)], RAW_QUESTIONS)
+    arrivals.drop("answers", [a_row(10, 1)], RAW_ANSWERS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = file_stream(spark, f"{base}/questions", RAW_QUESTIONS)
+    a = file_stream(spark, f"{base}/answers", RAW_ANSWERS)
+    run_to_changelog(
+        analyses.thread_counters(q, a), f"{base}/log", f"{base}/checkpoint",
+        analyses.THREAD_KEYS, state_partitions=3,
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = open(f"{base}/checkpoint/offsets/0", encoding="utf-8").read()
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
