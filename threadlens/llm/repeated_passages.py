@@ -15,7 +15,7 @@ shards that only one document reaches hold nothing repeated; they are told
 from their hashes alone and no text is sent to them. Of equal stretches in
 one Arrow batch only that of the smallest id is sent, because it decides
 the others: a passage that fills a third of the corpus reaches its shard
-once per batch.
+once per batch. A document whose whole text an earlier one has sends nothing.
 
 Words are separated by ASCII white space and compared unchanged. Null texts
 have no words. Rows with one id are one document: they take nothing from each
@@ -25,6 +25,7 @@ any length are treated whole; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -168,10 +169,10 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[byte
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, hash, shard``: the shards that each document reaches, once each."""
+    """``id, shard``: the shards that each document reaches, once each."""
     for batch in batches:
-        ids, hashes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        for start, texts in _slices(batch, 2):
+        ids = batch.column(0).to_numpy()
+        for start, texts in _slices(batch, 1):
             words = Words(texts)
             text, shard = words.stretches()[:2]
             order = np.lexsort((shard, text))
@@ -180,7 +181,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new[1:] = (text[1:] != text[:-1]) | (shard[1:] != shard[:-1])
             row = text[new] + start
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row]), pa.array(hashes[row]), pa.array(shard[new])], names=["id", "hash", "shard"]
+                [pa.array(ids[row]), pa.array(shard[new])], names=["id", "shard"]
             )
 
 
@@ -197,6 +198,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     it whole. Its shard number only spreads such rows.
     """
     for batch in batches:
+        batch = batch.filter(pc.is_valid(batch.column("shards")))
         batch = batch.take(pc.sort_indices(batch.column("id")))
         ids, hashes = batch.column("id").to_pylist(), batch.column("hash").to_pylist()
         sent: dict[bytes, int] = {}
@@ -206,16 +208,27 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.searchsorted(text, np.arange(len(texts) + 1))
             rows = []
             for i in range(len(texts)):
+                id_, hash_ = ids[start + i], hashes[start + i]
+                copied = batch.column("copied")[start + i].as_py()
+                if copied and hashlib.sha256(texts[i]).digest() in copied:
+                    if bounds[i] < bounds[i + 1]:
+                        rows.append((hash_, id_, hash_, 0, int(words.first[i + 1] - words.first[i]), None))
+                    continue
                 part = slice(bounds[i], bounds[i + 1])
                 shared = batch.column("shards")[start + i].values.to_numpy()
                 wanted = np.flatnonzero(np.isin(shard[part], shared)) + bounds[i]
-                id_, hash_ = ids[start + i], hashes[start + i]
+                own = len(rows)
                 for n in wanted.tolist():
                     a, b = int(first[n]), int(last[n]) + WINDOW
                     content = words.between(a, b)
-                    decided = sent.setdefault(content, id_) != id_
-                    to = hash_ ^ a if decided else int(shard[n])
-                    rows.append((to, id_, hash_, a - int(words.first[i]), b - a, None if decided else content))
+                    a -= int(words.first[i])
+                    b -= int(words.first[i])
+                    if sent.setdefault(content, id_) == id_:
+                        rows.append((int(shard[n]), id_, hash_, a, b - a, content))
+                    elif len(rows) > own and rows[-1][5] is None and a <= rows[-1][3] + rows[-1][4]:
+                        rows[-1] = (*rows[-1][:4], b - rows[-1][3], None)
+                    else:
+                        rows.append((hash_ ^ a, id_, hash_, a, b - a, None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 6, _STRETCH)], schema=_STRETCH
             )
@@ -264,13 +277,19 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, removed, kept = [], [], []
-        for text, spans in zip(batch.column(1), batch.column(2)):
+        counts, removed, kept, ranges = [], [], [], []
+        for hash_, text, found in zip(*(batch.column(i) for i in (1, 2, 3))):
             words = (text.as_py() or "").encode().split()
             drop = np.zeros(len(words) + 1, np.int64)
-            for span in spans.as_py() or []:
+            # Rows with one id have their ranges together.
+            spans = [s for s in found.as_py() or [] if s["hash"] == hash_.as_py()]
+            ranges.append([{"start": s["start"], "end": s["end"]} for s in spans])
+            for span in spans:
                 drop[span["start"]] += 1
                 drop[span["end"]] -= 1
             stay = np.cumsum(drop[:-1]) == 0
@@ -278,19 +297,21 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(words) - int(stay.sum()))
             kept.append(b" ".join(w for w, s in zip(words, stay.tolist()) if s).decode())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), batch.column(2), pa.array(kept, pa.string())],
+            [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(ranges, _SPANS), pa.array(kept, pa.string())],
             names=["id", "n_words", "n_removed", "spans", "kept"],
         )
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, hash, spans``: word ranges ``start, end`` of each document that an earlier one has.
+    """``id, spans``: the word ranges of each document that an earlier one has.
 
-    ``hash`` is the XXH64 of the text. Ranges may overlap; documents without
-    any are absent.
+    A range has ``hash, start, end``; ``hash`` is the XXH64 of the text, for
+    ids with several rows. Ranges may overlap; documents without any are
+    absent.
     """
-    rows = _rows(docs, id_column, text_column).where(F.col("id").isNotNull())
-    reached = rows.mapInArrow(_shards, "id bigint, hash bigint, shard bigint")
+    rows = _rows(docs, id_column, text_column)
+    known = rows.where(F.col("id").isNotNull() & F.col("text").isNotNull())
+    reached = known.select("id", "text").mapInArrow(_shards, "id bigint, shard bigint")
     shared = (
         reached.groupBy(F.col("shard").alias("of"))
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -299,14 +320,21 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     # The hashed key has both sides shuffled, so that a hot shard's rows can be split.
     on = (F.col("shard") == F.col("of")) & (F.xxhash64("shard") == F.xxhash64("of"))
+    digests = known.select("id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = digests.groupBy(F.col("digest").alias("of")).agg(F.min("id").alias("first"))
+    same = (F.col("digest") == F.col("of")) & (F.xxhash64("digest") == F.xxhash64("of"))
+    copies = digests.join(first, same).where(F.col("first") < F.col("id"))
     wanted = (
         reached.join(shared, on, "left_semi")
-        .groupBy(F.col("id").alias("in"), F.col("hash").alias("with"))
-        .agg(F.collect_set("shard").alias("shards"))
+        .select("id", "shard", F.lit(None).cast("binary").alias("digest"))
+        .unionByName(copies.select("id", F.lit(None).cast("bigint").alias("shard"), "digest"))
+        .groupBy(F.col("id").alias("in"))
+        .agg(F.collect_set("shard").alias("shards"), F.collect_set("digest").alias("copied"))
     )
+    # A left join, like the one that removes the passages: Spark then shuffles the texts once for both.
     stretches = (
-        rows.join(wanted, (F.col("id") == F.col("in")) & (F.col("hash") == F.col("with")))
-        .select("id", "hash", "text", "shards")
+        rows.join(wanted, F.col("id") == F.col("in"), "left")
+        .select("id", "hash", "text", "shards", "copied")
         .mapInArrow(_stretches, _STRETCH_SQL)
     )
     found = (
@@ -314,7 +342,7 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .sortWithinPartitions("shard", "id")
         .mapInArrow(_repeated, "id bigint, hash bigint, start bigint, end bigint")
     )
-    return found.groupBy("id", "hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return found.groupBy("id").agg(F.collect_set(F.struct("hash", "start", "end")).alias("spans"))
 
 
 def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -324,10 +352,10 @@ def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, n_words, n_removed, spans, kept`` of every row; ``kept`` has the other words joined by one space."""
-    spans = repeated_spans(docs, id_column, text_column).select(F.col("id").alias("in"), F.col("hash").alias("with"), "spans")
+    spans = repeated_spans(docs, id_column, text_column).withColumnRenamed("id", "in")
     rows = _rows(docs, id_column, text_column)
     return (
-        rows.join(spans, (F.col("id") == F.col("in")) & (F.col("hash") == F.col("with")), "left")
-        .select("id", "text", "spans")
+        rows.join(spans, F.col("id") == F.col("in"), "left")
+        .select("id", "hash", "text", "spans")
         .mapInArrow(_remove, "id bigint, n_words bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept string")
     )
