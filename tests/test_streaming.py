@@ -12,7 +12,7 @@ from threadlens.operators import threads
 from threadlens.operators.clean import clean_answers, clean_questions
 from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
 from threadlens.sources.delimited import export_delimited
-from threadlens.streaming import analyses
+from threadlens.streaming import analyses, changelog, jobs
 from threadlens.streaming.changelog import latest, run_to_changelog
 from threadlens.streaming.ingest import ingest_available, read_ingested
 from threadlens.streaming.sources import file_stream
@@ -44,8 +44,9 @@ def arrivals(spark, tmp_path):
 
 
 def _run_pair(spark, base, counters, keys, snapshot_every=2):
-    q = file_stream(spark, f"{base}/questions", RAW_QUESTIONS)
-    a = file_stream(spark, f"{base}/answers", RAW_ANSWERS)
+    # One file per micro-batch, so that a few files make several batches.
+    q = file_stream(spark, f"{base}/questions", RAW_QUESTIONS, files_per_trigger=1)
+    a = file_stream(spark, f"{base}/answers", RAW_ANSWERS, files_per_trigger=1)
     run_to_changelog(
         counters(q, a), f"{base}/log", f"{base}/checkpoint", keys, snapshot_every
     )
@@ -158,8 +159,47 @@ def test_snapshots_give_the_same_result(spark, arrivals):
     assert Counter(map(tuple, with_snapshots.collect())) == Counter(
         map(tuple, threads.good_questions(q, a).collect())
     )
-    marked = spark.read.parquet(f"{base}/log/snapshot_marker").first()[0]
-    assert marked > 0
+    assert spark.read.parquet(f"{base}/log/snapshot_marks").count() > 0
+
+
+@pytest.mark.parametrize("name", sorted(jobs.STREAMING_JOBS))
+def test_a_stop_between_a_snapshot_and_its_commit_loses_nothing(spark, arrivals, monkeypatch, name):
+    base = arrivals.base
+    for i in range(2):
+        arrivals.drop("questions", [q_row(10 + i), q_row(20 + i)], RAW_QUESTIONS)
+        arrivals.drop("answers", [a_row(100 + 10 * i + j, 10 + i) for j in range(9)], RAW_ANSWERS)
+    inputs = {"questions": f"{base}/questions", "answers": f"{base}/answers"}
+    run = lambda log: jobs.run_until_idle(
+        jobs.start(
+            spark, name, inputs, f"{base}/{log}", f"{base}/{log}-checkpoint",
+            once=True, snapshot_every=1, state_partitions=2, files_per_trigger=1,
+        )
+    )
+    plain_writer = changelog._writer
+
+    def stopping_writer(*settings):
+        write = plain_writer(*settings)
+
+        def write_and_stop(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped after the write")
+
+        return write_and_stop
+
+    monkeypatch.setattr(changelog, "_writer", stopping_writer)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped after the write"):
+            run("log")
+    monkeypatch.setattr(changelog, "_writer", plain_writer)
+    run("log")
+    run("undisturbed")
+    schema = spark.read.parquet(f"{base}/log/changes").drop("batch_id").schema
+    keys = jobs.STREAMING_JOBS[name].keys
+    found, expected = (
+        Counter(map(tuple, latest(spark, f"{base}/{log}", schema, keys).collect())) for log in ("log", "undisturbed")
+    )
+    assert found == expected and found
 
 
 def test_state_partitions_apply_to_the_new_stream_only(spark, arrivals):

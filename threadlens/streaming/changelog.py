@@ -9,15 +9,18 @@ stream resume after the last committed batch. ``latest`` reads the log back
 as the current value of every key.
 
 Every ``snapshot_every`` batches the writer also stores the full current
-state as ``<log>/snapshots/batch_id=<n>`` and then records ``n`` in
-``<log>/snapshot_marker``. Readers start from the marked snapshot and add
-only the later changes, so reading stays cheap however long the stream
-runs. Nothing is deleted: a missing or stale marker only means reading
-more changes, never a wrong result.
+state in a new folder under ``<log>/snapshots`` and, once that is complete,
+adds the batch and the folder to ``<log>/snapshot_marks``. Readers start from
+the last marked snapshot and add only the later changes. Nothing is
+overwritten or deleted: a batch replayed after a failure builds its snapshot
+from an earlier one, in a folder of its own, and a mark that was not written
+only means reading more changes.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +31,16 @@ BATCH = "batch_id"
 SNAPSHOT_EVERY = 50
 
 
-def _snapshot_mark(spark: SparkSession, log: str) -> int | None:
+def _last_snapshot(spark: SparkSession, log: str, before: int | None) -> tuple[int | None, str | None]:
+    """Batch and folder of the newest marked snapshot, of those before batch ``before`` if given."""
     try:
-        row = spark.read.schema(f"{BATCH} long").parquet(f"{log}/snapshot_marker").first()
+        marks = spark.read.schema(f"{BATCH} long, folder string").parquet(f"{log}/snapshot_marks")
     except AnalysisException:
-        return None
-    return None if row is None else row[0]
+        return None, None
+    if before is not None:
+        marks = marks.where(F.col(BATCH) < before)
+    row = marks.orderBy(F.desc(BATCH), "folder").first()
+    return (None, None) if row is None else (row[BATCH], row["folder"])
 
 
 def latest(
@@ -50,12 +57,10 @@ def latest(
     id; null keys are keys like any other.
     """
     with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
-    mark = _snapshot_mark(spark, log)
-    if mark is not None and upto is not None and mark > upto:
-        mark = None
+    mark, folder = _last_snapshot(spark, log, before=upto)
     parts = []
     if mark is not None:
-        snapshot = spark.read.schema(schema).parquet(f"{log}/snapshots/{BATCH}={mark}")
+        snapshot = spark.read.schema(schema).parquet(f"{log}/snapshots/{folder}")
         parts.append(snapshot.withColumn(BATCH, F.lit(mark).cast("long")))
     try:
         changes = spark.read.schema(with_batch).parquet(f"{log}/changes")
@@ -104,9 +109,10 @@ def _writer(log: str, keys: list[str], snapshot_every: int):
         if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
             spark = batch.sparkSession
             state = latest(spark, log, batch.schema, keys, upto=batch_id)
-            state.write.mode("overwrite").parquet(f"{log}/snapshots/{BATCH}={batch_id}")
-            marker = spark.range(1).select(F.lit(batch_id).cast("long").alias(BATCH))
-            marker.write.mode("overwrite").parquet(f"{log}/snapshot_marker")
+            folder = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+            state.write.parquet(f"{log}/snapshots/{folder}")
+            mark = spark.range(1).select(F.lit(batch_id).cast("long").alias(BATCH), F.lit(folder).alias("folder"))
+            mark.write.mode("append").parquet(f"{log}/snapshot_marks")
 
     return write
 

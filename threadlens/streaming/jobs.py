@@ -62,11 +62,13 @@ STREAMING_JOBS = {
 }
 
 
-def _streams(spark: SparkSession, job_inputs, inputs: dict[str, str], fmt: str):
+def _streams(
+    spark: SparkSession, job_inputs, inputs: dict[str, str], fmt: str, files_per_trigger: int | None
+):
     missing = [name for name in job_inputs if name not in inputs]
     if missing:
         raise ValueError(f"watched folders missing for {missing}")
-    return [file_stream(spark, inputs[name], SCHEMAS[name], fmt) for name in job_inputs]
+    return [file_stream(spark, inputs[name], SCHEMAS[name], fmt, files_per_trigger) for name in job_inputs]
 
 
 def start(
@@ -79,14 +81,17 @@ def start(
     fmt: str = "parquet",
     snapshot_every: int = SNAPSHOT_EVERY,
     state_partitions: int | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming analysis ``name``; its changed counters go to ``log``.
 
     ``state_partitions`` fixes the number of state partitions when the
     checkpoint is new (default: the session's shuffle partition count).
+    ``files_per_trigger`` limits how many new files of each folder a
+    micro-batch takes (default: all).
     """
     job = STREAMING_JOBS[name]
-    counters = job.counters(*_streams(spark, job.inputs, inputs, fmt))
+    counters = job.counters(*_streams(spark, job.inputs, inputs, fmt, files_per_trigger))
     return start_changelog(
         counters, log, checkpoint, job.keys, once, snapshot_every, state_partitions
     )
@@ -105,9 +110,10 @@ def start_import(
     schema: StructType = RAW_ANSWERS,
     fmt: str = "csv",
     once: bool = False,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every file arriving in ``incoming`` to the Parquet table ``table``."""
-    return start_ingest(file_stream(spark, incoming, schema, fmt), table, checkpoint, once)
+    return start_ingest(file_stream(spark, incoming, schema, fmt, files_per_trigger), table, checkpoint, once)
 
 
 def start_daily_score_watermarked(
@@ -119,9 +125,10 @@ def start_daily_score_watermarked(
     once: bool = False,
     fmt: str = "parquet",
     state_partitions: int | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Write each (owner, day) score to ``table`` once the day is closed."""
-    q, a = _streams(spark, BOTH, inputs, fmt)
+    q, a = _streams(spark, BOTH, inputs, fmt, files_per_trigger)
     scores = analyses.watermarked_daily_score(q, a, lateness)
     return start_ingest(scores, table, checkpoint, once, state_partitions)
 
