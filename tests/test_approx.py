@@ -85,6 +85,18 @@ def test_top_hosts_report_heavy_hitters(spark, data_dir, scale):
         assert abs(est - exact[host]) <= 0.05 * exact[host]
 
 
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    whole = sorted(r["Id"] for r in jobs.sample_questions(spark, sf001).collect())
+    try:
+        spark.conf.set(key, "64k")
+        split = sorted(r["Id"] for r in jobs.sample_questions(spark, sf001).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert whole == split and whole
+
+
 def test_sample_is_a_repeatable_sub_multiset(spark, sf001):
     first = jobs.sample_questions(spark, sf001).collect()
     again = jobs.sample_questions(spark, sf001).collect()

@@ -32,7 +32,7 @@ def test_range_filter_reaches_the_scan(spark, sf001, capsys):
     plan = _plan(jobs.user_score_in_range(spark, sf001), capsys)
     assert "PushedFilters" in plan
     assert "GreaterThanOrEqual(CreationDate,2008-01-01)" in plan
-    assert "LessThan(CreationDate,2009-01-02)" in plan
+    assert "LessThan(CreationDate,2009-01-01U)" in plan
 
 
 def test_scores_read_three_columns(spark, sf001, capsys):

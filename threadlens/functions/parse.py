@@ -22,12 +22,12 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Post timestamps are written as yyyy-MM-ddTHH:mm:ssZ in UTC; anything else
 # (date only, space for T, fractional seconds, +00:00 offset) is not read.
-ISO_SECOND_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-ISO_SECOND_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+ISO_SECOND_REGEX = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z$"
+)
 
 # Period bounds are written day first: dd-MM-yyyy.
 DAY_FIRST_REGEX = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-DAY_FIRST_PATTERN = "dd-MM-yyyy"
 
 _DIGITS_REGEX = r"^-?[0-9]+$"
 
@@ -55,7 +55,7 @@ def post_day(c: Column | str) -> Column:
     on the session time zone.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_SECOND_REGEX), F.try_to_date(c, ISO_SECOND_PATTERN))
+    return F.when(c.rlike(ISO_SECOND_REGEX), F.substring(c, 1, 10).try_cast("date"))
 
 
 def post_epoch_seconds(c: Column | str) -> Column:
@@ -77,7 +77,10 @@ def post_epoch_seconds(c: Column | str) -> Column:
 def day_first_date(c: Column | str) -> Column:
     """A ``dd-MM-yyyy`` text naming a real calendar day to DATE, else null."""
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_REGEX), F.try_to_date(c, DAY_FIRST_PATTERN))
+    return F.when(
+        c.rlike(DAY_FIRST_REGEX),
+        F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2)).try_cast("date"),
+    )
 
 
 def parse_day_first(text: str) -> _dt.date:

@@ -146,7 +146,9 @@ def answer_latency_by_language(raw_questions: DataFrame, raw_answers: DataFrame)
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    The same seed over the same files gives the same rows: the sampler is
-    seeded per partition and file splits are deterministic.
+    ``df`` must be read from files. A row is chosen by a hash of the seed, its
+    file's name and its number in that file, so the same seed over the same
+    files gives the same rows however the files are split into tasks.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))

@@ -110,13 +110,13 @@ def area_under_roc(scored: DataFrame) -> float:
 
 
 def asker_history(train: DataFrame) -> DataFrame:
-    """Per known asker in the training set: question count and mean score."""
+    """Per known asker in the training set: question count and total score."""
     return (
         train.where(F.col("owner_user_id").isNotNull() & F.col("score").isNotNull())
         .groupBy("owner_user_id")
         .agg(
             F.count(F.lit(1)).alias("asker_questions"),
-            F.avg("score").alias("asker_mean_score"),
+            F.sum("score").alias("asker_total_score"),
         )
     )
 
@@ -138,10 +138,21 @@ def text_statistics(questions: DataFrame) -> DataFrame:
 
 
 def _with_asker(df: DataFrame, history: DataFrame, overall: float) -> DataFrame:
+    """Adds the asker's question count and mean score over the *other* training questions.
+
+    A training question's own score is left out, so that the model cannot
+    read the answer from its features. Questions without a known asker skip
+    the join.
+    """
+    known = df.where(F.col("owner_user_id").isNotNull()).join(history, "owner_user_id", "left")
+    unknown = df.where(F.col("owner_user_id").isNull())
+    own = F.when(F.col("held_out"), 0).otherwise(1)
+    others = F.coalesce(F.col("asker_questions") - own, F.lit(0))
+    mean = (F.col("asker_total_score") - own * F.col("score")) / others
     return (
-        df.join(history, "owner_user_id", "left")
-        .withColumn("asker_mean_score", F.coalesce("asker_mean_score", F.lit(overall)))
-        .withColumn("asker_log_questions", F.log1p(F.coalesce("asker_questions", F.lit(0))))
+        known.unionByName(unknown, allowMissingColumns=True)
+        .withColumn("asker_mean_score", F.when(others > 0, mean).otherwise(F.lit(overall)))
+        .withColumn("asker_log_questions", F.log1p(others))
     )
 
 
@@ -153,8 +164,8 @@ def score_regressor(questions: DataFrame) -> DataFrame:
 
     Features: log-scaled statistics of the text (length, title length, code
     blocks, links, language mentions) and the asker's question count and
-    mean score over the training questions (the overall mean for unseen
-    askers). Scores are heavy-tailed, so the fit uses a Huber loss, which
+    mean score over the other training questions (the overall mean for
+    askers without any). Scores are heavy-tailed, so the fit uses a Huber loss, which
     keeps the rare very high scores from dominating it.
     """
     data = text_statistics(questions.where(F.col("score").isNotNull())).withColumn(

@@ -91,12 +91,14 @@ def created_in_range(raw_creation_date: str, start: _dt.date, end: _dt.date):
     """Predicate on the raw creation text that Parquet can use to skip row groups.
 
     A well-formed timestamp starts with its date, so text order equals date
-    order; every post dated from ``start`` to ``end`` satisfies it. The exact
+    order; every post dated from ``start`` to ``end`` satisfies it. ``U``
+    follows the ``T`` before the clock, so the upper bound comes after every
+    time of the last day, the last day of the calendar included. The exact
     test on the parsed date still follows.
     """
     c = F.col(raw_creation_date)
     return (c >= F.lit(start.isoformat())) & (
-        c < F.lit((end + _dt.timedelta(days=1)).isoformat())
+        c < F.lit(end.isoformat() + "U")
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from threadlens.operators import mentions, scores, threads
 from threadlens.operators.clean import clean_answers, clean_questions
 from threadlens.schema import ANSWERS, QUESTIONS
+from threadlens.session import work_path
 
 REPORT_RESULTS = (
     "language_mentions",
@@ -44,10 +45,11 @@ def refresh_report(
 ) -> DataFrame:
     """Write the six results under ``out`` and return ``result, rows`` read back from them."""
     scores.range_bounds(start, end)  # fail before any work on a bad bound
-    _store(clean_questions(raw_questions), f"{out}/clean/questions")
-    _store(clean_answers(raw_answers), f"{out}/clean/answers")
-    q = spark.read.schema(QUESTIONS).parquet(f"{out}/clean/questions")
-    a = spark.read.schema(ANSWERS).parquet(f"{out}/clean/answers")
+    cleaned = work_path(spark, "report-clean")
+    _store(clean_questions(raw_questions), f"{cleaned}/questions")
+    _store(clean_answers(raw_answers), f"{cleaned}/answers")
+    q = spark.read.schema(QUESTIONS).parquet(f"{cleaned}/questions")
+    a = spark.read.schema(ANSWERS).parquet(f"{cleaned}/answers")
 
     results = {
         "language_mentions": mentions.language_mentions(q),

@@ -51,13 +51,13 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """Read delimited files with a header line using a declared schema.
 
     Nothing is inferred; a header whose names differ from the schema is still
-    read by position.
+    read by position. A record with missing or surplus fields is an error.
     """
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .option("enforceSchema", "true")
         .option("nullValue", NULL_MARKER)
         .csv(path)

@@ -21,10 +21,10 @@ def export_documents(df: DataFrame, path: str, replace: bool = False) -> None:
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON-lines documents with a declared schema."""
+    """Read JSON-lines documents with a declared schema; a damaged line is an error."""
     return (
         spark.read.schema(schema)
         .option("multiLine", "false")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .json(path)
     )
