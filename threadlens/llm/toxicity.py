@@ -7,7 +7,7 @@ are cut into blocks of examples. The largest weight of a word in a block
 bounds every similarity in it, so that blocks which cannot hold a nearest
 example are never opened. The examples vote by similarity, together with
 the share of toxic texts among the examples without telling words, and the
-vote is calibrated on the examples themselves, each scored without itself.
+vote is calibrated on up to 1,000 of the examples, each scored without itself.
 
 The examples are a sample of the labelled rows of a stated size, drawn by a
 hash of the id; they are all that the driver and the tasks hold. Every text is
@@ -33,7 +33,9 @@ MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 #: Chi-squared of a word's counts in the two classes, from which it is telling.
 LEAST_CHI_SQUARED = 20.0
-BLOCK = 64
+BLOCK = 1024
+#: Examples that the vote is calibrated on.
+MAX_CALIBRATED = 1_000
 
 words_of = re.compile(r"\w+").findall
 
@@ -72,7 +74,11 @@ class BlockMaxIndex:
                 part = slice(self.starts[word, block], self.starts[word, block + 1])
                 sums[self.examples[part] - block * BLOCK] += weight * self.weights[part]
             first = int(block) * BLOCK
-            best += [(float(sums[i]), first + int(i)) for i in np.flatnonzero(sums) if first + i != skip]
+            if first <= skip < first + BLOCK:
+                sums[skip - first] = 0
+            near = np.flatnonzero(sums if len(best) < k else sums >= best[-1][0])
+            near = near[np.argsort(-sums[near], kind="stable")[:k]]
+            best += [(float(sums[i]), first + int(i)) for i in near]
             best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
         return best
 
@@ -91,9 +97,11 @@ class ToxicityModel:
         self.toxic, self.ids = [toxic[i] for i in told], [ids[i] for i in told]
         self.index = BlockMaxIndex([vectors[i] for i in told], len(idf))
         self.slope, self.offset = 1.0, 0.0
-        votes = [self.vote(self.index.search(vectors[i], k, skip=n)) for n, i in enumerate(told)]
-        if len(set(self.toxic)) == 2:
-            self.slope, self.offset = _logistic_fit(np.array(votes), np.array(self.toxic, float))
+        chosen = range(0, len(told), -(-len(told) // MAX_CALIBRATED) or 1)
+        votes = [self.vote(self.index.search(vectors[told[n]], k, skip=n)) for n in chosen]
+        answers = [self.toxic[n] for n in chosen]
+        if len(set(answers)) == 2:
+            self.slope, self.offset = _logistic_fit(np.array(votes), np.array(answers, float))
 
     def vector(self, counts: dict[str, int]) -> dict[int, float]:
         raw = {self.number[w]: (1 + np.log(n)) * self.idf[self.number[w]] for w, n in counts.items() if w in self.number}
