@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
 A text is a TF-IDF vector over the telling words: those that occur in toxic
-and other examples at rates that differ by more than chance. Its nearest
+and other examples at rates that differ by more than chance, where texts that are
+equal count once. Its nearest
 examples by cosine are found exactly, with an inverted index whose postings
 are cut into blocks of examples. The largest weight of a word in a block
 bounds every similarity in it, so that blocks which cannot hold a nearest
@@ -21,21 +22,25 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.storage import settled
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
-#: Chi-squared of a word's counts in the two classes, from which it is telling.
-LEAST_CHI_SQUARED = 20.0
+#: Log-likelihood ratio of a word's counts in the two classes, from which it is telling.
+#: Unlike chi-squared, it holds for words that only a few examples have.
+LEAST_LIKELIHOOD_RATIO = 20.0
 BLOCK = 1024
 #: Examples that the vote is calibrated on.
 MAX_CALIBRATED = 1_000
+#: Scores that a task keeps for texts with the same telling words.
+REMEMBERED = 10_000
 
 words_of = re.compile(r"\w+").findall
 
@@ -115,11 +120,15 @@ class ToxicityModel:
         share = min(max(share, 1e-3), 1 - 1e-3)
         return float(np.log(share / (1 - share)))
 
-    def score(self, text: str) -> tuple[float, list[tuple[float, int]]]:
-        counts = Counter(w for w in words_of(text.lower()) if w in self.number)
+    def counts(self, text: str) -> tuple[tuple[str, int], ...]:
+        """The telling words of a text and how often it has them, in the order of the words."""
+        return tuple(sorted(Counter(filter(self.number.__contains__, words_of(text.lower()))).items()))
+
+    def score(self, counts: tuple[tuple[str, int], ...]) -> tuple[float, list[tuple[float, int]]]:
+        """The score of a text with these counts, and its nearest examples."""
         if not counts:
             return self.rest, []
-        nearest = self.index.search(self.vector(counts), self.k)
+        nearest = self.index.search(self.vector(dict(counts)), self.k)
         return float(1 / (1 + np.exp(-self.slope * self.vote(nearest) - self.offset))), nearest
 
 
@@ -147,7 +156,7 @@ def learn_toxicity(
     """A model of about ``max_examples`` labelled documents, or all if there are fewer.
 
     ``labels`` has an id and a label of 0 or 1; rows without either are left
-    out, and of contradicting labels the higher counts.
+    out. Equal texts are one example; of contradicting labels the higher counts.
     """
     known = (
         labels.where(F.col(id_column).isNotNull() & F.col(label_column).isin(0, 1))
@@ -158,8 +167,12 @@ def learn_toxicity(
     drawn = known.where(F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
     texts = docs.select(F.col(id_column).alias("doc"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     # The sample has a bounded number of rows of two numbers each.
+    sample = texts.join(F.broadcast(drawn), F.col("doc") == F.col("id"))
     examples = settled(
-        texts.join(F.broadcast(drawn), F.col("doc") == F.col("id")).select("id", "toxic", "text"), "toxicity-examples"
+        sample.groupBy(F.sha2("text", 256).alias("digest"))
+        .agg(F.min("id").alias("id"), F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+        .drop("digest"),
+        "toxicity-examples",
     )
     totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     n0, n1 = totals.get(0, 0), totals.get(1, 0)
@@ -173,13 +186,19 @@ def learn_toxicity(
                 yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "toxic": pa.array([toxic] * len(found), pa.int32())})
 
     n, a, b = F.lit(float(n0 + n1)), F.col("a"), F.col("b")
-    chi_squared = n * F.pow(a * n0 - b * n1, F.lit(2)) / ((a + b) * (n - a - b) * F.lit(float(n0) * n1))
+
+    def surprise(seen: Column, words: Column, texts: int) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * n / (words * texts))).otherwise(0.0)
+
+    likelihood_ratio = 2 * (
+        surprise(a, a + b, n1) + surprise(b, a + b, n0) + surprise(n1 - a, n - a - b, n1) + surprise(n0 - b, n - a - b, n0)
+    )
     telling = (
         examples.select("toxic", "text")
         .mapInArrow(distinct_words, "word string, toxic int")
         .groupBy("word")
         .agg(F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b"))
-        .where((a + b < n) & (chi_squared >= LEAST_CHI_SQUARED))
+        .where((a + b < n) & (likelihood_ratio >= LEAST_LIKELIHOOD_RATIO))
         .select("word", F.log(n / (a + b)).alias("idf"))
         .orderBy("word")
         .collect()
@@ -188,7 +207,7 @@ def learn_toxicity(
 
     def telling_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [list(Counter(w for w in words_of(t.as_py().lower()) if w in idf).items()) for t in batch.column(2)]
+            counts = [list(Counter(filter(idf.__contains__, words_of(t.as_py().lower()))).items()) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.map_(pa.string(), pa.int32()))],
                 names=["id", "toxic", "words"],
@@ -212,10 +231,12 @@ def score_toxicity(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
+        # Many texts have the same few telling words.
+        score_of = lru_cache(maxsize=REMEMBERED)(model.score)
         for batch in batches:
             scores, evidence = [], []
             for text in batch.column(1):
-                score, nearest = model.score(text.as_py() or "")
+                score, nearest = score_of(model.counts(text.as_py() or ""))
                 scores.append(score)
                 evidence.append([str(model.ids[i]) for _, i in nearest if model.toxic[i] == (score >= 0.5)])
             yield pa.RecordBatch.from_arrays(
