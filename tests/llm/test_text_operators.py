@@ -109,13 +109,14 @@ def test_no_labels_leave_languages_undetermined(spark):
     assert {r["lang"] for r in language_id.identify_languages(docs, None).collect()} == {"und"}
 
 
-def test_nearest_examples_are_exact():
+def test_nearest_examples_are_exact(monkeypatch):
     rng = random.Random(3)
     vectors = []
     for _ in range(700):
         raw = {rng.randrange(40): rng.choice([1.0, 2.0]) for _ in range(rng.randint(1, 6))}
         norm = sum(x * x for x in raw.values()) ** 0.5
         vectors.append({w: x / norm for w, x in raw.items()})
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
     index = toxicity.BlockMaxIndex(vectors, 40)
     for query in vectors[:60]:
         cosines = [(sum(x * v.get(w, 0.0) for w, x in query.items()), i) for i, v in enumerate(vectors)]

@@ -36,7 +36,9 @@ NEIGHBOURS = 15
 #: Log-likelihood ratio of a word's counts in the two classes, from which it is telling.
 #: Unlike chi-squared, it holds for words that only a few examples have.
 LEAST_LIKELIHOOD_RATIO = 20.0
-BLOCK = 1024
+BLOCK = 4096
+#: A word is common if more than one in so many examples has it.
+COMMON = 8
 #: Examples that the vote is calibrated on.
 MAX_CALIBRATED = 1_000
 #: Scores that a task keeps for texts with the same telling words.
@@ -46,46 +48,65 @@ words_of = re.compile(r"\w+").findall
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours by cosine among sparse unit vectors."""
+    """Exact nearest neighbours by cosine among sparse unit vectors.
+
+    Examples with the same heaviest words lie together, which keeps the bounds
+    of most blocks low. Words that many examples have keep a weight for every
+    example, the others a list of the examples that have them.
+    """
 
     def __init__(self, vectors: list[dict[int, float]], n_words: int):
-        self.size = len(vectors)
-        blocks = -(-self.size // BLOCK)
-        self.highest = np.zeros((n_words, blocks), np.float64)
-        found = sorted((word, i, weight) for i, v in enumerate(vectors) for word, weight in v.items())
-        self.examples = np.array([i for _, i, _ in found], np.int64)
-        self.weights = np.array([w for _, _, w in found], np.float64)
-        words = np.array([w for w, _, _ in found], np.int64)
-        np.maximum.at(self.highest, (words, self.examples // BLOCK), self.weights)
-        # Postings of word w in block b lie from starts[w, b] to starts[w, b + 1].
-        cells = words * (blocks + 1) + self.examples // BLOCK
-        self.starts = np.searchsorted(cells, np.arange(n_words * (blocks + 1))).reshape(n_words, blocks + 1)
+        heaviest = [sorted(v, key=lambda w: (-v[w], w))[:4] for v in vectors]
+        self.numbers = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), np.int64)
+        blocks = -(-len(vectors) // BLOCK)
+        self.highest = np.zeros((n_words, blocks))
+        found: list[tuple[list[int], list[float]]] = [([], []) for _ in range(n_words)]
+        for place, number in enumerate(self.numbers):
+            for word, weight in vectors[number].items():
+                found[word][0].append(place)
+                found[word][1].append(weight)
+        self.postings = []
+        for word, (places, weights) in enumerate(found):
+            places, weights = np.array(places, np.int64), np.array(weights, np.float64)
+            np.maximum.at(self.highest[word], places // BLOCK, weights)
+            if len(places) * COMMON > len(vectors):
+                everywhere = np.zeros(blocks * BLOCK)
+                everywhere[places] = weights
+                self.postings.append((None, everywhere, None))
+            else:
+                starts = np.searchsorted(places, np.arange(blocks + 1) * BLOCK).tolist()
+                self.postings.append((places % BLOCK, weights, starts))
 
     def search(self, query: dict[int, float], k: int, skip: int = -1) -> list[tuple[float, int]]:
         """The ``k`` most similar examples as (similarity, number), without those of similarity 0.
 
         Equally similar examples come in the order of their numbers.
         """
-        if not query or not self.size:
+        if not query or not len(self.numbers):
             return []
-        words, weights = np.array(list(query)), np.array(list(query.values()))
-        bounds = weights @ self.highest[words]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-12:
+        bounds = np.array(list(query.values())) @ self.highest[list(query)]
+        postings = [(*self.postings[word], weight) for word, weight in query.items()]
+        best, numbers = np.zeros(0), np.zeros(0, np.int64)
+        for block in np.argsort(-bounds, kind="stable").tolist():
+            least = best[-1] if len(best) == k else 0.0
+            if bounds[block] <= 0 or bounds[block] < least - 1e-12:
                 break
-            sums = np.zeros(BLOCK)
-            for word, weight in zip(words, weights):
-                part = slice(self.starts[word, block], self.starts[word, block + 1])
-                sums[self.examples[part] - block * BLOCK] += weight * self.weights[part]
-            first = int(block) * BLOCK
-            if first <= skip < first + BLOCK:
-                sums[skip - first] = 0
-            near = np.flatnonzero(sums if len(best) < k else sums >= best[-1][0])
-            near = near[np.argsort(-sums[near], kind="stable")[:k]]
-            best += [(float(sums[i]), first + int(i)) for i in near]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        return best
+            sums, first = np.zeros(BLOCK), block * BLOCK
+            for places, weights, starts, weight in postings:
+                if places is None:
+                    sums += weight * weights[first : first + BLOCK]
+                elif starts[block] < starts[block + 1]:
+                    part = slice(starts[block], starts[block + 1])
+                    sums[places[part]] += weight * weights[part]
+            near = np.flatnonzero(sums >= least if least else sums)
+            near = near[self.numbers[first + near] != skip]
+            if len(near) > k:
+                near = near[sums[near] >= np.partition(sums[near], -k)[-k]]
+            best = np.concatenate([best, sums[near]])
+            numbers = np.concatenate([numbers, self.numbers[first + near]])
+            order = np.lexsort((numbers, -best))[:k]
+            best, numbers = best[order], numbers[order]
+        return list(zip(best.tolist(), numbers.tolist()))
 
 
 class ToxicityModel:
