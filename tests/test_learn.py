@@ -7,8 +7,8 @@ import random
 from pyspark.sql import functions as F
 
 from threadlens.operators import learn
-from threadlens.operators.clean import clean_questions
-from threadlens.schema import RAW_QUESTIONS
+from threadlens.operators.clean import clean_answers, clean_questions
+from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
 
 # Made-up vocabulary for the built questions.
 PLAIN = ["loop", "array", "index", "string", "parse", "number", "value", "list", "map", "key"]
@@ -45,7 +45,7 @@ def test_score_model_beats_the_mean(spark):
         body = "<p>" + " ".join(rng.sample(PLAIN, 4)) + "</p>" + ("<pre><code>x</code></pre>" if code else "")
         rows.append((i, str(asker), "2010-01-01T00:00:00Z", "NA", score, "t", body))
     q = _questions(spark, rows)
-    everything = learn.score_regressor(q).cache()
+    everything = learn.score_regressor(q, clean_answers(spark.createDataFrame([], RAW_ANSWERS))).cache()
     assert everything.count() == len(rows)
     scored = everything.where("held_out")
     train_mean = q.where(~learn.held_out()).agg(F.avg("score")).first()[0]
@@ -55,6 +55,27 @@ def test_score_model_beats_the_mean(spark):
     assert model_err < 0.5 * mean_err
 
 
+def test_score_model_learns_from_words_and_answers(spark):
+    """Every asker has one question; a word and the asker's answers carry the signal."""
+    rng = random.Random(4)
+    rows, answers = [], []
+    for i in range(1, 1201):
+        word, expert = rng.random() < 0.5, rng.random() < 0.5
+        score = 2 + 10 * word + 10 * expert + rng.randint(-1, 1)
+        body = "<p>" + " ".join(rng.sample(PLAIN, 4) + ["R" if word else "C"]) + "</p>"
+        owner = "NA" if i % 50 == 0 else str(i)
+        rows.append((i, owner, "2010-01-01T00:00:00Z", "NA", score, "t", body))
+        answers.append((10_000 + i, owner, "2010-01-02T00:00:00Z", 1, 20 * expert, "a"))
+    q = _questions(spark, rows)
+    scored = learn.score_regressor(q, clean_answers(spark.createDataFrame(answers, RAW_ANSWERS))).cache()
+    assert scored.count() == len(rows)
+    median = scored.where("not held_out").agg(F.percentile("score", 0.5)).first()[0]
+    errors = scored.where("held_out").agg(
+        F.avg(F.abs(F.col("score") - F.col("predicted_score"))), F.avg(F.abs(F.col("score") - median))
+    ).first()
+    assert errors[0] < 0.6 * errors[1]
+
+
 def test_topics_follow_vocabularies(spark):
     rng = random.Random(3)
     rows, truth = [], {}

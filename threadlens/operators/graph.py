@@ -3,8 +3,7 @@
 Vertices are the known owners of any post. An edge joins the owner of a
 question to the owner of each answer to it. Edges are formed from per-key
 counts (question id and owner on one side, parent id and owner on the
-other), never from the raw pairs, and the join on question id splits the
-hottest questions across tasks.
+other), never from the raw pairs.
 
 Both algorithms iterate. Each round's result is checkpointed to the shared
 checkpoint folder (``DataFrame.checkpoint``), which cuts the lineage so a
@@ -17,13 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.parse import OWNER_SQL, sql
-from threadlens.operators.joins import (
-    hot_key_join,
-    hottest_keys,
-    join_salted,
-    salt_large,
-    salt_small,
-)
 from threadlens.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
@@ -55,7 +47,7 @@ def answer_weights(questions: DataFrame, answers: DataFrame) -> DataFrame:
         .groupBy(F.col("parent_id").alias("pid"), F.col("owner_user_id").alias("dst"))
         .agg(F.count(F.lit(1)).alias("an"))
     )
-    pairs = hot_key_join(answered, asked, "pid", "qid", "inner")
+    pairs = answered.join(asked, F.col("pid") == F.col("qid"))
     return pairs.groupBy("src", "dst").agg(F.sum(F.col("qn") * F.col("an")).alias("w"))
 
 
@@ -84,7 +76,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of its neighbourhood."""
     adj = _both_ways(edges)
     m = _min_neighbour(adj)
-    joined = hot_key_join(adj, m, "u", "node", "inner")
+    joined = adj.join(m, F.col("u") == F.col("node"))
     out = joined.where(F.col("v") > F.col("u")).select(
         F.col("v").alias("a"), F.least("m", "u").alias("b")
     )
@@ -92,14 +84,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them.
-
-    Large-star turns each neighbourhood's smallest node into a hub, so the
-    hot nodes are found again on this step's own adjacency.
-    """
+    """Link a node and its smaller neighbours to the smallest of them."""
     adj = _both_ways(edges).where(F.col("v") < F.col("u"))
     m = _min_neighbour(adj)
-    joined = hot_key_join(adj, m, "u", "node", "inner")
+    joined = adj.join(m, F.col("u") == F.col("node"))
     to_min = joined.select(F.col("v").alias("a"), F.col("m").alias("b"))
     self_to_min = m.select(F.col("node").alias("a"), F.col("m").alias("b"))
     return _canonical(to_min.unionByName(self_to_min))
@@ -118,7 +106,7 @@ def connected_components(
     ensure_checkpoint_dir(vertices.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = _small_star(_large_star(current).checkpoint()).checkpoint()
         before = current.withColumn("__old", F.lit(True))
         after = nxt.withColumn("__new", F.lit(True))
         changed = (
@@ -181,12 +169,9 @@ def expert_rank(
         return vertices.select("user_id", F.lit(0.0).alias("rank"))
     ranks = vertices.select("user_id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    # The transitions never change: split their hottest askers once.
-    hot = hottest_keys(transitions, "src").checkpoint()
-    moves = salt_large(transitions, "src", hot).checkpoint()
     for _ in range(max_rounds):
         held = ranks.select(F.col("user_id").alias("from_id"), F.col("rank").alias("r"))
-        flow = join_salted(moves, salt_small(held, "from_id", hot), "src", "from_id", "inner")
+        flow = transitions.join(held, F.col("src") == F.col("from_id"))
         received = flow.groupBy(F.col("dst").alias("user_id")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (
@@ -210,6 +195,8 @@ def expert_rank(
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
     return ranks.select("user_id", "rank")
 
 

@@ -15,7 +15,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     Normalizer,
     RegexTokenizer,
@@ -31,6 +30,9 @@ from threadlens.functions.text import language_terms, link_hosts
 
 HELD_OUT_PERCENT = 20
 TEXT_FEATURES = 1 << 16
+SCORE_TEXT_FEATURES = 1 << 12
+#: Holds the weights of rare words near zero, so that they cannot learn single scores by heart.
+WORD_PENALTY = 0.3
 
 
 def question_text(questions: DataFrame) -> DataFrame:
@@ -44,13 +46,13 @@ def held_out(id_col: str = "id"):
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(100)) < HELD_OUT_PERCENT
 
 
-def _text_stages(features: str = "text_features"):
+def _text_stages(features: str = "text_features", size: int = TEXT_FEATURES):
+    """TF-IDF over hashed words: every word counts, one-letter names such as C and R too."""
     return [
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}+#]+",
-                       minTokenLength=2, toLowercase=True),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}+#]+", toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
-        IDF(inputCol="tf", outputCol=features, minDocFreq=2),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=size),
+        IDF(inputCol="tf", outputCol=features),
     ]
 
 
@@ -109,20 +111,24 @@ def area_under_roc(scored: DataFrame) -> float:
 # Score
 
 
-def asker_history(train: DataFrame) -> DataFrame:
-    """Per known asker in the training set: question count and total score."""
-    return (
-        train.where(F.col("owner_user_id").isNotNull() & F.col("score").isNotNull())
-        .groupBy("owner_user_id")
-        .agg(
-            F.count(F.lit(1)).alias("asker_questions"),
-            F.sum("score").alias("asker_total_score"),
-        )
+def asker_history(train: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per known user: number and total score of their training questions and of their answers."""
+    posts = (
+        train.select("owner_user_id", "score", F.lit(1).alias("asked"))
+        .unionByName(answers.select("owner_user_id", "score", F.lit(0).alias("asked")))
+        .where(F.col("owner_user_id").isNotNull() & F.col("score").isNotNull())
+    )
+    answered = 1 - F.col("asked")
+    return posts.groupBy("owner_user_id").agg(
+        F.sum("asked").alias("asker_questions"),
+        F.sum(F.col("asked") * F.col("score")).alias("asker_total_score"),
+        F.sum(answered).alias("asker_answers"),
+        F.sum(answered * F.col("score")).alias("asker_answer_score"),
     )
 
 
 TEXT_STATISTICS = ("body_length", "title_length", "code_blocks", "links", "language_mentions")
-ASKER_FEATURES = ("asker_mean_score", "asker_log_questions")
+ASKER_FEATURES = ("asker_mean_score", "asker_log_questions", "asker_mean_answer_score", "asker_log_answers")
 
 
 def text_statistics(questions: DataFrame) -> DataFrame:
@@ -147,67 +153,77 @@ def _with_asker(df: DataFrame, history: DataFrame, overall: float) -> DataFrame:
     known = df.where(F.col("owner_user_id").isNotNull()).join(history, "owner_user_id", "left")
     unknown = df.where(F.col("owner_user_id").isNull())
     own = F.when(F.col("held_out"), 0).otherwise(1)
+    answers = F.coalesce("asker_answers", F.lit(0))
     others = F.coalesce(F.col("asker_questions") - own, F.lit(0))
     mean = (F.col("asker_total_score") - own * F.col("score")) / others
     return (
         known.unionByName(unknown, allowMissingColumns=True)
         .withColumn("asker_mean_score", F.when(others > 0, mean).otherwise(F.lit(overall)))
         .withColumn("asker_log_questions", F.log1p(others))
+        .withColumn("asker_mean_answer_score", F.when(answers > 0, F.col("asker_answer_score") / answers).otherwise(0.0))
+        .withColumn("asker_log_answers", F.log1p(answers))
     )
 
 
-def score_regressor(questions: DataFrame) -> DataFrame:
+def score_regressor(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """``id, score, predicted_score, held_out`` for every question with a score.
 
     The model trains on the questions outside the held-out set and predicts
     all of them; ``held_out`` marks the rows it never saw.
 
-    Features: log-scaled statistics of the text (length, title length, code
-    blocks, links, language mentions) and the asker's question count and
-    mean score over the other training questions (the overall mean for
-    askers without any). Scores are heavy-tailed, so the fit uses a Huber loss, which
-    keeps the rare very high scores from dominating it.
+    Features: what the words of title and body suggest, log-scaled statistics
+    of the text (length, title length, code blocks, links, language mentions),
+    the asker's question count and mean score over the other training questions
+    (the overall mean for askers without any), and the number and mean score of
+    the asker's answers. Half of the training questions teach the words, the
+    other half how far to trust each feature, so words that fit single scores
+    by chance get no weight. Scores are heavy-tailed: the words predict their
+    inverse hyperbolic sine, and the final fit uses a Huber loss.
     """
-    data = text_statistics(questions.where(F.col("score").isNotNull())).withColumn(
+    data = text_statistics(question_text(questions.where(F.col("score").isNotNull()))).withColumn(
         "held_out", held_out()
     )
     train = data.where(~F.col("held_out"))
-    history = asker_history(train)
+    teaches_words = F.pmod(F.xxhash64(F.lit("words"), "id"), F.lit(2)) == 0
+    words = LinearRegression(
+        featuresCol="text_features", labelCol="log_score", predictionCol="word_score",
+        solver="l-bfgs", maxIter=20, regParam=WORD_PENALTY,
+    )
+    word_model = Pipeline(stages=[*_text_stages(size=SCORE_TEXT_FEATURES), words]).fit(
+        train.where(teaches_words).select("text", F.asinh("score").alias("log_score"))
+    )
+    history = asker_history(train, answers)
     overall = train.agg(F.avg("score")).first()[0] or 0.0
     assembler = VectorAssembler(
-        inputCols=[*TEXT_STATISTICS, *ASKER_FEATURES], outputCol="features"
+        inputCols=["word_score", *TEXT_STATISTICS, *ASKER_FEATURES], outputCol="features"
     )
     model = LinearRegression(
         featuresCol="features", labelCol="score_label", loss="huber", maxIter=50, regParam=0.01
     )
+    scored = word_model.transform(_with_asker(data, history, overall))
     fitted = Pipeline(stages=[assembler, model]).fit(
-        _with_asker(train, history, overall).withColumn("score_label", F.col("score").cast("double"))
+        scored.where(~F.col("held_out") & ~teaches_words).withColumn("score_label", F.col("score").cast("double"))
+    )
+    return fitted.transform(scored).select(
+        "id", "score", F.col("prediction").alias("predicted_score"), "held_out"
     )
-    scored = fitted.transform(_with_asker(data, history, overall))
-    return scored.select("id", "score", F.col("prediction").alias("predicted_score"), "held_out")
 
 
 # Topics
 
 
-def question_topic_clusters(
-    questions: DataFrame, topics: int = 8, vocabulary: int = 5000, seed: int = 7
-) -> DataFrame:
+def question_topic_clusters(questions: DataFrame, topics: int = 8, seed: int = 7) -> DataFrame:
     """``id, topic``: each question row's cluster by the words of its body.
 
-    The vocabulary keeps the ``vocabulary`` most frequent words seen in at
-    least five bodies, so the model's size is fixed whatever the data size.
+    Words are hashed to a fixed number of features, so every word counts and
+    the model's size doesn't grow with the data.
     k-means runs on unit-length TF-IDF vectors (spherical k-means); a body
-    with no vocabulary word is a zero vector and joins the nearest topic.
+    without words is a zero vector and joins the nearest topic.
     """
     body = F.regexp_replace(F.coalesce("body", F.lit("")), "<[^>]*>", " ")
     docs = questions.select("id", body.alias("text"))
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}+#]+",
-                       minTokenLength=2, toLowercase=True),
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocabulary, minDF=5.0),
-        IDF(inputCol="tf", outputCol="tfidf"),
+        *_text_stages("tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
         KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed, maxIter=30),
     ]

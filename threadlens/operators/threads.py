@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.parse import DAY_SQL, EPOCH_SQL, OWNER_SQL, post_epoch_seconds, sql
-from threadlens.operators.joins import ROWS_PER_SALT, hot_key_join
 
 # Thresholds of the activity rules; each is strict ("more than").
 GOOD_QUESTION_ANSWERS = 5
@@ -205,13 +204,11 @@ def first_answer_delay(raw_questions: DataFrame, raw_answers: DataFrame) -> Data
     )
 
 
-def answers_before_question(
-    raw_questions: DataFrame, raw_answers: DataFrame, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def answers_before_question(raw_questions: DataFrame, raw_answers: DataFrame) -> DataFrame:
     """Answers dated strictly before the question they answer, one row per pair.
 
-    The output is per pair, so the join cannot be replaced by counts; the
-    hottest question ids are split across tasks instead (``hot_key_join``).
+    The output is per pair, so the join cannot be replaced by counts;
+    adaptive execution splits the partitions of the hottest questions.
     """
     q = raw_questions.select(
         F.col("Id").alias("question_id"), post_epoch_seconds("CreationDate").alias("q_t")
@@ -221,15 +218,13 @@ def answers_before_question(
         F.col("ParentId").alias("parent_id"),
         post_epoch_seconds("CreationDate").alias("a_t"),
     ).where(F.col("a_t").isNotNull() & F.col("parent_id").isNotNull())
-    pairs = hot_key_join(a, q, "parent_id", "question_id", "inner", rows_per_salt=rows_per_salt)
+    pairs = a.join(q, F.col("parent_id") == F.col("question_id"))
     return pairs.where(F.col("a_t") < F.col("q_t")).select(
         "answer_id", "question_id", (F.col("q_t") - F.col("a_t")).alias("seconds_early")
     )
 
 
-def orphan_answers(
-    raw_questions: DataFrame, raw_answers: DataFrame, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def orphan_answers(raw_questions: DataFrame, raw_answers: DataFrame) -> DataFrame:
     """Answer rows whose parent id is null or names no question; repeats kept.
 
     Repeated question ids need no de-duplication first: an anti-join only
@@ -237,9 +232,7 @@ def orphan_answers(
     """
     ids = raw_questions.select(F.col("Id").alias("question_id"))
     a = raw_answers.select(F.col("Id").alias("answer_id"), F.col("ParentId").alias("parent_id"))
-    return hot_key_join(
-        a, ids, "parent_id", "question_id", "left_anti", rows_per_salt=rows_per_salt
-    )
+    return a.join(ids, F.col("parent_id") == F.col("question_id"), "left_anti")
 
 
 _OWNER_A = sql(OWNER_SQL, "OwnerUserId")

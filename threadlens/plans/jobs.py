@@ -431,7 +431,7 @@ def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted score of every question from text and asker history; held-out rows flagged."""
-    return learn.score_regressor(_questions(spark, folder))
+    return learn.score_regressor(_questions(spark, folder), _answers(spark, folder))
 
 
 def question_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
