@@ -226,6 +226,30 @@ def user_running_score(questions: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def user_retention(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """How many of each month's new users post in that and every later month.
+
+    ``cohort_month, active_month, cohort_users, active_users``. A user belongs
+    to the month of their first post. Months are distinct per user before the
+    window, so it holds a row per month, however many posts the user has.
+    """
+    months = (
+        posts(questions, answers)
+        .where(F.col("owner_user_id").isNotNull() & F.col("day").isNotNull())
+        .select("owner_user_id", F.trunc("day", "month").alias("active_month"))
+        .distinct()
+    )
+    first = F.min("active_month").over(Window.partitionBy("owner_user_id"))
+    counts = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", "active_month")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    # Every user of a cohort posts in its first month.
+    size = F.first("active_users").over(Window.partitionBy("cohort_month").orderBy("active_month"))
+    return counts.select("cohort_month", "active_month", size.alias("cohort_users"), "active_users")
+
+
 def user_activity_streaks(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Per known user: days with a post and the longest run of consecutive such days.
 
@@ -414,6 +438,17 @@ SELECT owner AS owner_user_id, CAST(date_trunc('week', day) AS DATE) AS week_sta
 FROM ({_POSTS_SQL}) WHERE day IS NOT NULL GROUP BY 1, 2
 """
 
+USER_RETENTION_SQL = f"""
+WITH p AS (SELECT owner, CAST(date_trunc('month', day) AS DATE) AS month FROM ({_POSTS_SQL})
+           WHERE owner IS NOT NULL AND day IS NOT NULL),
+c AS (SELECT owner, min(month) AS cohort FROM p GROUP BY owner),
+n AS (SELECT cohort, count(*) AS users FROM c GROUP BY cohort)
+SELECT cohort AS cohort_month, month AS active_month, any_value(users) AS cohort_users,
+       count(DISTINCT owner) AS active_users
+FROM p JOIN c USING (owner) JOIN n USING (cohort)
+GROUP BY cohort, month
+"""
+
 USER_ACTIVITY_STREAKS_SQL = f"""
 WITH d AS (SELECT DISTINCT owner, day FROM ({_POSTS_SQL})
            WHERE owner IS NOT NULL AND day IS NOT NULL),

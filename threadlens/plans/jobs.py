@@ -170,6 +170,16 @@ def user_running_score(spark: SparkSession, folder: str) -> DataFrame:
     return scores.user_running_score(_questions(spark, folder), _answers(spark, folder))
 
 
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new users still post in later months."""
+    return scores.user_retention(_questions(spark, folder), _answers(spark, folder))
+
+
+def language_experts(spark: SparkSession, folder: str) -> DataFrame:
+    """Answering users ranked per language by the score of their answers."""
+    return mentions.language_experts(_questions(spark, folder), _answers(spark, folder))
+
+
 def user_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: active days and the longest run of consecutive posting days."""
     return scores.user_activity_streaks(_questions(spark, folder), _answers(spark, folder))
