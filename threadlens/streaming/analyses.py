@@ -133,6 +133,14 @@ def host_result(spark: SparkSession, log: str) -> DataFrame:
     return latest(spark, log, HOST_COUNTS, HOST_KEYS).orderBy(F.desc("links"), F.asc("host"))
 
 
+def tracked_host_result(spark: SparkSession, log: str, tracked_hosts: DataFrame) -> DataFrame:
+    """The current link counts of the hosts an analyst tracks.
+
+    The stream counts every host, so the list can change without a restart.
+    """
+    return host_result(spark, log).join(tracked_hosts, "host", "left_semi")
+
+
 # Prolific answerers
 
 
