@@ -216,3 +216,16 @@ def test_state_partitions_apply_to_the_new_stream_only(spark, arrivals):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     offsets = open(f"{base}/checkpoint/offsets/0", encoding="utf-8").read()
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
+
+
+def test_tracked_hosts_keep_counting(spark, arrivals):
+    base = arrivals.base
+    tracked = spark.createDataFrame([("h.example",), ("h.example",), ("never.example",), (None,)], "host string")
+    for total in (2, 4):
+        arrivals.drop("questions", [q_row(total), q_row(total)], RAW_QUESTIONS)
+        query = jobs.start(
+            spark, "linked_hosts", {"questions": f"{base}/questions"}, f"{base}/log", f"{base}/checkpoint", once=True
+        )
+        jobs.run_until_idle(query)
+        found = analyses.tracked_host_result(spark, f"{base}/log", tracked).collect()
+        assert [tuple(r) for r in found] == [("h.example", total)]
