@@ -238,6 +238,13 @@ def test_license_notices_by_wording(spark):
     assert ("MIT", "Released under the MIT License") in found[0]
 
 
+def test_a_notice_beside_an_unknown_version_is_found():
+    # A version made up for the test.
+    text = "This work is licensed under the GNU Lesser General Public License, version 9.1. Released under the MIT License."
+    found = list(license_scan.LicenseScanner().scan(text))
+    assert [(n[2], text[n[0] : n[1]]) for n in found] == [("MIT", "Released under the MIT License")]
+
+
 def test_empty_tables(spark, vocabulary):
     docs = table(spark, [None]).where("false")
     for result in (

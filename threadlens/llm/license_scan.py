@@ -3,7 +3,7 @@
 A block of text that repeats a known notice takes few bytes once the notice
 is at hand. Each candidate block is compressed with every template as a raw
 Zstandard dictionary, and the templates are ranked by the bytes they save.
-The best one is confirmed by the exact differences in wording: the words
+The best one counts that the exact differences in wording confirm: the words
 missing from the block and the words added within the notice. Few may differ,
 and none that has a digit, since versions tell licenses apart.
 
@@ -106,15 +106,19 @@ class LicenseScanner:
                     continue
                 raw = block.encode()
                 size = len(self.plain.compress(raw))
-                ranked = sorted((len(c.compress(raw)), name, template) for name, template, c in self.templates)
-                best = ranked[0][0]
-                # Templates that save equally much are told apart by their wording.
-                tied = [(wording_differences(t, block), name, t, s) for s, name, t in ranked if s <= best + 2]
-                (missing, added, x, y), name, template, packed = min(tied, key=lambda c: (len(c[0][0]) + len(c[0][1]), c[1]))
-                differing = missing + added
-                if packed < size and len(differing) <= MOST_DIFFERENCES * len(_WORD.findall(template)) and not any(
-                    re.search(r"\d", w) for w in differing
-                ):
+                confirmed = []
+                for name, template, compressor in self.templates:
+                    packed = len(compressor.compress(raw))
+                    missing, added, x, y = wording_differences(template, block)
+                    differing = missing + added
+                    if packed < size and len(differing) <= MOST_DIFFERENCES * len(_WORD.findall(template)) and not any(
+                        re.search(r"\d", w) for w in differing
+                    ):
+                        confirmed.append((packed, len(differing), name, missing, added, x, y))
+                if confirmed:
+                    # Templates that save equally much are told apart by their wording.
+                    best = min(confirmed)[0]
+                    packed, _, name, missing, added, x, y = min((c for c in confirmed if c[0] <= best + 2), key=lambda c: c[1:3])
                     yield a + x, a + y, name, size - packed, missing, added
                     todo += [(a + y, b), (a, a + x)]
 
