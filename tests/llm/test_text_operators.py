@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 
 import pytest
 import tiktoken
@@ -14,6 +15,7 @@ from threadlens.llm import (
     byte_bpe,
     language_id,
     license_scan,
+    license_texts,
     phrase_fingerprint,
     repeated_passages,
     toxicity,
@@ -238,6 +240,27 @@ def test_license_notices_by_wording(spark):
     assert ("MIT", "Released under the MIT License") in found[0]
 
 
+def _licenses(text):
+    return [n[2] for n in sorted(license_scan.LicenseScanner().scan(text))]
+
+
+def test_license_texts_and_headers_across_lines():
+    for name, text in license_texts.TEXTS:
+        wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(text, 60))
+        assert _licenses("lorem ipsum " * 200 + f"\n{wrapped}\n" + "dolor sit " * 200) == [name]
+    numbered = dict(license_texts.TEXTS)["BSD-2-Clause"].replace("Redistributions", "\n1. Redistributions")
+    assert _licenses(numbered) == ["BSD-2-Clause"]
+    assert _licenses("Released under\nthe MIT\nLicense.") == ["MIT"]
+
+
+def test_short_notices_may_differ_in_words_that_name_no_license():
+    # Notices made up for the test.
+    assert _licenses("Licensed under the MIT License") == ["MIT"]
+    assert _licenses("This code is licensed under the terms of the Apache License v2.0") == ["Apache-2.0"]
+    for other in ("Licensed under the MIT Press License", "Licensed under the Elm License", "Unlike the MIT License, it has"):
+        assert _licenses(other) == []
+
+
 def test_a_notice_beside_an_unknown_version_is_found():
     # A version made up for the test.
     text = "This work is licensed under the GNU Lesser General Public License, version 9.1. Released under the MIT License."

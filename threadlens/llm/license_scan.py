@@ -3,18 +3,20 @@
 A block of text that repeats a known notice takes few bytes once the notice
 is at hand. Each candidate block is compressed with every template as a raw
 Zstandard dictionary, and the templates are ranked by the bytes they save.
-The best one counts that the exact differences in wording confirm: the words
-missing from the block and the words added within the notice. Few may differ,
-and none that has a digit, since versions tell licenses apart.
-
-Candidates are the words around a term of licensing within one line, in texts
-of any length. Null and empty texts and texts without such a term give no
-row. Repeated rows are reported alike; an empty table gives an empty result.
+The best one counts that the exact differences in wording confirm. Few words
+may differ, and none that tells licenses apart, such as names and versions.
+
+Candidates are the words around a term of licensing, across line breaks, in
+texts of any length. License texts of several sentences are sought first, and
+one-line notices in what they leave. Null and empty texts and texts without
+such a term give no row. Repeated rows are reported alike; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -23,29 +25,25 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices as projects commonly write them, by SPDX identifier.
-TEMPLATES = (
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("ISC", "Released under the ISC License."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MPL-2.0", "Subject to the terms of the Mozilla Public License, version 2.0."),
-)
-TERMS = r"(?i)licen[cs]|public\s+domain"
-#: Words of a block on either side of a term.
-REACH = 24
-#: Share of a template's words that may be missing or added.
+from threadlens.llm.license_texts import NOTICES, TEXTS
+
+TEMPLATES = NOTICES + TEXTS
+TERMS = r"(?i)licen[cs]|public\W+domain|\bCC\W+BY\b"
+#: Terms in each of the longer templates.
+TEXT_TERMS = r"(?i)permission|permitted|redistribut"
+#: Templates of more words are sought around TEXT_TERMS.
+NOTICE_WORDS = 40
+#: Words that may differ: a share of the template's, but always a few.
 MOST_DIFFERENCES = 0.15
+FEW = 3
+#: In a template of one sentence only these words may differ.
+SENTENCE_WORDS = 20
+FILLERS = frozenset(
+    "this work is are licensed released distributed published available provided made the a an terms conditions and of "
+    "version v international project software program code".split()
+)
+#: In longer ones these and versions may not.
+TELLING = frozenset("affero lesser gnu general mozilla apache endorse promote advertising appear substantial".split())
 
 _WORD = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
 
@@ -55,72 +53,125 @@ def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=raw or None, write_content_size=False)
 
 
-def blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Character ranges around the terms of licensing, each within a line."""
-    for line in re.finditer(r"[^\n]+", text):
-        if not re.search(TERMS, line[0]):
-            continue
-        words = [m.span() for m in re.finditer(r"\S+", line[0])]
-        start = end = None
-        for i, (a, b) in enumerate(words):
-            # "public domain" is two words; its first one may end a range.
-            if re.search(r"(?i)licen[cs]|^public$", line[0][a:b]):
-                if start is not None and i - REACH > end:
-                    yield line.start() + words[start][0], line.start() + words[end - 1][1]
-                    start = None
-                start = max(0, i - REACH) if start is None else start
-                end = min(len(words), i + REACH + 1)
-        if start is not None:
-            yield line.start() + words[start][0], line.start() + words[end - 1][1]
-
-
-def wording_differences(template: str, block: str) -> tuple[list[str], list[str], int, int]:
-    """Words missing from the block, words added within the notice, and the notice's range in the block."""
-    wanted = _WORD.findall(template.lower())
-    found = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(block)]
-    same = [m for m in SequenceMatcher(None, wanted, [w for w, _, _ in found], autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return wanted, [], 0, 0
-    kept = {i for m in same for i in range(m.a, m.a + m.size)}
-    there = {i for m in same for i in range(m.b, m.b + m.size)}
-    first, last = min(there), max(there)
-    missing = [w for i, w in enumerate(wanted) if i not in kept]
-    added = [found[i][0] for i in range(first, last + 1) if i not in there]
-    return missing, added, found[first][1], found[last][2]
+def _plain(word: str) -> str:
+    """One form for "v2.0", "2.0" and "2", and for "licence" and "license"."""
+    return re.sub(r"^v?(\d+)(?:\.0)?$", r"\1", word.lower().replace("licenc", "licens"))
+
+
+def fewest_differences(wanted: list[str], words: list[str]) -> list[int]:
+    """For each word, the edit distance from ``wanted`` to the nearest run of words that ends there.
+
+    The columns of the distance table are kept as bits (Myers 1999).
+    """
+    full, top = (1 << len(wanted)) - 1, 1 << (len(wanted) - 1)
+    places: dict[str, int] = {}
+    for i, word in enumerate(wanted):
+        places[word] = places.get(word, 0) | 1 << i
+    up, down, distance, found = full, 0, len(wanted), []
+    for word in words:
+        same = places.get(word, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | (full & ~(across | up)), up & across
+        distance += bool(more & top) - bool(less & top)
+        more, less = more << 1 & full, less << 1 & full
+        same |= down
+        up, down = less | (full & ~(same | more)), more & same
+        found.append(distance)
+    return found
+
+
+def places(wanted: list[str], words: list[str], at: int, most: int) -> Iterator[tuple[int, int]]:
+    """Runs of words over number ``at`` that differ from ``wanted`` least, in ``most`` words at most."""
+    ends = [most + 1, *fewest_differences(wanted, words), most + 1]
+    for end in range(at + 1, len(words) + 1):
+        if ends[end] <= most and ends[end - 1] > ends[end] <= ends[end + 1]:
+            back = fewest_differences(wanted[::-1], words[max(0, end - len(wanted) - most) : end][::-1])
+            for size in range(len(back), 0, -1):
+                if back[size - 1] == ends[end] and end - size <= at:
+                    yield end - size, end
+
+
+def wording_differences(wanted: list[str], words: list[str]) -> tuple[list[str], list[str]]:
+    """Words of the template that are missing, and words added to it."""
+    missing, added = [], []
+    for kind, a, b, c, d in SequenceMatcher(None, wanted, words, autojunk=False).get_opcodes():
+        if kind != "equal":
+            missing += wanted[a:b]
+            added += words[c:d]
+    return missing, added
+
+
+def same_license(wanted: list[str], differing: list[str]) -> bool:
+    """Whether a notice with these differences is still that of the template's license."""
+    if len(wanted) <= SENTENCE_WORDS:
+        return FILLERS.issuperset(differing)
+    # Texts without a version may number their clauses.
+    number = r"\d" if any(re.search(r"\d", w) for w in wanted) else r"\d."
+    return not any(w in TELLING or re.search(number, w) for w in differing)
+
+
+class _Group:
+    """Templates that are sought around the same terms."""
+
+    def __init__(self, templates: list[tuple[str, list[str], str]], terms: str):
+        self.terms = re.compile(terms)
+        self.templates = [(name, wanted, _compressor(text.encode())) for name, wanted, text in templates]
+        #: Words of a block on either side of a term: the longest notice and what may be added.
+        self.reach = max((len(w) + max(FEW, int(MOST_DIFFERENCES * len(w))) for _, w, _ in self.templates), default=0)
 
 
 class LicenseScanner:
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES):
         self.plain = _compressor(None)
-        self.templates = [(name, text, _compressor(text.encode())) for name, text in templates]
+        known = [(name, [_plain(w) for w in _WORD.findall(text)], text) for name, text in templates]
+        self.groups = (
+            _Group([t for t in known if len(t[1]) > NOTICE_WORDS], TEXT_TERMS),
+            _Group([t for t in known if len(t[1]) <= NOTICE_WORDS], TERMS),
+        )
 
     def scan(self, text: str) -> Iterator[tuple]:
         """``start, end, license, saved_bytes, missing, added`` of each confirmed notice."""
-        for start, end in blocks(text):
-            # A block may hold several notices; what is left after one is searched again.
-            todo = [(start, end)]
-            while todo:
-                a, b = todo.pop()
-                block = text[a:b]
-                if not re.search(TERMS, block):
-                    continue
-                raw = block.encode()
-                size = len(self.plain.compress(raw))
-                confirmed = []
-                for name, template, compressor in self.templates:
-                    packed = len(compressor.compress(raw))
-                    missing, added, x, y = wording_differences(template, block)
-                    differing = missing + added
-                    if packed < size and len(differing) <= MOST_DIFFERENCES * len(_WORD.findall(template)) and not any(
-                        re.search(r"\d", w) for w in differing
-                    ):
-                        confirmed.append((packed, len(differing), name, missing, added, x, y))
-                if confirmed:
-                    # Templates that save equally much are told apart by their wording.
-                    best = min(confirmed)[0]
-                    packed, _, name, missing, added, x, y = min((c for c in confirmed if c[0] <= best + 2), key=lambda c: c[1:3])
-                    yield a + x, a + y, name, size - packed, missing, added
-                    todo += [(a + y, b), (a, a + x)]
+        spans = [m.span() for m in _WORD.finditer(text)]
+        starts = [a for a, _ in spans]
+        left = [(0, len(spans))]
+        for group in self.groups:
+            terms = sorted({bisect_right(starts, m.start()) - 1 for m in group.terms.finditer(text)})
+            rest = []
+            for low, high in left:
+                for at in terms[bisect_right(terms, low - 1) : bisect_right(terms, high - 1)]:
+                    if at < low:
+                        continue
+                    first = max(low, at - group.reach)
+                    notice = self._notice(text, spans[first : min(high, at + group.reach + 1)], at - first, group)
+                    if notice:
+                        a, b, *found = notice
+                        yield spans[first + a][0], spans[first + b - 1][1], *found
+                        rest.append((low, first + a))
+                        low = first + b
+                rest.append((low, high))
+            left = rest
+
+    def _notice(self, text: str, spans: list[tuple[int, int]], at: int, group: _Group) -> tuple | None:
+        """The notice over word number ``at`` of a block: first word, end, license, saved bytes, differences."""
+        raw = text[spans[0][0] : spans[-1][1]].encode()
+        words = [_plain(text[a:b]) for a, b in spans]
+        size = len(self.plain.compress(raw))
+        confirmed = []
+        for name, wanted, compressor in group.templates:
+            packed = len(compressor.compress(raw))
+            if packed >= size:
+                continue
+            for a, b in places(wanted, words, at, max(FEW, int(MOST_DIFFERENCES * len(wanted)))):
+                missing, added = wording_differences(wanted, words[a:b])
+                if same_license(wanted, missing + added):
+                    confirmed.append((packed, len(missing) + len(added), a, b, name, size - packed, missing, added))
+                    break
+        if not confirmed:
+            return None
+        # Exact wordings come first. Templates that save equally much are told apart by their wording.
+        confirmed = [c for c in confirmed if not c[1]] or confirmed
+        best = min(confirmed)[0]
+        return min((c for c in confirmed if c[0] <= best + 2), key=lambda c: c[1:5])[2:]
 
 
 def scan_licenses(
@@ -131,10 +182,11 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per notice: ``id, start, end, license, saved_bytes, missing, added``.
 
+    Each template needs a term of licensing, those of over 40 words one of ``TEXT_TERMS``.
     ``start`` and ``end`` are character positions in the text.
     """
     text = F.col(text_column).cast("string")
-    rows = docs.select(F.col(id_column).alias("id"), text.alias("text")).where(F.rlike("text", F.lit(TERMS)))
+    rows = docs.select(F.col(id_column).alias("id"), text.alias("text")).where(F.rlike("text", F.lit(f"{TERMS}|{TEXT_TERMS}")))
 
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())]
     names = ["id", "start", "end", "license", "saved_bytes", "missing", "added"]
