@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import pytest
 import xxhash
@@ -154,6 +155,32 @@ def test_url_rules_and_aliases(spark):
     }
 
 
+def test_relative_targets_are_resolved(spark):
+    # Addresses made up for the test.
+    page = "http://shop.net/a/b/c?q=1#top"
+    targets = ["/es/", "//Other.org/x", "d", "./d", "../d?u=/../x", "../../../d", "..", "?r=2", "#end", "/in?to=http://z.org/", "ftp://h/e/../f", "/a//b/."]
+    frame = spark.createDataFrame([(t, page) for t in targets], "target string, page string")
+    found = frame.select("target", url_filter.resolved(frame["target"], frame["page"])).collect()
+    assert dict(map(tuple, found)) == {t: urljoin(page, t) for t in targets[:-2]} | {
+        "ftp://h/e/../f": "ftp://h/f", "/a//b/.": "http://shop.net/a//b/"
+    }
+
+
+def test_relative_redirects_carry_decisions(spark):
+    # Addresses and pages made up for the test.
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        (1, "http://shop.net/", refresh.format("/es/")),
+        (2, "http://a.org/x", '<base href="//shop.net/fr/"><link rel=canonical href="y">'),
+        (3, "http://b.org/x", refresh.format("y")),
+        (4, "http://c.org", None),
+    ]
+    frame = spark.createDataFrame(pages, "page_id int, url string, html string")
+    logged = spark.createDataFrame([("http://c.org", "//d.net/es/1")], "a string, b string")
+    found = {r["id"]: r["verdict"] for r in url_filter.judge_urls(frame, redirects=logged).collect()}
+    assert found == {1: "block", 2: "block", 3: "allow", 4: "block"}
+
+
 def _corpus(spark):
     rng = random.Random(5)
     rows = []

@@ -92,22 +92,66 @@ def page_address(url: Column) -> Column:
     return F.regexp_extract(url, r"^[^#]*", 0)
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """The absolute address that ``target`` names within ``page``, by RFC 3986.
+
+    Empty targets name the page itself. Without a host in either the result has none.
+    """
+    root = F.regexp_extract(page, r"^[^/?#]*://[^/?#]*", 0)
+    path = F.regexp_extract(page, r"^[^/?#]*://[^/?#]*([^?#]*)", 1)
+    query = F.regexp_extract(page, r"^[^?#]*(\?[^#]*)", 1)
+    folder = F.regexp_extract(path, r"^.*/", 0)
+    whole = (
+        F.when(F.rlike(target, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), target)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(root, r"^[^/]*", 0), target))
+        .when(F.startswith(target, F.lit("/")), F.concat(root, target))
+        .when(F.startswith(target, F.lit("?")), F.concat(root, path, target))
+        .when(F.rlike(target, F.lit("^(#|$)")), F.concat(root, path, query, target))
+        .otherwise(F.concat(root, F.when(folder == "", "/").otherwise(folder), target))
+    )
+    # The lambda has the address computed once, however often it is used.
+    dots = r"^[^?#]*/\.\.?(/|\?|#|$)"
+    return F.transform(F.array(whole), lambda w: F.when(F.rlike(w, F.lit(dots)), _without_dots(w)).otherwise(w))[0]
+
+
+def _without_dots(url: Column) -> Column:
+    """The URL with the steps ``.`` and ``..`` of its path taken."""
+    parts = r"^([^/?#]*://[^/?#]*)/([^?#]*)(.*)$"
+    steps = F.split(F.regexp_extract(url, parts, 2), "/")
+    # A last step that is dots names a folder, which ends in a slash.
+    steps = F.when(F.element_at(steps, -1).isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.concat(F.regexp_extract(url, parts, 1), F.lit("/"), F.array_join(taken, "/"), F.regexp_extract(url, parts, 3))
+
+
 _TAG = r"(?is)<{tag}\b(?=[^>]*\b{key}\s*=\s*[\"']?{value}\b)[^>]*?\b{found}"
 
 
 def alias_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``a, b``: page addresses joined by a canonical link or an HTML redirect.
 
-    Only absolute targets count.
+    Relative targets are resolved against the page's ``<base>``, if it has one, or its URL.
     """
     canonical = _TAG.format(tag="link", key="rel", value="canonical", found=r"href\s*=\s*[\"']?([^\"'\s>]+)")
     refresh = _TAG.format(tag="meta", key="http-equiv", value="refresh", found=r"url\s*=\s*[\"']?([^\"'\s>]+)")
-    html = F.col(html_column)
+    base = r"(?is)<base\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+    html, url = F.col(html_column), F.col(url_column)
+    plain = lambda found: F.replace(found, F.lit("&amp;"), F.lit("&"))
     targets = F.array(F.regexp_extract(html, canonical, 1), F.regexp_extract(html, refresh, 1))
     return (
-        pages.select(page_address(F.col(url_column)).alias("a"), F.explode(targets).alias("target"))
-        .where(F.contains("target", F.lit("://")) & F.contains("a", F.lit("://")))
-        .select("a", page_address(F.replace("target", F.lit("&amp;"), F.lit("&"))).alias("b"))
+        pages.where(F.contains(url, F.lit("://")))
+        .select(url.alias("page"), html.alias("html"), F.explode(targets).alias("target"))
+        .where(F.col("target") != "")
+        .select("page", plain(F.col("target")).alias("target"), plain(F.regexp_extract("html", base, 1)).alias("base"))
+        .select("page", "target", resolved(F.col("base"), F.col("page")).alias("base"))
+        .select(page_address(F.col("page")).alias("a"), page_address(resolved(F.col("target"), F.col("base"))).alias("b"))
+        .where(F.contains("b", F.lit("://")))
     )
 
 
@@ -122,12 +166,12 @@ def judge_urls(
     """One row per page: ``id, host, path, rule, verdict, alias_verdict``.
 
     ``redirects`` may give further alias edges ``a, b`` (URLs), such as those
-    a crawler logged. ``rule`` is null where no rule fits; ``alias_verdict``
+    a crawler logged; ``b`` may be relative to ``a``. ``rule`` is null where no rule fits; ``alias_verdict``
     is what the page's component decides, null if nothing.
     """
     links = alias_links(pages, url_column, html_column)
     if redirects is not None:
-        links = links.unionByName(redirects.select(page_address(F.col("a")).alias("a"), page_address(F.col("b")).alias("b")))
+        links = links.unionByName(redirects.select(page_address(F.col("a")).alias("a"), page_address(resolved(F.col("b"), F.col("a"))).alias("b")))
     members = settled(connected_components(links), "aliases")
     decided = members.select(
         "component_id", fitting_rule(url_host(F.col("node")), url_path(F.col("node")), rules).alias("r")
