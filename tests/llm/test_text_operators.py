@@ -190,6 +190,22 @@ def test_repeated_passages_against_every_window(spark):
     assert sorted([(r["id"], r["n_words"], r["n_removed"], r["kept"]) for r in found.collect()], key=str) == _passages_removed(order)
 
 
+def test_a_common_phrase_among_other_words_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MOST_STRETCHES", 20)
+    rng = random.Random(7)
+    some = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    # The phrase with the smallest hash names the shard of all windows around it.
+    phrase = min((some(5) for _ in range(3_000)), key=lambda p: int(repeated_passages.Words([p.encode()], 5).shard[0]) % (1 << 64))
+    texts = [f"{some(12)} {phrase} {some(12)}" for _ in range(150)]
+    texts += [f"{some(3)} {t[20:]} {some(3)}" for t in texts[:40]]
+    docs = table(spark, texts).repartition(3)
+    stretches = repeated_passages.shared_stretches(repeated_passages._rows(docs, "doc_id", "text"))
+    assert stretches.groupBy("shard").agg(F.countDistinct("words").alias("n")).agg(F.max("n")).first()[0] <= 20
+    found = repeated_passages.remove_repeated_passages(docs).collect()
+    assert sorted([(r["id"], r["n_words"], r["n_removed"], r["kept"]) for r in found], key=str) == _passages_removed(list(enumerate(texts)))
+    assert sum(r["n_removed"] > 0 for r in found) == 40
+
+
 def test_fingerprints_follow_the_share_of_common_text(spark):
     rng = random.Random(6)
     texts = _sentences(rng, ["la", "no", "ti", "re", "su", "mo", "ek"], 60)

@@ -15,7 +15,9 @@ shards that only one document reaches hold nothing repeated; they are told
 from their hashes alone and no text is sent to them. Of equal stretches in
 one Arrow batch only that of the smallest id is sent, because it decides
 the others: a passage that fills a third of the corpus reaches its shard
-once per batch. A document whose whole text an earlier one has sends nothing.
+once per batch. A shard that many stretches reach, as around a common phrase,
+is split by the hashes of whole windows, so that no task has to hold them all.
+A document whose whole text an earlier one has sends nothing.
 
 Words are separated by ASCII white space and compared unchanged. Null texts
 have no words. Rows with one id are one document: they take nothing from each
@@ -37,6 +39,8 @@ from pyspark.sql import functions as F
 WINDOW = 13
 SEED_WORDS = 5
 SLICE_BYTES = 1_000_000
+#: Shards with more stretches are split into single windows.
+MOST_STRETCHES = 5_000
 
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
@@ -126,6 +130,7 @@ class Words:
         back[0] = 1
         np.multiply.accumulate(back, out=back)
         words = _mix((sums[self.ends] - sums[self.starts]) * back[self.starts])
+        self.hashes, self.window = words, window
 
         seeds = np.zeros(max(0, len(words) - seed_words + 1), _U)
         for i in range(seed_words):
@@ -150,6 +155,13 @@ class Words:
         last = np.append(first[1:], len(self.at)) - 1
         return self.text[first], self.shard[first], self.at[first], self.at[last]
 
+    def window_hashes(self, at: np.ndarray) -> np.ndarray:
+        """Hashes of the whole windows that start at these words."""
+        whole = np.zeros(len(at), _U)
+        for i in range(self.window):
+            whole = whole * _ODD + self.hashes[at + i]
+        return _mix(whole).view(np.int64)
+
     def between(self, start: int, end: int) -> bytes:
         """The words from number ``start`` up to ``end``, joined by one space."""
         return b" ".join(self.data[self.starts[start] : self.ends[end - 1]].split())
@@ -169,7 +181,7 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[byte
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, shard``: the shards that each document reaches, once each."""
+    """``id, shard, n``: the shards that each document reaches, once each, and with how many stretches."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for start, texts in _slices(batch, 1):
@@ -180,8 +192,9 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.ones(len(text), bool)
             new[1:] = (text[1:] != text[:-1]) | (shard[1:] != shard[:-1])
             row = text[new] + start
+            n = np.diff(np.append(np.flatnonzero(new), len(text)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row]), pa.array(shard[new])], names=["id", "shard"]
+                [pa.array(ids[row]), pa.array(shard[new]), pa.array(n, pa.int64())], names=["id", "shard", "n"]
             )
 
 
@@ -217,14 +230,21 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = slice(bounds[i], bounds[i + 1])
                 shared = batch.column("shards")[start + i].values.to_numpy()
                 wanted = np.flatnonzero(np.isin(shard[part], shared)) + bounds[i]
-                own = len(rows)
+                large = set(batch.column("large")[start + i].as_py())
+                parts = []
                 for n in wanted.tolist():
-                    a, b = int(first[n]), int(last[n]) + WINDOW
+                    if int(shard[n]) in large:
+                        at = np.arange(first[n], last[n] + 1)
+                        parts += zip(words.window_hashes(at).tolist(), at.tolist(), (at + WINDOW).tolist())
+                    else:
+                        parts.append((int(shard[n]), int(first[n]), int(last[n]) + WINDOW))
+                own = len(rows)
+                for key, a, b in parts:
                     content = words.between(a, b)
                     a -= int(words.first[i])
                     b -= int(words.first[i])
                     if sent.setdefault(content, id_) == id_:
-                        rows.append((int(shard[n]), id_, hash_, a, b - a, content))
+                        rows.append((key, id_, hash_, a, b - a, content))
                     elif len(rows) > own and rows[-1][5] is None and a <= rows[-1][3] + rows[-1][4]:
                         rows[-1] = (*rows[-1][:4], b - rows[-1][3], None)
                     else:
@@ -309,14 +329,24 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ids with several rows. Ranges may overlap; documents without any are
     absent.
     """
-    rows = _rows(docs, id_column, text_column)
+    found = (
+        shared_stretches(_rows(docs, id_column, text_column))
+        .repartition("shard")
+        .sortWithinPartitions("shard", "id")
+        .mapInArrow(_repeated, "id bigint, hash bigint, start bigint, end bigint")
+    )
+    return found.groupBy("id").agg(F.collect_set(F.struct("hash", "start", "end")).alias("spans"))
+
+
+def shared_stretches(rows: DataFrame) -> DataFrame:
+    """The stretches of text to compare, with the shard in which each meets its like."""
     known = rows.where(F.col("id").isNotNull() & F.col("text").isNotNull())
-    reached = known.select("id", "text").mapInArrow(_shards, "id bigint, shard bigint")
+    reached = known.select("id", "text").mapInArrow(_shards, "id bigint, shard bigint, n bigint")
     shared = (
         reached.groupBy(F.col("shard").alias("of"))
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.sum("n").alias("n"))
         .where(F.col("first") < F.col("last"))
-        .select("of")
+        .select("of", (F.col("n") > MOST_STRETCHES).alias("is_large"))
     )
     # The hashed key has both sides shuffled, so that a hot shard's rows can be split.
     on = (F.col("shard") == F.col("of")) & (F.xxhash64("shard") == F.xxhash64("of"))
@@ -325,24 +355,22 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = (F.col("digest") == F.col("of")) & (F.xxhash64("digest") == F.xxhash64("of"))
     copies = digests.join(first, same).where(F.col("first") < F.col("id"))
     wanted = (
-        reached.join(shared, on, "left_semi")
-        .select("id", "shard", F.lit(None).cast("binary").alias("digest"))
-        .unionByName(copies.select("id", F.lit(None).cast("bigint").alias("shard"), "digest"))
+        reached.join(shared, on)
+        .select("id", "shard", "is_large", F.lit(None).cast("binary").alias("digest"))
+        .unionByName(copies.select("id", F.lit(None).cast("bigint").alias("shard"), F.lit(False).alias("is_large"), "digest"))
         .groupBy(F.col("id").alias("in"))
-        .agg(F.collect_set("shard").alias("shards"), F.collect_set("digest").alias("copied"))
+        .agg(
+            F.collect_set("shard").alias("shards"),
+            F.collect_set(F.when(F.col("is_large"), F.col("shard"))).alias("large"),
+            F.collect_set("digest").alias("copied"),
+        )
     )
     # A left join, like the one that removes the passages: Spark then shuffles the texts once for both.
-    stretches = (
+    return (
         rows.join(wanted, F.col("id") == F.col("in"), "left")
-        .select("id", "hash", "text", "shards", "copied")
+        .select("id", "hash", "text", "shards", "large", "copied")
         .mapInArrow(_stretches, _STRETCH_SQL)
     )
-    found = (
-        stretches.repartition("shard")
-        .sortWithinPartitions("shard", "id")
-        .mapInArrow(_repeated, "id bigint, hash bigint, start bigint, end bigint")
-    )
-    return found.groupBy("id").agg(F.collect_set(F.struct("hash", "start", "end")).alias("spans"))
 
 
 def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
