@@ -20,6 +20,7 @@ from threadlens.llm import (
     phrase_fingerprint,
     repeated_passages,
     simhash,
+    token_alignment,
     toxicity,
     url_filter,
 )
@@ -114,3 +115,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    found = token_alignment.align_tokenizers(
+        read(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    )
+    return found.documents.withColumnRenamed("id", "doc_id")
