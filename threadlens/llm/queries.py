@@ -17,6 +17,7 @@ from threadlens.llm import (
     language_id,
     license_scan,
     mixing,
+    page_text,
     phrase_fingerprint,
     repeated_passages,
     simhash,
@@ -123,3 +124,8 @@ def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
         read(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
     )
     return found.documents.withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return page_text.extract_text(read(spark, folder, "pages")).withColumnRenamed("id", "page_id")
