@@ -40,3 +40,19 @@ def test_stream_command_processes_arrived_files(spark, tmp_path):
             "--log", log, "--checkpoint", checkpoint, "--once"]
     assert main(args) == 0
     assert [tuple(r) for r in streaming.result(spark, "good_questions", log).collect()] == [(1, 6)]
+
+
+def test_parameters_are_passed_to_the_job(spark, tmp_path, capsys):
+    """The documents are made up; the last one is cut off on purpose."""
+    for name in ("q", "a"):
+        (tmp_path / name).write_text(
+            '{"Id":1,"OwnerUserId":"5","CreationDate":"2010-03-31T23:00:00Z","Score":3}\n'
+            '{"Id":2,"OwnerUserId":"5","CreationDate":"2010-04-01T00:00:00Z","Score":9}\n{"Id":3,"Own'
+        )
+    args = ["run", "period_user_report", "/none", "--out", str(tmp_path / "out")]
+    given = {"start": "01-03-2010", "end": "31-03-2010", "questions": tmp_path / "q", "answers": tmp_path / "a", "damaged": tmp_path / "bad"}
+    assert main(args + [x for k, v in given.items() for x in ("--set", f"{k}={v}")]) == 0
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [(5, 1, 1, 6)]
+    assert spark.read.parquet(str(tmp_path / "bad" / "questions")).count() == 1
+    assert main([*args, "--set", "nothing=1"]) == 2
+    assert "start" in capsys.readouterr().err

@@ -6,11 +6,13 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from threadlens.operators.clean import clean_answers, clean_questions
 from threadlens.operators.threads import good_questions
 from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
-from threadlens.sources import catalog
+from threadlens.plans import jobs
+from threadlens.sources import catalog, documents
 from threadlens.sources.delimited import export_delimited, import_delimited, read_delimited
 from threadlens.sources.documents import export_documents, read_documents
 
@@ -117,3 +119,48 @@ def test_collection_reader_takes_any_source(spark, tmp_path):
     got = read_collection(spark, "json", RAW_QUESTIONS, {"path": str(tmp_path / "collection")})
     assert got.schema == RAW_QUESTIONS
     assert _multiset(got) == Counter(ODD_ROWS)
+
+
+def test_update_replaces_posts_by_id(spark, saved, tmp_path):
+    db, q, a, _ = saved
+    batch_q = q.where("id = 3").withColumn("title", F.lit("new")).unionByName(q.where("id = 1").withColumn("id", F.lit(9).cast("bigint")))
+    batch_a = a.where("id = 100").withColumn("parent_id", F.lit(9).cast("bigint"))
+    for _ in range(2):  # the second time changes nothing
+        new_q, new_a = catalog.update_saved_threads(spark, batch_q, batch_a, db, str(tmp_path / "db"))
+        assert sorted((r.id, r.title) for r in new_q.collect()) == [(1, "t"), (2, "t"), (3, "new"), (3, "new"), (9, "t")]
+        assert new_a.count() == 20 and [r.id for r in new_a.where("parent_id = 9").collect()] == [100]
+    assert [catalog.bucket_count(spark, t) for t in catalog.current_tables(spark, db)] == [4, 4]
+
+
+def test_update_stopped_midway_leaves_the_old_tables(spark, saved, tmp_path, monkeypatch):
+    db, q, a, _ = saved
+    save, done = catalog.save_bucketed, []
+
+    def stops(df, name, *rest):
+        if done:
+            raise RuntimeError("stopped")
+        done.append(name)
+        save(df, name, *rest)
+
+    monkeypatch.setattr(catalog, "save_bucketed", stops)
+    with pytest.raises(RuntimeError):
+        catalog.update_saved_threads(spark, q.limit(1), a.limit(1), db, str(tmp_path / "db"))
+    assert done
+    sq, sa = catalog.read_bucketed_threads(spark, db)
+    assert _multiset(sq) == _multiset(q) and _multiset(sa) == _multiset(a)
+
+
+def test_saved_tables_are_used_again(spark, sf001, monkeypatch):
+    first = jobs.good_questions_bucketed(spark, sf001, "reused_threads", 3).collect()
+    monkeypatch.setattr(catalog, "save_bucketed", None)  # a second save would fail
+    assert jobs.good_questions_bucketed(spark, sf001, "reused_threads", 3).collect() == first
+
+
+def test_damaged_documents_are_set_aside(spark, tmp_path):
+    """The documents are made up; three of them are damaged on purpose."""
+    lines = ['{"Id": 1, "Score": 2}', '{"Id": 2, "Sco', '{"Id": 3, "Score": "many"}', "", "not json", '{"Id": 4}']
+    (tmp_path / "docs.jsonl").write_text("\n".join(lines))
+    aside = str(tmp_path / "aside")
+    sound = documents.read_sound_documents(spark, str(tmp_path / "docs.jsonl"), RAW_QUESTIONS, aside)
+    assert sorted(r.Id for r in sound.select("Id").collect()) == [1, 4]
+    assert sorted(r.value for r in documents.read_damaged(spark, aside).collect()) == sorted(lines[1:3] + lines[4:5])

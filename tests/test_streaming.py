@@ -229,3 +229,20 @@ def test_tracked_hosts_keep_counting(spark, arrivals):
         jobs.run_until_idle(query)
         found = analyses.tracked_host_result(spark, f"{base}/log", tracked).collect()
         assert [tuple(r) for r in found] == [("h.example", total)]
+
+
+def test_overdue_questions_in_any_order_and_after_restarts(spark, arrivals):
+    base = arrivals.base
+    day = lambda n, hour=12: f"2010-01-{n:02d}T{hour:02d}:00:00Z"
+    arrivals.drop("answers", [a_row(50, 1, date=day(5)), a_row(51, 2, date=day(2))], RAW_ANSWERS)
+    arrivals.drop("questions", [q_row(3, date=day(3))], RAW_QUESTIONS)
+    _run_pair(spark, base, analyses.thread_times, analyses.THREAD_KEYS)
+    result = lambda: {tuple(r) for r in analyses.overdue_result(spark, f"{base}/log").collect()}
+    assert result() == {(3, None)}
+
+    arrivals.drop("questions", [q_row(1, date=day(2)), q_row(2, date=day(1)), q_row(4, date=day(5, 13)), q_row(5, date="NA")], RAW_QUESTIONS)
+    arrivals.drop("questions", [q_row(1, date=day(1)), q_row(None, date=day(6))], RAW_QUESTIONS)
+    arrivals.drop("answers", [a_row(52, 3, date="NA"), a_row(53, None, date=day(4))], RAW_ANSWERS)
+    _run_pair(spark, base, analyses.thread_times, analyses.THREAD_KEYS)
+    # Exactly a day is in time: question 2 waited a day, question 4 has waited for less.
+    assert result() == {(1, 4 * 86_400), (3, None)}

@@ -3,6 +3,7 @@
     python -m threadlens list
     python -m threadlens run good_questions /data/forum --out /data/results/good_questions
     python -m threadlens run linked_hosts /data/forum --show 20
+    python -m threadlens run user_score_in_range /data/forum --set start=01-03-2010 --set end=31-03-2010
     python -m threadlens stream good_questions --questions /in/q --answers /in/a \
         --log /state/good/log --checkpoint /state/good/checkpoint
 
@@ -31,6 +32,22 @@ def available_jobs() -> dict[str, object]:
     return found
 
 
+def job_parameters(job, given: list[str]) -> dict[str, object]:
+    """``NAME=VALUE`` texts as keyword arguments, of the type of the job's default values."""
+    known = {
+        name: p.default
+        for name, p in list(inspect.signature(job).parameters.items())[2:]
+        if p.default is None or isinstance(p.default, (str, int, float))
+    }
+    found = {}
+    for text in given:
+        name, is_set, value = text.partition("=")
+        if name not in known or not is_set:
+            raise ValueError(f"{text!r} sets no parameter; known: {', '.join(known) or 'none'}")
+        found[name] = value if known[name] is None else type(known[name])(value)
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="threadlens", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -40,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding <table>.parquet files")
     run.add_argument("--out", help="write the result here as Parquet (replaced)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", dest="parameters",
+        help="a parameter of the job, e.g. start=01-01-2010; may be repeated",
+    )
     run.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
     stream = sub.add_parser("stream", help="keep one analysis up to date as files arrive")
     stream.add_argument("job")
@@ -66,10 +87,16 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see 'python -m threadlens list'", file=sys.stderr)
         return 2
 
+    try:
+        parameters = job_parameters(found[args.job], args.parameters)
+    except ValueError as error:
+        print(error, file=sys.stderr)
+        return 2
+
     from threadlens.session import build_session
 
     spark = build_session(args.master, app_name=f"threadlens-{args.job}")
-    result = found[args.job](spark, args.folder)
+    result = found[args.job](spark, args.folder, **parameters)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -126,6 +126,29 @@ def user_score_in_range(
     )
 
 
+def user_posts_in_range(
+    questions: DataFrame,
+    answers: DataFrame,
+    start: str = DEFAULT_RANGE_START,
+    end: str = DEFAULT_RANGE_END,
+) -> DataFrame:
+    """``owner_user_id, questions, answers, total_score`` of each user with a post in the range.
+
+    Both ends are included, repeated posts count again and null owners form
+    one row. The score is null if no post has one.
+    """
+    first, last = range_bounds(start, end)
+    kinds = [
+        df.where(F.col("creation_date").between(F.lit(first), F.lit(last))).select(
+            "owner_user_id", "score", F.lit(q).alias("q"), F.lit(1 - q).alias("a")
+        )
+        for df, q in ((questions, 1), (answers, 0))
+    ]
+    return kinds[0].unionByName(kinds[1]).groupBy("owner_user_id").agg(
+        F.sum("q").alias("questions"), F.sum("a").alias("answers"), F.sum("score").alias("total_score")
+    )
+
+
 def parse_period_bounds(periods: DataFrame) -> DataFrame:
     """``period_name, start_date, end_date`` with unreadable bounds as null."""
     return periods.select(
@@ -376,6 +399,18 @@ WHERE owner_user_id IN (SELECT user_id FROM tracked_users)
 ORDER BY owner_user_id
 """
 
+PERIOD_USER_REPORT_SQL = f"""
+WITH posts AS (
+  SELECT OwnerUserId, CreationDate, Score, 1 AS q FROM questions
+  UNION ALL SELECT OwnerUserId, CreationDate, Score, 0 FROM answers
+)
+SELECT {sql(OWNER_SQL, 'OwnerUserId')} AS owner_user_id, CAST(sum(q) AS BIGINT) AS questions,
+       CAST(sum(1 - q) AS BIGINT) AS answers, CAST(sum(Score) AS BIGINT) AS total_score
+FROM posts
+WHERE {sql(DAY_SQL, 'CreationDate')} BETWEEN DATE '2008-01-01' AND DATE '2009-01-01'
+GROUP BY 1
+"""
+
 PARSE_PERIOD_BOUNDS_SQL = f"""
 SELECT period_name,
        {sql(DAY_FIRST_SQL, 'start_text')} AS start_date,

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.functions.custom import python_language_terms, text_extractor
-from threadlens.operators import approx, graph, learn, mentions, quality, scores, threads
+from threadlens.operators import approx, graph, learn, match, mentions, quality, scores, threads
 from threadlens.operators import clean as _clean
 from threadlens.plans.report import refresh_report
+from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
 from threadlens.session import shared_dir, work_path
-from threadlens.sources import catalog, tables
+from threadlens.sources import catalog, documents, tables
 
 
 def _questions(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,9 +133,13 @@ def user_score_in_range(
     return scores.user_score_in_range(_questions_in_range(spark, folder, start, end), start, end)
 
 
-def tracked_user_score_in_range(spark: SparkSession, folder: str) -> DataFrame:
+def tracked_user_score_in_range(
+    spark: SparkSession,
+    folder: str,
+    start: str = scores.DEFAULT_RANGE_START,
+    end: str = scores.DEFAULT_RANGE_END,
+) -> DataFrame:
     """Range score totals of the tracked users."""
-    start, end = scores.DEFAULT_RANGE_START, scores.DEFAULT_RANGE_END
     return scores.user_score_in_range(
         _questions_in_range(spark, folder, start, end),
         start,
@@ -143,6 +148,30 @@ def tracked_user_score_in_range(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def period_user_report(
+    spark: SparkSession,
+    folder: str,
+    start: str = scores.DEFAULT_RANGE_START,
+    end: str = scores.DEFAULT_RANGE_END,
+    questions: str = "",
+    answers: str = "",
+    damaged: str = "",
+) -> DataFrame:
+    """Each user's questions, answers and score in a date range, from collections of JSON documents.
+
+    The collections are ``questions`` and ``answers`` in ``folder`` unless
+    their paths are given. Damaged documents count nowhere; their text is
+    stored under ``damaged``, by default in the shared folder.
+    """
+    scores.range_bounds(start, end)  # fail before any work on a bad bound
+    aside = damaged or work_path(spark, "damaged-documents")
+    q, a = (
+        documents.read_sound_documents(spark, path or f"{folder.rstrip('/')}/{name}", schema, f"{aside}/{name}")
+        for name, path, schema in (("questions", questions, RAW_QUESTIONS), ("answers", answers, RAW_ANSWERS))
+    )
+    return scores.user_posts_in_range(_clean.clean_questions(q), _clean.clean_answers(a), start, end)
+
+
 def parse_period_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Day-first period bounds as dates."""
     return scores.parse_period_bounds(tables.read_score_periods(spark, folder))
@@ -253,6 +282,15 @@ def active_users_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return threads.active_users(_questions(spark, folder), _answers(spark, folder), distinct=True)
 
 
+def match_unanswered_questions(
+    spark: SparkSession, folder: str, least_similarity: float = match.LEAST_SIMILARITY
+) -> DataFrame:
+    """For each unanswered question the answered one whose title is most alike."""
+    return match.match_unanswered_questions(
+        tables.read_questions(spark, folder), tables.read_answers(spark, folder), least_similarity
+    )
+
+
 def first_answer_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds from each question to its first answer."""
     return threads.first_answer_delay(
@@ -388,7 +426,7 @@ def save_bucketed_threads(
     buckets: int = catalog.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Save cleaned questions and answers as tables bucketed on the thread key."""
-    return catalog.save_bucketed_threads(
+    counts = catalog.save_bucketed_threads(
         spark,
         _questions(spark, folder),
         _answers(spark, folder),
@@ -396,13 +434,34 @@ def save_bucketed_threads(
         buckets,
         _database_location(spark, database),
     )
+    catalog.name_source(spark, database, folder)
+    return counts
 
 
-def good_questions_bucketed(
+def update_saved_threads(
     spark: SparkSession, folder: str, database: str = THREADS_DATABASE
 ) -> DataFrame:
-    """Good questions from the bucketed catalog tables, saved from ``folder`` first."""
-    save_bucketed_threads(spark, folder, database)
+    """Bring the saved bucketed tables up to date with the posts in ``folder``; rows per table."""
+    catalog.update_saved_threads(
+        spark, _questions(spark, folder), _answers(spark, folder), database, _database_location(spark, database)
+    )
+    return catalog.saved_table_counts(spark, database)
+
+
+def good_questions_bucketed(
+    spark: SparkSession,
+    folder: str,
+    database: str = THREADS_DATABASE,
+    buckets: int = catalog.DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Good questions from the bucketed catalog tables.
+
+    The tables are saved only if there are none from ``folder`` in that many
+    buckets; ``save_bucketed_threads`` or ``update_saved_threads`` take in
+    what has changed since.
+    """
+    if not catalog.has_bucketed_threads(spark, database, folder, buckets):
+        save_bucketed_threads(spark, folder, database, buckets)
     q, a = catalog.read_bucketed_threads(spark, database)
     return threads.good_questions(q, a)
 

@@ -8,7 +8,11 @@ skips inference and gives every missing key a null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+#: Column that holds the text of a damaged line while a collection is read.
+DAMAGED = "__damaged"
 
 
 def export_documents(df: DataFrame, path: str, replace: bool = False) -> None:
@@ -28,3 +32,24 @@ def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("mode", "FAILFAST")
         .json(path)
     )
+
+
+def read_sound_documents(spark: SparkSession, path: str, schema: StructType, damaged: str) -> DataFrame:
+    """Read JSON-lines documents and set damaged ones aside.
+
+    A line is damaged if it is no complete JSON object or if a field is not of
+    its declared type. Such lines are left out of the result and written as
+    text to the folder ``damaged``, which must not exist yet.
+    """
+    marked = StructType([*schema.fields, StructField(DAMAGED, StringType())])
+    # Parsed from the text, every field is checked, also those that a job doesn't read.
+    parsed = F.from_json("value", marked, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": DAMAGED})
+    lines = spark.read.text(path).where(F.trim("value") != "").select("value", parsed.alias("document"))
+    sound = F.col("document").isNotNull() & F.col(f"document.{DAMAGED}").isNull()
+    lines.where(~sound).select("value").write.parquet(damaged)
+    return lines.where(sound).select(*[f"document.{name}" for name in schema.names])
+
+
+def read_damaged(spark: SparkSession, damaged: str) -> DataFrame:
+    """``value``: the text of the documents set aside."""
+    return spark.read.schema("value string").parquet(damaged)

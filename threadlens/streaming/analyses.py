@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from threadlens.functions.parse import owner_id, post_day, post_epoch_seconds
+from threadlens.functions.parse import EPOCH_SQL, owner_id, post_day, post_epoch_seconds, sql
 from threadlens.functions.text import language_terms, link_hosts
 from threadlens.operators.threads import (
     GOOD_QUESTION_ANSWERS,
@@ -57,6 +57,14 @@ THREAD_COUNTS = StructType(
         StructField("a_rows", LongType()),
     ]
 )
+THREAD_TIMES = StructType(
+    [
+        StructField("question_id", LongType()),
+        StructField("asked", LongType()),
+        StructField("first", LongType()),
+        StructField("latest", LongType()),
+    ]
+)
 DAILY_KEYS = ["owner_user_id", "day"]
 TERM_KEYS = ["term"]
 HOST_KEYS = ["host"]
@@ -192,6 +200,66 @@ def good_questions_result(
     )
 
 
+# Overdue questions
+
+#: Seconds within which a question should have an answer.
+ANSWER_ALLOWANCE = 86_400
+
+
+def thread_times(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Running earliest question and answer time per question id, in epoch seconds.
+
+    The latest time of all posts is kept beside them, under the id null.
+    """
+    none = F.lit(None).cast("bigint")
+    times = []
+    for posts, key, asked in ((questions, "Id", True), (answers, "ParentId", False)):
+        at = post_epoch_seconds("CreationDate")
+        own = F.struct(
+            F.col(key).alias("question_id"),
+            (at if asked else none).alias("asked"),
+            (none if asked else at).alias("first"),
+            none.alias("latest"),
+        )
+        clock = F.struct(none.alias("question_id"), none.alias("asked"), none.alias("first"), at.alias("latest"))
+        rows = F.explode(F.when(F.col(key).isNull(), F.array(clock)).otherwise(F.array(own, clock)))
+        times.append(posts.where(at.isNotNull()).select(rows.alias("row")).select("row.*"))
+    return times[0].unionByName(times[1]).groupBy("question_id").agg(
+        F.min("asked").alias("asked"), F.min("first").alias("first"), F.max("latest").alias("latest")
+    )
+
+
+def overdue_result(spark: SparkSession, log: str, allowance: int = ANSWER_ALLOWANCE) -> DataFrame:
+    """``question_id, waited_seconds`` of questions without an answer within ``allowance`` seconds.
+
+    Time is that of the latest post so far. ``waited_seconds`` is the time to
+    the first answer, null if there is none yet.
+    """
+    times = latest(spark, log, THREAD_TIMES, THREAD_KEYS)
+    now = times.where(F.col("question_id").isNull()).agg(F.max("latest")).first()[0]
+    waited = F.col("first") - F.col("asked")
+    return times.where(
+        F.col("question_id").isNotNull()
+        & (F.lit(now).cast("bigint") - F.col("asked") > allowance)
+        & (waited.isNull() | (waited > allowance))
+    ).select("question_id", waited.alias("waited_seconds"))
+
+
+OVERDUE_QUESTIONS_SQL = f"""
+WITH q AS (SELECT Id, min({sql(EPOCH_SQL, 'CreationDate')}) AS asked FROM questions GROUP BY Id),
+a AS (SELECT ParentId, min({sql(EPOCH_SQL, 'CreationDate')}) AS first FROM answers GROUP BY ParentId),
+t AS (
+  SELECT max(s) AS now FROM (
+    SELECT {sql(EPOCH_SQL, 'CreationDate')} AS s FROM questions
+    UNION ALL SELECT {sql(EPOCH_SQL, 'CreationDate')} FROM answers
+  )
+)
+SELECT q.Id AS question_id, CAST(a.first - q.asked AS BIGINT) AS waited_seconds
+FROM q CROSS JOIN t LEFT JOIN a ON a.ParentId = q.Id
+WHERE q.Id IS NOT NULL AND now - asked > {ANSWER_ALLOWANCE} AND (first IS NULL OR first - asked > {ANSWER_ALLOWANCE})
+"""
+
+
 # Same-day answerers
 
 

@@ -56,6 +56,9 @@ STREAMING_JOBS = {
     "good_questions": StreamingJob(
         BOTH, analyses.thread_counters, analyses.THREAD_KEYS, analyses.good_questions_result
     ),
+    "overdue_questions": StreamingJob(
+        BOTH, analyses.thread_times, analyses.THREAD_KEYS, analyses.overdue_result
+    ),
     "same_day_answerers": StreamingJob(
         BOTH, analyses.same_day_counters, analyses.SAME_DAY_KEYS, analyses.same_day_result
     ),
