@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from urllib.parse import urljoin
 
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 
 from threadlens.llm import exact_dedup, mixing, simhash, url_filter
@@ -211,13 +212,13 @@ def test_default_mix_shows_all_and_meets_the_repetition_limit(spark):
 
 def test_budget_and_entropy(spark):
     rows, _ = _corpus(spark)
-    size = {i: len((t or "").split()) for i, t, _ in rows}
+    size = {i: len(t or "") for i, t, _ in rows}
     docs = table(spark, rows)
     drawn = Counter()
-    for r in mixing.mix_sources(docs, budget_words=4_000, max_repeats=None, target_entropy=0.9).collect():
+    for r in mixing.mix_sources(docs, budget=4_000, max_repeats=None, target_entropy=0.9).collect():
         drawn[r["source"]] += size[r["doc_id"]]
     total = sum(drawn.values())
-    assert 4_000 - 4 * 60 <= total <= 4_000
+    assert 4_000 - 4 * 120 <= total <= 4_000
     entropy = -sum(n / total * math.log(n / total) for n in drawn.values() if n) / math.log(4)
     assert entropy == pytest.approx(0.9, abs=0.03)
 
@@ -233,3 +234,26 @@ def test_empty_tables(spark):
         url_filter.judge_urls(pages),
     ):
         assert result.count() == 0
+
+
+def test_hosts_in_other_letter_case_carry_decisions(spark):
+    # Addresses and pages made up for the test.
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://a.org/p", link.format("http://Other.org/p")),
+        (2, "http://other.ORG/p", link.format("HTTP://B.Net/es/1")),
+        (3, "http://c.org/p", link.format("http://D.org")),
+        (4, "http://d.org/", link.format("http://e.net/fr/")),
+    ]
+    frame = spark.createDataFrame(pages, "page_id int, url string, html string")
+    assert {r["id"]: r["verdict"] for r in url_filter.judge_urls(frame).collect()} == dict.fromkeys((1, 2, 3, 4), "block")
+
+
+def test_mix_by_token_counts_and_clashing_columns(spark):
+    rows = [(i, "x" * 10, "a" if i < 50 else "b", 9, "kept" if i else None) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, mix_pass int, place string")
+    docs = docs.withColumn("tokens", F.when(F.col("source") == "a", 1).otherwise(5))
+    shown = mixing.mix_sources(docs, max_repeats=3.0, tokens_column="tokens")
+    assert sorted(shown.columns) == sorted({*docs.columns, "mix_block", "mix_place"})
+    # Both sources have 50 tokens, so both are shown once; by bytes the small one would be shown more.
+    assert shown.count() == 60 and mixing.mix_sources(docs, max_repeats=3.0).count() > 60

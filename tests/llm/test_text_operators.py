@@ -295,3 +295,24 @@ def test_empty_tables(spark, vocabulary):
         license_scan.scan_licenses(docs),
     ):
         assert result.count() == 0
+
+
+def test_two_vocabularies_in_turn(spark, vocabulary):
+    """Workers keep a codec from task to task; it must be the one for the vocabulary asked for."""
+    other = vocabulary.replace("multi_", "")
+    texts = ["Straße nach Köln", "the letters and numbers 123", "niño señor", "x" * 2_000] * 4
+    docs = table(spark, texts)
+    for path in (vocabulary, other) * 3:
+        ranks = {token: i for i, token in enumerate(byte_bpe.read_ranks(path))}
+        plain = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        found = {r["id"]: r["tokens"] for r in byte_bpe.encode_documents(docs, path).collect()}
+        assert found == {i: plain.encode_ordinary(t) for i, t in enumerate(texts)}
+
+
+def test_memory_of_pre_tokens_is_bounded(vocabulary, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 50_000)
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(vocabulary))
+    for i in range(40):
+        text = " ".join(f"w{i}x{j}" for j in range(100)) + " " + "z" * 5_000
+        assert codec.decode(codec.encode([text])[0]) == text.encode()
+        assert codec.held < 150_000 and max(map(len, codec.known)) <= byte_bpe.LONGEST_REMEMBERED

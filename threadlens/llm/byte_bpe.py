@@ -30,8 +30,10 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-#: Pre-tokens remembered by a Python worker; it forgets all when there are more.
-REMEMBERED = 600_000
+#: Bytes of pre-tokens and ids that a Python worker remembers before it starts anew.
+REMEMBERED_BYTES = 120_000_000
+#: Longer pre-tokens are not remembered; they hardly ever come again.
+LONGEST_REMEMBERED = 256
 #: Characters of text that a worker holds as pre-tokens at once, unless one text has more.
 SLICE_CHARS = 1_000_000
 
@@ -158,19 +160,27 @@ class Codec:
         self.tokens = _joined(tokens)
         self.decimals = _joined([b"%d," % i for i in range(len(tokens))])
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         cut = [self.split(text) for text in texts]
         known = self.known
-        if len(known) > REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             known.clear()
+            self.held = 0
         new = list({piece for pieces in cut for piece in pieces if piece not in known})
         for ids, piece in zip(self.merger.encode([p.encode() for p in new]), new):
             known[piece] = ids.tobytes()
-        return [
+        found = [
             np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=np.uint32) for pieces in cut
         ]
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del known[piece]
+            else:
+                self.held += 180 + 2 * len(piece) + len(known[piece])
+        return found
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
@@ -181,7 +191,7 @@ class Codec:
         return _gather(*self.decimals, ids)[0].tobytes()[:-1]
 
 
-_CODECS: dict[tuple[int, str], Codec] = {}
+_CODECS: dict[str, Codec] = {}
 
 
 def slices(texts: pa.Array, most_chars: int = SLICE_CHARS) -> Iterator[list[str]]:
@@ -197,9 +207,12 @@ def slices(texts: pa.Array, most_chars: int = SLICE_CHARS) -> Iterator[list[str]
         yield held
 
 
-def _codec(tokens, pattern: str) -> Codec:
-    """The worker's codec, which lives from one task to the next."""
-    key = (tokens.id if hasattr(tokens, "id") else id(tokens), pattern)
+def _codec(key: str, tokens, pattern: str) -> Codec:
+    """The worker's codec, which lives from one task to the next.
+
+    ``key`` is a digest of the tokens and the pattern, so that no other
+    vocabulary is taken for this one.
+    """
     if key not in _CODECS:
         _CODECS.clear()
         _CODECS[key] = Codec(tokens.value, pattern)
@@ -252,10 +265,12 @@ def round_trip(
 
 def _over_texts(docs, vocabulary, id_column, text_column, pattern, returned, columns) -> DataFrame:
     spark: SparkSession = docs.sparkSession
-    tokens = spark.sparkContext.broadcast(read_ranks(vocabulary))
+    ranked = read_ranks(vocabulary)
+    key = hashlib.sha256(repr((ranked, pattern)).encode()).hexdigest()
+    tokens = spark.sparkContext.broadcast(ranked)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokens, pattern)
+        codec = _codec(key, tokens, pattern)
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1)):

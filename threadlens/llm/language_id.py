@@ -27,11 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.storage import settled
+
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1_500
 PIECE_CHARS = 128
 SEGMENT_BYTES = 256
 HIDDEN = 16
+#: The share of the probability that a document's language must have for the document to be kept.
+LEAST_SCORE = 0.5
 
 
 @dataclass
@@ -307,13 +311,29 @@ def _slices(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[list[bytes
 
 
 def keep_identified(
-    docs: DataFrame, net: Network | None, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    net: Network | None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    least_score: float = LEAST_SCORE,
 ) -> DataFrame:
-    """The rows of ``docs`` whose language can be told; those judged ``und`` go."""
+    """The rows of ``docs`` whose language can be told.
+
+    Those judged ``und`` go, and those of which no language has ``least_score``
+    of the probability: mostly texts of a word or two and mere codes. Rows
+    that share an id stay if any of them does. Without a network only texts
+    without letters go.
+    """
+    if net is None:
+        return docs.where(F.rlike(F.col(text_column).cast("string"), F.lit(r"\p{L}")))
+    untold = F.col("lang") == UNDETERMINED
+    judged = identify_languages(docs, net, id_column, text_column)
     rejected = (
-        identify_languages(docs, net, id_column, text_column)
-        .groupBy(F.col("id").alias("__id"))
-        .agg(F.min(F.col("lang") == UNDETERMINED).alias("all"))
+        judged.groupBy(F.col("id").alias("__id"))
+        .agg(F.min(untold | (F.col("score") < least_score)).alias("all"))
         .where("all")
+        .select("__id")
     )
+    # Few ids are rejected; once they are stored, the planner knows their size and need not shuffle the texts.
+    rejected = settled(rejected, "languages-rejected")
     return docs.join(rejected, F.col(id_column).eqNullSafe(F.col("__id")), "left_anti")

@@ -88,8 +88,20 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) ->
 
 
 def page_address(url: Column) -> Column:
-    """The URL without its fragment, which names a place in a page and not another page."""
-    return F.regexp_extract(url, r"^[^#]*", 0)
+    """The one form of all URLs of a page.
+
+    Scheme and host are in lower case and an empty path is ``/``. The fragment
+    is left out: it names a place in a page and not another page.
+    """
+    root = F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0)
+    rest = F.regexp_extract(url, r"^[^/?#]*://[^/?#]*([^#]*)", 1)
+    return F.when(
+        F.contains(url, F.lit("://")) & (root != ""),
+        F.concat(
+            F.translate(root, string.ascii_uppercase, string.ascii_lowercase),
+            F.when(F.startswith(rest, F.lit("/")), rest).otherwise(F.concat(F.lit("/"), rest)),
+        ),
+    ).otherwise(F.regexp_extract(url, r"^[^#]*", 0))
 
 
 def resolved(target: Column, page: Column) -> Column:
