@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.functions.custom import python_language_terms, text_extractor
-from threadlens.operators import approx, graph, learn, match, mentions, quality, scores, threads
+from threadlens.operators import approx, graph, learn, match, mentions, quality, scores, suggest, threads
 from threadlens.operators import clean as _clean
 from threadlens.plans.report import refresh_report
 from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
@@ -493,6 +493,11 @@ def custom_body_extractor(spark: SparkSession, folder: str, fn=python_language_t
 # Models
 
 
+def suggest_answerers(spark: SparkSession, folder: str, suggested: int = suggest.SUGGESTED) -> DataFrame:
+    """Users who could answer each question that has no answer yet."""
+    return suggest.suggest_answerers(_questions(spark, folder), _answers(spark, folder), suggested)
+
+
 def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Closure probability of every question; the held-out ones were not trained on."""
     return learn.closure_classifier(_questions(spark, folder))
