@@ -316,3 +316,18 @@ def test_memory_of_pre_tokens_is_bounded(vocabulary, monkeypatch):
         text = " ".join(f"w{i}x{j}" for j in range(100)) + " " + "z" * 5_000
         assert codec.decode(codec.encode([text])[0]) == text.encode()
         assert codec.held < 150_000 and max(map(len, codec.known)) <= byte_bpe.LONGEST_REMEMBERED
+
+
+def test_tags_short_names_and_titles():
+    for text, name in {
+        "SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": "GPL-2.0",
+        "Licensed under MIT.": "MIT",
+        "license: Apache-2.0": "Apache-2.0",
+        "You may use it under the terms of the GNU GPL v3": "GPL-3.0",
+        "MIT License\n\nCopyright (c) someone": "MIT",
+        "  Apache License\n  Version 2.0\n": "Apache-2.0",
+    }.items():
+        assert _licenses(text) == [name], text
+    for text in ("We compared the MIT License with others.", "license: unknown", "Studied under MIT professors", "GPL v7", "license: GPL-4.0"):
+        assert _licenses(text) == [], text

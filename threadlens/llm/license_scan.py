@@ -7,8 +7,9 @@ The best one counts that the exact differences in wording confirm. Few words
 may differ, and none that tells licenses apart, such as names and versions.
 
 Candidates are the words around a term of licensing, across line breaks, in
-texts of any length. License texts of several sentences are sought first, and
-one-line notices in what they leave. Null and empty texts and texts without
+texts of any length. License texts of several sentences are sought first,
+one-line notices and tags in what they leave, and at last lines that are
+nothing but the name of a license. Null and empty texts and texts without
 such a term give no row. Repeated rows are reported alike; an empty table
 gives an empty result.
 """
@@ -25,10 +26,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.license_texts import NOTICES, TEXTS
+from threadlens.llm.license_texts import LINES, NOTICES, TEXTS
 
 TEMPLATES = NOTICES + TEXTS
-TERMS = r"(?i)licen[cs]|public\W+domain|\bCC\W+BY\b"
+TERMS = r"(?i)licen[cs]|public\W+domain|\bCC\W+BY\b|\b[AL]?GPL"
 #: Terms in each of the longer templates.
 TEXT_TERMS = r"(?i)permission|permitted|redistribut"
 #: Templates of more words are sought around TEXT_TERMS.
@@ -110,10 +111,21 @@ def same_license(wanted: list[str], differing: list[str]) -> bool:
     return not any(w in TELLING or re.search(number, w) for w in differing)
 
 
+def _is_short_line(text: str, at: int) -> bool:
+    """Whether the line around a place could be a mere name."""
+    return text.find("\n", at, at + 100) >= 0 or len(text) - at < 100
+
+
+def _fills_line(text: str, start: int, end: int) -> bool:
+    before, after = text[max(0, start - 20) : start], text[end : end + 20]
+    return not re.search(r"\w", before.rpartition("\n")[2]) and not re.search(r"\w", after.partition("\n")[0])
+
+
 class _Group:
     """Templates that are sought around the same terms."""
 
-    def __init__(self, templates: list[tuple[str, list[str], str]], terms: str):
+    def __init__(self, templates: list[tuple[str, list[str], str]], terms: str, fills_line: bool = False):
+        self.fills_line = fills_line
         self.terms = re.compile(terms)
         self.templates = [(name, wanted, _compressor(text.encode())) for name, wanted, text in templates]
         #: Words of a block on either side of a term: the longest notice and what may be added.
@@ -121,12 +133,15 @@ class _Group:
 
 
 class LicenseScanner:
-    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES):
+    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, lines: tuple[tuple[str, str], ...] = LINES):
         self.plain = _compressor(None)
-        known = [(name, [_plain(w) for w in _WORD.findall(text)], text) for name, text in templates]
+        known, names = (
+            [(name, [_plain(w) for w in _WORD.findall(text)], text) for name, text in found] for found in (templates, lines)
+        )
         self.groups = (
             _Group([t for t in known if len(t[1]) > NOTICE_WORDS], TEXT_TERMS),
             _Group([t for t in known if len(t[1]) <= NOTICE_WORDS], TERMS),
+            _Group(names, TERMS, fills_line=True),
         )
 
     def scan(self, text: str) -> Iterator[tuple]:
@@ -139,12 +154,14 @@ class LicenseScanner:
             rest = []
             for low, high in left:
                 for at in terms[bisect_right(terms, low - 1) : bisect_right(terms, high - 1)]:
-                    if at < low:
+                    if at < low or group.fills_line and not _is_short_line(text, starts[at]):
                         continue
                     first = max(low, at - group.reach)
                     notice = self._notice(text, spans[first : min(high, at + group.reach + 1)], at - first, group)
                     if notice:
                         a, b, *found = notice
+                        if group.fills_line and not _fills_line(text, spans[first + a][0], spans[first + b - 1][1]):
+                            continue
                         yield spans[first + a][0], spans[first + b - 1][1], *found
                         rest.append((low, first + a))
                         low = first + b

@@ -47,7 +47,40 @@ _TITLES = (
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, version 2.0."),
 )
 
-NOTICES = _TITLES + tuple(
+#: Short names, as they stand in package files and after "under".
+_SHORT_NAMES = (
+    ("AGPL-3.0", ("AGPL-3.0", "AGPLv3", "AGPL v3", "GNU AGPL v3", "GNU AGPLv3")),
+    ("Apache-2.0", ("Apache-2.0", "Apache 2.0")),
+    ("BSD-2-Clause", ("BSD-2-Clause", "BSD 2-Clause")),
+    ("BSD-3-Clause", ("BSD-3-Clause", "BSD 3-Clause")),
+    ("CC0-1.0", ("CC0-1.0", "CC0")),
+    ("GPL-2.0", ("GPL-2.0", "GPLv2", "GPL v2", "GNU GPL v2", "GNU GPLv2")),
+    ("GPL-3.0", ("GPL-3.0", "GPLv3", "GPL v3", "GNU GPL v3", "GNU GPLv3")),
+    ("ISC", ("ISC",)),
+    ("LGPL-2.1", ("LGPL-2.1", "LGPLv2.1", "LGPL v2.1", "GNU LGPL v2.1", "GNU LGPLv2.1")),
+    ("LGPL-3.0", ("LGPL-3.0", "LGPLv3", "LGPL v3", "GNU LGPL v3", "GNU LGPLv3")),
+    ("MIT", ("MIT",)),
+    ("MPL-2.0", ("MPL-2.0", "MPL 2.0")),
+)
+#: What follows the identifier of a GNU license in a tag.
+_OR_LATER = ("", "-only", "-or-later", "+")
+
+_TAGS = tuple(
+    (license_, f"{key}: {license_}{later}")
+    for license_ in dict(_NAMES) | dict(_SHORT_NAMES)
+    for later in (_OR_LATER if "GPL" in license_ else _OR_LATER[:1])
+    for key in ("SPDX-License-Identifier", "license")
+) + tuple(
+    (license_, f"{grant} {name}")
+    for license_, names in _SHORT_NAMES
+    for name in names
+    for grant in ("Licensed under", "under the terms of the")
+)
+
+#: Names that are a notice where they fill a line, such as the title of a license file.
+LINES = tuple((license_, name.removeprefix("the ").removeprefix("a ")) for license_, name in _NAMES)
+
+NOTICES = _TITLES + _TAGS + tuple(
     (license_, f"{grant} {name}.")
     for license_, name in _NAMES
     for grant in ("This work is licensed under", "Licensed under", "Released under", "Distributed under the terms of")
