@@ -18,7 +18,6 @@ from pyspark.ml.feature import (
     HashingTF,
     Normalizer,
     RegexTokenizer,
-    StopWordsRemover,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -50,8 +49,7 @@ def _text_stages(features: str = "text_features", size: int = TEXT_FEATURES):
     """TF-IDF over hashed words: every word counts, one-letter names such as C and R too."""
     return [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}+#]+", toLowercase=True),
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=size),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=size),
         IDF(inputCol="tf", outputCol=features),
     ]
 
