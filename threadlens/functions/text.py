@@ -71,6 +71,11 @@ def link_hosts(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(HOST_REGEX), F.lit(1))
 
 
+def lower_words(c: Column | str) -> Column:
+    """The words of a text in lower case, in order: runs of letters, numbers, ``+`` and ``#``."""
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{N}+#]+"), F.lit(0))
+
+
 # DuckDB twins (RE2 also picks the leftmost, first-listed alternative).
 LANGUAGE_TERMS_SQL = "regexp_extract_all({c}, '" + LANGUAGE_REGEX + "', 0)"
 LINK_HOSTS_SQL = "regexp_extract_all({c}, '" + HOST_REGEX + "', 1)"

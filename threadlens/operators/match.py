@@ -19,7 +19,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.session import work_path
+from threadlens.functions.text import lower_words
+from threadlens.session import stored
 
 LEAST_SIMILARITY = 0.5
 #: Titles of up to so many words meet by subsets.
@@ -28,21 +29,10 @@ SHORT = 5
 LONG = 40
 
 
-def title_words(title: Column) -> Column:
-    """The words of a title in lower case: runs of letters, numbers, ``+`` and ``#``."""
-    return F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{N}+#]+"), F.lit(0))
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _title_sets(raw_questions: DataFrame, raw_answers: DataFrame) -> DataFrame:
     """``question_id, words, answered`` per question with words, the rarest words first."""
     words = raw_questions.select(
-        F.col("Id").alias("question_id"), F.explode(title_words(F.col("Title"))).alias("word")
+        F.col("Id").alias("question_id"), F.explode(lower_words("Title")).alias("word")
     ).distinct()
     frequency = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     sets = words.join(frequency, "word").groupBy("question_id").agg(
@@ -133,12 +123,12 @@ def match_unanswered_questions(
     """
     if not 1 / SHORT <= least_similarity <= 1:
         raise ValueError(f"least_similarity must be from {1 / SHORT} to 1")
-    sets = _stored(_title_sets(raw_questions, raw_answers), "title-sets")
+    sets = stored(_title_sets(raw_questions, raw_answers), "title-sets")
     classes = sets.groupBy("words").agg(
         F.min(F.when(F.col("answered"), F.col("question_id"))).alias("match_id"),
         F.bool_or(~F.col("answered")).alias("asked"),
     )
-    classes = _stored(classes.withColumn("n", F.size("words")), "title-classes")
+    classes = stored(classes.withColumn("n", F.size("words")), "title-classes")
     asked, answered = classes.where("asked").select("words", "n"), classes.where("match_id is not null")
     candidates = reduce(
         DataFrame.unionByName, [match(asked, answered, least_similarity) for match in (_match_short, _match_others)]

@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.functions.custom import python_language_terms, text_extractor
-from threadlens.operators import approx, graph, learn, match, mentions, quality, scores, suggest, threads
+from threadlens.operators import (
+    activity,
+    approx,
+    graph,
+    learn,
+    leaving,
+    match,
+    mentions,
+    paths,
+    quality,
+    scores,
+    search,
+    suggest,
+    threads,
+)
 from threadlens.operators import clean as _clean
 from threadlens.plans.report import refresh_report
 from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
@@ -359,6 +373,44 @@ def distinct_answers(spark: SparkSession, folder: str, out: str | None = None) -
     return _store_distinct(spark, tables.read_answers(spark, folder), "distinct_answers", out)
 
 
+# Activity and history
+
+
+def activity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and score by year, language and kind of post, with every subtotal."""
+    return activity.activity_cube(_questions(spark, folder), _answers(spark, folder))
+
+
+def asker_standing(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each asker had answered, and with what score, when they asked."""
+    return activity.asker_standing(tables.read_questions(spark, folder), tables.read_answers(spark, folder))
+
+
+def language_paths(spark: SparkSession, folder: str, least_share: float = paths.LEAST_SHARE) -> DataFrame:
+    """Orders in which users take up programming languages."""
+    return paths.language_paths(_questions(spark, folder), _answers(spark, folder), least_share)
+
+
+# Search
+
+
+def index_questions(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Store a search index of the questions; returns the folder ``index`` that holds it."""
+    path = index or work_path(spark, "question-index")
+    search.build_index(tables.read_questions(spark, folder), path)
+    return spark.createDataFrame([(path,)], "index string")
+
+
+def search_questions(spark: SparkSession, folder: str, searches: str = "; ".join(search.SEARCHES)) -> DataFrame:
+    """Best questions for each search (parted by ``;``), from the stored index in ``folder``."""
+    return search.search_index(spark, folder, [s.strip() for s in searches.split(";")])
+
+
+def question_search(spark: SparkSession, folder: str, searches: str = "; ".join(search.SEARCHES)) -> DataFrame:
+    """Index the questions, then search the index; ``search_questions`` searches it again."""
+    return search_questions(spark, index_questions(spark, folder).first()["index"], searches)
+
+
 # Estimates and samples
 
 
@@ -490,9 +542,22 @@ def custom_body_extractor(spark: SparkSession, folder: str, fn=python_language_t
     return _questions(spark, folder).select("id", extract("body").alias("extracted"))
 
 
+def thread_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each question with all its answers as one JSON document; the collection as read back."""
+    path = out or work_path(spark, "thread-documents")
+    nested = documents.nest_threads(tables.read_questions(spark, folder), tables.read_answers(spark, folder))
+    documents.export_documents(nested, path)
+    return documents.read_documents(spark, path, documents.THREAD)
+
+
 # Models
 
 
+def predict_leaving_users(spark: SparkSession, folder: str, horizon: int = leaving.HORIZON_DAYS) -> DataFrame:
+    """Probability that each active user stops posting, now and one horizon ago."""
+    return leaving.predict_leaving_users(_questions(spark, folder), _answers(spark, folder), horizon)
+
+
 def suggest_answerers(spark: SparkSession, folder: str, suggested: int = suggest.SUGGESTED) -> DataFrame:
     """Users who could answer each question that has no answer yet."""
     return suggest.suggest_answerers(_questions(spark, folder), _answers(spark, folder), suggested)

@@ -9,11 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+
+from threadlens.schema import RAW_ANSWERS, RAW_QUESTIONS
 
 #: Column that holds the text of a damaged line while a collection is read.
 DAMAGED = "__damaged"
 
+VERSION = StructType([f for f in RAW_QUESTIONS if f.name != "Id"])
+ANSWER = StructType([f for f in RAW_ANSWERS if f.name != "ParentId"])
+
+#: A question with all its answers.
+THREAD = StructType(
+    [
+        StructField("question_id", LongType()),
+        StructField("versions", ArrayType(VERSION)),
+        StructField("answers", ArrayType(ANSWER)),
+    ]
+)
+
 
 def export_documents(df: DataFrame, path: str, replace: bool = False) -> None:
     """Write one JSON object per row and line, null fields left out.
@@ -53,3 +67,24 @@ def read_sound_documents(spark: SparkSession, path: str, schema: StructType, dam
 def read_damaged(spark: SparkSession, damaged: str) -> DataFrame:
     """``value``: the text of the documents set aside."""
     return spark.read.schema("value string").parquet(damaged)
+
+
+def nest_threads(raw_questions: DataFrame, raw_answers: DataFrame) -> DataFrame:
+    """One row per question id, as in ``THREAD``: its distinct versions and distinct answers.
+
+    Both lists are sorted by their fields, nulls first; a question without
+    answers has an empty list. Answers to no question are set aside before
+    answers are brought together, so only real threads must fit in memory, one
+    at a time.
+    """
+    listed = lambda schema: F.sort_array(F.collect_set(F.struct(*schema.names)))
+    versions = raw_questions.where(F.col("Id").isNotNull()).groupBy(F.col("Id").alias("question_id")).agg(listed(VERSION).alias("versions"))
+    ids = raw_questions.select(F.col("Id").alias("question_id")).distinct()
+    answers = (
+        raw_answers.withColumnRenamed("ParentId", "question_id")
+        .join(ids, "question_id", "left_semi")
+        .groupBy("question_id")
+        .agg(listed(ANSWER).alias("answers"))
+    )
+    none = F.array().cast(ArrayType(ANSWER))
+    return versions.join(answers, "question_id", "left").select("question_id", "versions", F.coalesce("answers", none).alias("answers"))
