@@ -32,6 +32,17 @@ def _multiset(df):
     return Counter(map(tuple, df.collect()))
 
 
+def test_every_text_is_quoted_and_no_null(spark, tmp_path):
+    rows = [(1, "8", None, "NA", None, 'say "hi"', ""), (2, " ", "a,b", "x\ny", -3, None, "é")]
+    export_delimited(spark.createDataFrame(rows, RAW_QUESTIONS).coalesce(1), str(tmp_path / "csv"))
+    (file,) = (tmp_path / "csv").glob("part-*")
+    assert file.read_text(encoding="utf-8") == (
+        "Id,OwnerUserId,CreationDate,ClosedDate,Score,Title,Body\n"
+        '1,"8",,"NA",,"say ""hi""",""\n'
+        '2," ","a,b","x\ny",-3,,"é"\n'
+    )
+
+
 def test_delimited_round_trip(spark, tmp_path):
     df = spark.createDataFrame(ODD_ROWS, RAW_QUESTIONS).repartition(3)
     export_delimited(df, str(tmp_path / "csv"))
