@@ -7,6 +7,7 @@ import os
 import random
 import textwrap
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -119,13 +120,14 @@ def test_nearest_examples_are_exact(monkeypatch):
         norm = sum(x * x for x in raw.values()) ** 0.5
         vectors.append({w: x / norm for w, x in raw.items()})
     monkeypatch.setattr(toxicity, "BLOCK", 64)
-    index = toxicity.BlockMaxIndex(vectors, 40)
+    words, weights = (np.array([x for v in vectors for x in part(v)]) for part in (dict.keys, dict.values))
+    index = toxicity.BlockMaxIndex(np.array([len(v) for v in vectors]), words, weights, 40)
     for query in vectors[:60]:
         cosines = [(sum(x * v.get(w, 0.0) for w, x in query.items()), i) for i, v in enumerate(vectors)]
         best = sorted(((c, i) for c, i in cosines if c > 0), reverse=True)[:15]
-        found = index.search(query, 15)
+        found = index.search(np.array(list(query)), np.array(list(query.values())), 15)
         assert [round(c, 9) for c, _ in found] == [round(c, 9) for c, _ in best]
-    assert index.search({}, 15) == []
+    assert index.search(np.zeros(0, int), np.zeros(0), 15) == []
 
 
 def test_toxicity_on_unseen_texts(spark):
@@ -144,7 +146,7 @@ def test_toxicity_on_unseen_texts(spark):
     model = toxicity.learn_toxicity(docs, labels)
     for r in toxicity.score_toxicity(docs, model).collect():
         assert (r["score"] >= 0.5) == bool(rows[r["id"]][2])
-        assert bool(r["evidence"]) == bool(rows[r["id"]][2])
+        assert r["evidence"] and all(rows[int(e)][2] == rows[r["id"]][2] for e in r["evidence"])
     odd = toxicity.score_toxicity(table(spark, ODD_TEXTS), model).collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r["score"] < 0.5 for r in odd)
     without = toxicity.learn_toxicity(docs, labels.where("false"))

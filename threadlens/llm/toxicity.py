@@ -1,18 +1,19 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text is a TF-IDF vector over the telling words: those that occur in toxic
-and other examples at rates that differ by more than chance, where texts that are
-equal count once. Its nearest
-examples by cosine are found exactly, with an inverted index whose postings
-are cut into blocks of examples. The largest weight of a word in a block
-bounds every similarity in it, so that blocks which cannot hold a nearest
-example are never opened. The examples vote by similarity, together with
-the share of toxic texts among the examples without telling words, and the
-vote is calibrated on up to 1,000 of the examples, each scored without itself.
+A text is a TF-IDF vector over all words of the examples. Each word's weight is
+raised by the log-likelihood ratio of its counts in toxic and other examples,
+where texts that are equal count once: a word that tells the two apart weighs
+most, and no word is left out. The nearest examples by cosine are found
+exactly, with an inverted index whose postings are cut into blocks of examples.
+The largest weight of a common word in a block bounds what it can add to a
+similarity there, so that the common words of blocks which cannot hold a
+nearest example are never opened. The examples vote by similarity, together with the share of toxic texts among the
+examples without words, and the vote is calibrated on up to 1,000 of the
+examples, each scored without itself.
 
 The examples are a sample of the labelled rows of a stated size, drawn by a
 hash of the id; they are all that the driver and the tasks hold. Every text is
-scored whole. Null and empty texts have no telling word and take the score of
+scored whole. Null and empty texts have no known word and take the score of
 such examples, as do all texts if there are no labels. Repeated rows are
 scored alike; an empty table gives an empty result.
 """
@@ -22,7 +23,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +33,15 @@ from threadlens.llm.storage import settled
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
-#: Log-likelihood ratio of a word's counts in the two classes, from which it is telling.
-#: Unlike chi-squared, it holds for words that only a few examples have.
-LEAST_LIKELIHOOD_RATIO = 20.0
 BLOCK = 4096
 #: A word is common if more than one in so many examples has it.
 COMMON = 8
+#: Examples with the heaviest rare words, which give a first bound for the nearest.
+GUESSED = 256
+#: Room for rounding where similarities are compared with bounds.
+SLACK = 1e-5
 #: Examples that the vote is calibrated on.
 MAX_CALIBRATED = 1_000
-#: Scores that a task keeps for texts with the same telling words.
-REMEMBERED = 10_000
 
 words_of = re.compile(r"\w+").findall
 
@@ -50,109 +49,173 @@ words_of = re.compile(r"\w+").findall
 class BlockMaxIndex:
     """Exact nearest neighbours by cosine among sparse unit vectors.
 
-    Examples with the same heaviest words lie together, which keeps the bounds
-    of most blocks low. Words that many examples have keep a weight for every
-    example, the others a list of the examples that have them.
+    The vectors are laid end to end: example ``i`` has the next ``sizes[i]``
+    of ``words`` with their ``weights``. Examples with the same heaviest words
+    lie together, which keeps the bounds of most blocks low. Words that many
+    examples have keep a weight for every example of a block, the others a
+    list of the examples that have them.
     """
 
-    def __init__(self, vectors: list[dict[int, float]], n_words: int):
-        heaviest = [sorted(v, key=lambda w: (-v[w], w))[:4] for v in vectors]
-        self.numbers = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), np.int64)
-        blocks = -(-len(vectors) // BLOCK)
-        self.highest = np.zeros((n_words, blocks))
-        found: list[tuple[list[int], list[float]]] = [([], []) for _ in range(n_words)]
-        for place, number in enumerate(self.numbers):
-            for word, weight in vectors[number].items():
-                found[word][0].append(place)
-                found[word][1].append(weight)
-        self.postings = []
-        for word, (places, weights) in enumerate(found):
-            places, weights = np.array(places, np.int64), np.array(weights, np.float64)
-            np.maximum.at(self.highest[word], places // BLOCK, weights)
-            if len(places) * COMMON > len(vectors):
-                everywhere = np.zeros(blocks * BLOCK)
-                everywhere[places] = weights
-                self.postings.append((None, everywhere, None))
-            else:
-                starts = np.searchsorted(places, np.arange(blocks + 1) * BLOCK).tolist()
-                self.postings.append((places % BLOCK, weights, starts))
-
-    def search(self, query: dict[int, float], k: int, skip: int = -1) -> list[tuple[float, int]]:
+    def __init__(self, sizes: np.ndarray, words: np.ndarray, weights: np.ndarray, n_words: int):
+        n = len(sizes)
+        owners = np.repeat(np.arange(n), sizes)
+        by_weight = np.append(words[np.lexsort((words, -weights, owners))], -1)
+        starts = np.cumsum(sizes) - sizes
+        heaviest = [by_weight[np.where(sizes > i, starts + i, -1)] for i in range(4)]
+        self.numbers = np.lexsort(heaviest[::-1])
+        in_place = np.lexsort((words, np.argsort(self.numbers)[owners]))
+        self.words, self.weights = words[in_place].astype(np.int32), weights[in_place]
+        self.starts = np.append(0, np.cumsum(sizes[self.numbers]))
+
+        places = np.repeat(np.arange(n), sizes[self.numbers])
+        having = np.bincount(self.words, minlength=n_words)
+        common = np.flatnonzero(having * COMMON > n)
+        self.row = np.full(n_words, -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        rows = self.row[self.words]
+        blocks = -(-n // BLOCK)
+        self.dense = np.zeros((blocks * BLOCK, len(common)), np.float32)
+        self.dense[places[rows >= 0], rows[rows >= 0]] = self.weights[rows >= 0]
+        self.highest = self.dense.reshape(blocks, BLOCK, len(common)).max(axis=1)
+        self.lengths = np.sqrt(np.square(self.dense).sum(axis=1))
+
+        rare = np.flatnonzero(rows < 0)
+        rare = rare[np.argsort(self.words[rare], kind="stable")]
+        self.places, self.values = places[rare].astype(np.int32), self.weights[rare].astype(np.float32)
+        self.postings = np.append(0, np.cumsum(np.where(self.row < 0, having, 0)))
+        self.query = np.zeros(n_words)
+
+    def _similarities(self, places: np.ndarray) -> np.ndarray:
+        """The similarity of the current query to the examples at ``places``, which have words."""
+        if not len(places):
+            return np.zeros(0)
+        at, heads = _ranges(self.starts[places], self.starts[places + 1])
+        return np.add.reduceat(self.query[self.words[at]] * self.weights[at], heads)
+
+    def search(self, words: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> list[tuple[float, int]]:
         """The ``k`` most similar examples as (similarity, number), without those of similarity 0.
 
         Equally similar examples come in the order of their numbers.
         """
-        if not query or not len(self.numbers):
+        n = len(self.numbers)
+        if not len(words) or not n:
             return []
-        bounds = np.array(list(query.values())) @ self.highest[list(query)]
-        postings = [(*self.postings[word], weight) for word, weight in query.items()]
+        self.query[words] = weights
+        rows = self.row[words]
+        rare = words[rows < 0]
+        starts, ends = self.postings[rare], self.postings[rare + 1]
+        lists = [slice(0, 0), *map(slice, starts.tolist(), ends.tolist())]
+        places = np.concatenate([self.places[one] for one in lists], dtype=np.int64)
+        added = np.concatenate([self.values[one] for one in lists]) * np.repeat(weights[rows < 0], ends - starts)
+        sums = np.bincount(places, added, minlength=n)
+        common = np.zeros(self.dense.shape[1], np.float32)
+        common[rows[rows >= 0]] = weights[rows >= 0]
+        bounds, length = self.highest @ common, float(np.sqrt(common @ common))
+
+        # Any k examples give a similarity that the nearest k reach.
+        least = 0.0
+        guess = np.argpartition(-sums, GUESSED)[:GUESSED] if n > GUESSED else np.arange(n)
+        guess = guess[self.numbers[guess] != skip]
+        if len(guess) >= k:
+            least = np.partition(sums[guess] + self.dense[guess] @ common, -k)[-k] - SLACK
+        highest = np.maximum.reduceat(sums, np.arange(0, n, BLOCK)) + bounds
         best, numbers = np.zeros(0), np.zeros(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            least = best[-1] if len(best) == k else 0.0
-            if bounds[block] <= 0 or bounds[block] < least - 1e-12:
+        for block in np.argsort(-highest, kind="stable").tolist():
+            if len(best) == k:
+                least = max(least, best[-1] - SLACK)
+            if highest[block] <= 0 or highest[block] < least:
                 break
-            sums, first = np.zeros(BLOCK), block * BLOCK
-            for places, weights, starts, weight in postings:
-                if places is None:
-                    sums += weight * weights[first : first + BLOCK]
-                elif starts[block] < starts[block + 1]:
-                    part = slice(starts[block], starts[block + 1])
-                    sums[places[part]] += weight * weights[part]
-            near = np.flatnonzero(sums >= least if least else sums)
-            near = near[self.numbers[first + near] != skip]
-            if len(near) > k:
-                near = near[sums[near] >= np.partition(sums[near], -k)[-k]]
-            best = np.concatenate([best, sums[near]])
-            numbers = np.concatenate([numbers, self.numbers[first + near]])
+            first = block * BLOCK
+            part = sums[first : first + BLOCK]
+            # An example's common words add no more than the product of both lengths.
+            near = first + np.flatnonzero(part + length * self.lengths[first : first + len(part)] >= least)
+            near = near[self.starts[near] < self.starts[near + 1]]
+            part = sums[near] + self.dense[near] @ common
+            if len(near) > k + 1:
+                least = max(least, np.partition(part, -k - 1)[-k - 1] - SLACK)
+            near = near[part >= least - SLACK]
+            near = near[self.numbers[near] != skip]
+            found = self._similarities(near)
+            best = np.concatenate([best, found[found > 0]])
+            numbers = np.concatenate([numbers, self.numbers[near[found > 0]]])
             order = np.lexsort((numbers, -best))[:k]
             best, numbers = best[order], numbers[order]
+        self.query[words] = 0.0
         return list(zip(best.tolist(), numbers.tolist()))
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, one range after the other, and where each begins among them."""
+    sizes = ends - starts
+    heads = np.cumsum(sizes) - sizes
+    return np.repeat(starts - heads, sizes) + np.arange(sizes.sum()), heads
+
+
 class ToxicityModel:
-    """The telling words with their weights, the indexed examples and the calibration."""
+    """The words with their weights, the indexed examples and the calibration.
+
+    The examples are laid end to end like those of the index, with ``times``
+    saying how often a text has each of its words.
+    """
 
-    def __init__(self, idf: dict[str, float], texts: list[dict[str, int]], toxic: list[int], ids: list, k: int = NEIGHBOURS):
-        self.number = {word: i for i, word in enumerate(idf)}
-        self.idf = list(idf.values())
+    def __init__(
+        self,
+        weight_of: dict[str, float],
+        sizes: np.ndarray,
+        words: np.ndarray,
+        times: np.ndarray,
+        toxic: np.ndarray,
+        ids: list,
+        k: int = NEIGHBOURS,
+    ):
+        self.number = {word: i for i, word in enumerate(weight_of)}
+        self.word_weights = np.array(list(weight_of.values()), np.float64)
         self.k = k
-        vectors = [self.vector(t) for t in texts]
-        told = [i for i, v in enumerate(vectors) if v]
-        without = [toxic[i] for i, v in enumerate(vectors) if not v]
-        self.rest = (sum(without) + 0.1) / (len(without) + 1.0)
-        self.toxic, self.ids = [toxic[i] for i in told], [ids[i] for i in told]
-        self.index = BlockMaxIndex([vectors[i] for i in told], len(idf))
+        told = np.flatnonzero(sizes)
+        without = toxic[sizes == 0]
+        self.rest = float((without.sum() + 0.1) / (len(without) + 1.0))
+        self.toxic, self.ids = toxic[told].tolist(), [ids[i] for i in told]
+        sizes = sizes[told]
+        starts = np.cumsum(sizes) - sizes
+        weights = (1 + np.log(times)) * self.word_weights[words]
+        if len(told):
+            weights /= np.repeat(np.sqrt(np.add.reduceat(weights * weights, starts)), sizes)
+        self.index = BlockMaxIndex(sizes, words, weights, len(weight_of))
         self.slope, self.offset = 1.0, 0.0
         chosen = range(0, len(told), -(-len(told) // MAX_CALIBRATED) or 1)
-        votes = [self.vote(self.index.search(vectors[told[n]], k, skip=n)) for n in chosen]
+        votes = [
+            self.vote(self.index.search(words[starts[n] : starts[n] + sizes[n]], weights[starts[n] : starts[n] + sizes[n]], k, skip=n))
+            for n in chosen
+        ]
         answers = [self.toxic[n] for n in chosen]
         if len(set(answers)) == 2:
             self.slope, self.offset = _logistic_fit(np.array(votes), np.array(answers, float))
 
-    def vector(self, counts: dict[str, int]) -> dict[int, float]:
-        raw = {self.number[w]: (1 + np.log(n)) * self.idf[self.number[w]] for w, n in counts.items() if w in self.number}
-        norm = sum(x * x for x in raw.values()) ** 0.5
-        return {w: x / norm for w, x in raw.items()}
-
     def vote(self, nearest: list[tuple[float, int]]) -> float:
-        """Log-odds of the weighted vote; the texts without telling words have one vote of weight 0.1."""
+        """Log-odds of the weighted vote; the texts without words have one vote of weight 0.1."""
         weight = 0.1 + sum(s for s, _ in nearest)
         share = (0.1 * self.rest + sum(s * self.toxic[i] for s, i in nearest)) / weight
         share = min(max(share, 1e-3), 1 - 1e-3)
         return float(np.log(share / (1 - share)))
 
-    def counts(self, text: str) -> tuple[tuple[str, int], ...]:
-        """The telling words of a text and how often it has them, in the order of the words."""
-        return tuple(sorted(Counter(filter(self.number.__contains__, words_of(text.lower()))).items()))
-
-    def score(self, counts: tuple[tuple[str, int], ...]) -> tuple[float, list[tuple[float, int]]]:
-        """The score of a text with these counts, and its nearest examples."""
-        if not counts:
+    def score(self, text: str) -> tuple[float, list[tuple[float, int]]]:
+        """The score of a text, and its nearest examples."""
+        words, times = numbered_words(text, self.number)
+        if not words:
             return self.rest, []
-        nearest = self.index.search(self.vector(dict(counts)), self.k)
+        words = np.array(words, np.int64)
+        weights = (1 + np.log(np.array(times))) * self.word_weights[words]
+        nearest = self.index.search(words, weights / np.sqrt(weights @ weights), self.k)
         return float(1 / (1 + np.exp(-self.slope * self.vote(nearest) - self.offset))), nearest
 
 
+def numbered_words(text: str, number: dict[str, int]) -> tuple[list[int], list[int]]:
+    """The numbers of the known words of a text, and how often it has each."""
+    found = Counter(map(number.get, words_of(text.lower())))
+    found.pop(None, None)
+    return list(found), list(found.values())
+
+
 def _logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset by Newton's method, held near (1, 0) by a weak penalty."""
     beta, prior = np.array([1.0, 0.0]), np.array([1.0, 0.0])
@@ -198,7 +261,8 @@ def learn_toxicity(
     totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     n0, n1 = totals.get(0, 0), totals.get(1, 0)
     if not n0 or not n1:
-        return ToxicityModel({}, [{}] * (n0 + n1), [int(n1 > 0)] * (n0 + n1), [None] * (n0 + n1), neighbours)
+        none = np.zeros(0, np.int64)
+        return ToxicityModel({}, np.zeros(n0 + n1, np.int64), none, none, np.full(n0 + n1, int(n1 > 0)), [None] * (n0 + n1), neighbours)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,29 +278,38 @@ def learn_toxicity(
     likelihood_ratio = 2 * (
         surprise(a, a + b, n1) + surprise(b, a + b, n0) + surprise(n1 - a, n - a - b, n1) + surprise(n0 - b, n - a - b, n0)
     )
-    telling = (
+    # The driver holds the words of the sampled examples, not those of the corpus.
+    weighed = (
         examples.select("toxic", "text")
         .mapInArrow(distinct_words, "word string, toxic int")
         .groupBy("word")
         .agg(F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b"))
-        .where((a + b < n) & (likelihood_ratio >= LEAST_LIKELIHOOD_RATIO))
-        .select("word", F.log(n / (a + b)).alias("idf"))
+        .select("word", (F.log(n / (a + b)) * (1 + F.greatest(likelihood_ratio, F.lit(0.0)))).alias("weight"))
+        .where("weight > 0")  # a word of every example tells nothing
         .orderBy("word")
-        .collect()
+        .toArrow()
     )
-    idf = {r["word"]: r["idf"] for r in telling}
+    weight_of = dict(zip(weighed["word"].to_pylist(), weighed["weight"].to_pylist()))
+    numbers = docs.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(weight_of)})
 
-    def telling_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [list(Counter(filter(idf.__contains__, words_of(t.as_py().lower()))).items()) for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.map_(pa.string(), pa.int32()))],
-                names=["id", "toxic", "words"],
-            )
+            found = [numbered_words(text.as_py(), numbers.value) for text in batch.column(2)]
+            words, times = (pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in range(2))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), words, times], names=["id", "toxic", "words", "times"])
 
     kind = examples.schema["id"].dataType.simpleString()
-    rows = examples.mapInArrow(telling_words, f"id {kind}, toxic int, words map<string,int>").orderBy("id").collect()
-    return ToxicityModel(idf, [r["words"] for r in rows], [r["toxic"] for r in rows], [r["id"] for r in rows], neighbours)
+    rows = examples.mapInArrow(count_words, f"id {kind}, toxic int, words array<int>, times array<int>").orderBy("id").toArrow()
+    words, times = (rows[c].combine_chunks() for c in ("words", "times"))
+    return ToxicityModel(
+        weight_of,
+        words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64),
+        words.flatten().to_numpy().astype(np.int64),
+        times.flatten().to_numpy(),
+        rows["toxic"].to_numpy(),
+        rows["id"].to_pylist(),
+        neighbours,
+    )
 
 
 def score_toxicity(
@@ -252,12 +325,10 @@ def score_toxicity(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
-        # Many texts have the same few telling words.
-        score_of = lru_cache(maxsize=REMEMBERED)(model.score)
         for batch in batches:
             scores, evidence = [], []
             for text in batch.column(1):
-                score, nearest = score_of(model.counts(text.as_py() or ""))
+                score, nearest = model.score(text.as_py() or "")
                 scores.append(score)
                 evidence.append([str(model.ids[i]) for _, i in nearest if model.toxic[i] == (score >= 0.5)])
             yield pa.RecordBatch.from_arrays(
