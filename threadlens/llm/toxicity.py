@@ -20,7 +20,9 @@ scored alike; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import pickle
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -175,22 +177,40 @@ class ToxicityModel:
         without = toxic[sizes == 0]
         self.rest = float((without.sum() + 0.1) / (len(without) + 1.0))
         self.toxic, self.ids = toxic[told].tolist(), [ids[i] for i in told]
-        sizes = sizes[told]
-        starts = np.cumsum(sizes) - sizes
-        weights = (1 + np.log(times)) * self.word_weights[words]
-        if len(told):
-            weights /= np.repeat(np.sqrt(np.add.reduceat(weights * weights, starts)), sizes)
-        self.index = BlockMaxIndex(sizes, words, weights, len(weight_of))
+        self.sizes, self.words = sizes[told], words.astype(np.int32)
+        self.times = times.astype(np.min_scalar_type(int(times.max(initial=1))))
+        self.index = self._indexed()
         self.slope, self.offset = 1.0, 0.0
         chosen = range(0, len(told), -(-len(told) // MAX_CALIBRATED) or 1)
-        votes = [
-            self.vote(self.index.search(words[starts[n] : starts[n] + sizes[n]], weights[starts[n] : starts[n] + sizes[n]], k, skip=n))
-            for n in chosen
-        ]
+        ends = np.cumsum(self.sizes)
+        parts = [(n, slice(ends[n] - self.sizes[n], ends[n])) for n in chosen]
+        votes = [self.vote(self._nearest(self.words[part], self.times[part], skip=n)) for n, part in parts]
         answers = [self.toxic[n] for n in chosen]
         if len(set(answers)) == 2:
             self.slope, self.offset = _logistic_fit(np.array(votes), np.array(answers, float))
 
+    def _indexed(self) -> BlockMaxIndex:
+        weights = (1 + np.log(self.times, dtype=np.float64)) * self.word_weights[self.words]
+        if len(weights):
+            starts = np.cumsum(self.sizes) - self.sizes
+            weights /= np.repeat(np.sqrt(np.add.reduceat(weights * weights, starts)), self.sizes)
+        return BlockMaxIndex(self.sizes, self.words, weights, len(self.word_weights))
+
+    def __getstate__(self) -> bytes:
+        # The index is many times as large as what it is built from, and every executor stores what it is sent.
+        state = {name: value for name, value in vars(self).items() if name not in ("index", "number")}
+        return zlib.compress(pickle.dumps(state | {"known": list(self.number)}), 1)
+
+    def __setstate__(self, sent: bytes) -> None:
+        state = pickle.loads(zlib.decompress(sent))
+        self.number = {word: i for i, word in enumerate(state.pop("known"))}
+        vars(self).update(state)
+        self.index = self._indexed()
+
+    def _nearest(self, words: np.ndarray, times: np.ndarray, skip: int = -1) -> list[tuple[float, int]]:
+        weights = (1 + np.log(times, dtype=np.float64)) * self.word_weights[words]
+        return self.index.search(words, weights / np.sqrt(weights @ weights), self.k, skip)
+
     def vote(self, nearest: list[tuple[float, int]]) -> float:
         """Log-odds of the weighted vote; the texts without words have one vote of weight 0.1."""
         weight = 0.1 + sum(s for s, _ in nearest)
@@ -203,9 +223,7 @@ class ToxicityModel:
         words, times = numbered_words(text, self.number)
         if not words:
             return self.rest, []
-        words = np.array(words, np.int64)
-        weights = (1 + np.log(np.array(times))) * self.word_weights[words]
-        nearest = self.index.search(words, weights / np.sqrt(weights @ weights), self.k)
+        nearest = self._nearest(np.array(words), np.array(times))
         return float(1 / (1 + np.exp(-self.slope * self.vote(nearest) - self.offset))), nearest
 
 
@@ -300,6 +318,7 @@ def learn_toxicity(
 
     kind = examples.schema["id"].dataType.simpleString()
     rows = examples.mapInArrow(count_words, f"id {kind}, toxic int, words array<int>, times array<int>").orderBy("id").toArrow()
+    numbers.destroy()
     words, times = (rows[c].combine_chunks() for c in ("words", "times"))
     return ToxicityModel(
         weight_of,
