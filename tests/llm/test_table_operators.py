@@ -104,6 +104,13 @@ def test_fingerprints_at_most_two_bits_apart_are_linked(spark):
     assert {(r["a"], r["b"]) for r in pairs.collect()} == near
 
 
+def test_postings_do_not_pass_through_one_machine(spark, capsys):
+    # A fingerprint has 28 postings, which Spark's estimate of their size leaves out.
+    simhash.linked_pairs(spark.range(9).withColumnRenamed("id", "fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("shape", ["path", "star", "random"])
 def test_components(spark, shape):
     rng = random.Random(4)

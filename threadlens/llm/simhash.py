@@ -95,9 +95,11 @@ def linked_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataF
     postings = distinct.select("fingerprint", F.explode(keys).alias("key")).select(
         "fingerprint", "key.set", "key.bytes"
     )
+    # Spark takes the postings for as small as the fingerprints they are made from, and
+    # would send them all through the driver.
     pairs = (
         postings.withColumnRenamed("fingerprint", "a")
-        .join(postings.withColumnRenamed("fingerprint", "b"), ["set", "bytes"])
+        .join(postings.withColumnRenamed("fingerprint", "b").hint("merge"), ["set", "bytes"])
         .where(F.col("a") < F.col("b"))
         .withColumn("difference", F.col("a").bitwiseXOR(F.col("b")))
     )
