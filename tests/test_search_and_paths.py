@@ -52,3 +52,18 @@ def test_answers_at_the_second_of_the_question_do_not_count(spark):
     answers = spark.createDataFrame([(10 + i, " 7", t, 99, s, "b") for i, (t, s) in enumerate(times)], RAW_ANSWERS)
     found = sorted(tuple(r) for r in activity.asker_standing(questions, answers).collect())
     assert found == [(1, 7, 1, 4), (2, 7, 1, 4), (2, 7, 1, 4), (3, 7, 3, 6)]
+
+
+def test_words_are_counted_within_their_question(spark, capsys):
+    rows = [(1, "To be", "or not to be"), (1, "To be", "or not to be"), (1, None, "?"), (2, "be", None)]
+    questions = spark.createDataFrame(rows, "Id bigint, Title string, Body string")
+    counted = search.counted_words(questions)
+    counted.explain()
+    # The only shuffle drops repeated rows.
+    assert capsys.readouterr().out.count("Exchange") == 1
+    found = sorted((r.question_id, r.length, [tuple(p) for p in r.postings]) for r in counted.collect())
+    assert found == [
+        (1, 0, [("", 1)]),
+        (1, 6, [("", 1), ("be", 2), ("not", 1), ("or", 1), ("to", 2)]),
+        (2, 1, [("", 1), ("be", 1)]),
+    ]

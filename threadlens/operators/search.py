@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import lower_words
+from threadlens.session import stored
 
 SEARCHES = ("Python 2.7", "SQL Server C#", "jQuery HTML5 café")
 MOST_FOUND = 10
@@ -22,11 +23,13 @@ POSTINGS = "word string, question_id bigint, version bigint, length int, occurre
 TOTALS = "documents bigint, words bigint"
 
 
-def build_index(questions: DataFrame, path: str) -> None:
-    """Write the index of the raw questions to the folder ``path``, which must not exist yet.
+def counted_words(questions: DataFrame) -> DataFrame:
+    """``question_id, version, length, postings`` of each version of the raw questions.
 
-    Repeated rows count once. Edited versions of a question are documents of
-    their own, told apart by a 64-bit hash.
+    ``postings`` has each distinct word with its ``occurrences``, and the empty
+    word, under which all versions are found and counted. Words are counted in
+    place, so no task holds those of many questions: sorted, each word begins
+    where the one before it ends.
     """
     none = F.array().cast("array<string>")
     words = F.concat(F.coalesce(lower_words("Title"), none), F.coalesce(lower_words("Body"), none))
@@ -35,12 +38,33 @@ def build_index(questions: DataFrame, path: str) -> None:
         F.xxhash64("Title", F.isnull("Title"), "Body", F.isnull("Body")).alias("version"),
         words.alias("words"),
     )
-    # Each document also gets the empty word, under which all documents are found and counted.
+    ordered = documents.select(
+        "question_id", "version", F.size("words").alias("length"), F.array_sort(F.concat(F.array(F.lit("")), "words")).alias("words")
+    )
+    begins = F.filter(
+        F.sequence(F.lit(0), F.col("length")), lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1))
+    )
+    postings = F.transform(
+        "begins",
+        lambda begin, i: F.struct(
+            F.get("words", begin).alias("word"),
+            (F.coalesce(F.get("begins", i + 1), F.col("length") + 1) - begin).cast("bigint").alias("occurrences"),
+        ),
+    )
+    return ordered.withColumn("begins", begins).select("question_id", "version", "length", postings.alias("postings"))
+
+
+def build_index(questions: DataFrame, path: str) -> None:
+    """Write the index of the raw questions to the folder ``path``, which must not exist yet.
+
+    Repeated rows count once. Edited versions of a question are documents of
+    their own, told apart by a 64-bit hash.
+    """
+    # Sorting by ranges reads its input twice, so the texts are taken apart before.
     postings = (
-        documents.withColumn("length", F.size("words"))
-        .select("question_id", "version", "length", F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"))
-        .groupBy("word", "question_id", "version", "length")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+        stored(counted_words(questions), "question-words")
+        .select("question_id", "version", "length", F.explode("postings").alias("posting"))
+        .select("posting.word", "question_id", "version", "length", "posting.occurrences")
     )
     postings.repartitionByRange("word", "question_id").sortWithinPartitions("word", "question_id").write.parquet(f"{path}/postings")
     _postings(questions.sparkSession, path).where(F.col("word") == "").agg(
