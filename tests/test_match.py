@@ -46,6 +46,27 @@ def test_equals_comparing_all_pairs(spark, least):
     assert {tuple(r) for r in found.collect()} == all_pairs(titles, answered, least)
 
 
+@pytest.mark.parametrize("least", [0.3, 0.5])
+def test_large_groups_are_divided(spark, monkeypatch, least):
+    monkeypatch.setattr(match, "MOST_COMPARED", 1)
+    monkeypatch.setattr(match, "DEPTHS", ((12, 1), (9, 2), (7, 3)))
+    rng = random.Random(5)
+    titles = [(i, " ".join(rng.choices("abcdefghijklmnop", k=rng.choice((2, 4, 6, 8, 12, 30))))) for i in range(300)]
+    answered = {i for i, _ in titles if rng.random() < 0.5}
+    found = match.match_unanswered_questions(*frames(spark, titles, answered), least)
+    assert {tuple(r) for r in found.collect()} == all_pairs(titles, answered, least)
+
+
+def test_frequent_words_do_not_bring_all_pairs_together(spark):
+    # 30 words in all: every title shares some with most others.
+    rng = random.Random(6)
+    titles = [(i, " ".join(rng.sample([f"w{j}" for j in range(30)], 7))) for i in range(4000)]
+    questions, answers = frames(spark, titles, range(0, 4000, 2))
+    sets = match._title_sets(questions, answers).selectExpr("words", "size(words) AS n", "question_id AS match_id", "answered")
+    candidates = match._match_others(sets.where("not answered"), sets.where("answered"), 0.5)
+    assert candidates.count() < 20 * len(titles)
+
+
 def test_a_word_in_every_title_brings_no_titles_together(spark):
     titles = [(i, f"how to a{i} b{i} c{i} d{i}") for i in range(600)]
     questions, answers = frames(spark, titles, range(0, 600, 2))

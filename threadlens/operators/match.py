@@ -3,18 +3,19 @@
 Titles are sets of words; two are as similar as the share of their words that
 both have. Equal sets are compared once, whatever the number of questions.
 
-Long titles meet by pairs of rare words. Similar sets share at least a certain
-number of words, so they share two among the rarest words of each; the most
-frequent words never bring titles together. Short titles can consist of
-frequent words alone. They meet by all the subsets that a similar title could
-share, for each of which only the smallest question id is kept, so the work
-grows with the titles and not with their pairs.
+Titles meet in groups that share a word. Similar sets share at least a certain
+number of words, so the rarest word that both have is among the rarer words of
+each; the most frequent words alone never bring long titles together. Where
+unanswered and answered questions are many in a group, it is divided by the
+next word that they share, and so on. Titles that share no more words than
+their group does are equally similar if they are equally long, so only the
+smallest question id of each length is needed for them. The work thus grows
+with the titles and not with their pairs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,13 @@ from threadlens.functions.text import lower_words
 from threadlens.session import stored
 
 LEAST_SIMILARITY = 0.5
-#: Titles of up to so many words meet by subsets.
-SHORT = 5
-#: Titles of more words meet by single words, as they share many.
-LONG = 40
+#: Below this, titles would have to meet by too many of their words.
+LEAST_ALLOWED = 0.2
+#: Groups are divided if they have more unanswered and more answered titles than this.
+MOST_COMPARED = 50
+#: Titles of more words than the first number are in groups of at most so many shared words,
+#: as they have too many subsets of more.
+DEPTHS = ((40, 1), (24, 2), (16, 4))
 
 
 def _title_sets(raw_questions: DataFrame, raw_answers: DataFrame) -> DataFrame:
@@ -48,70 +52,96 @@ def _similarity(shared: Column, sizes: Column) -> Column:
     return shared / (sizes - shared)
 
 
-def _subsets(least: float) -> Column:
-    """The subsets of up to ``SHORT`` words that a title at least that similar could share."""
-    found = []
-    for size in range(1, SHORT + 1):
-        for chosen in combinations(range(SHORT), size):
-            fits = (F.col("n") > chosen[-1]) & (F.lit(size) >= F.col("n") * least)
-            found.append(F.when(fits, F.array(*[F.get("words", F.lit(i)) for i in chosen])))
-    return F.explode(F.array_compact(F.array(*found)))
+def _depth(n: Column) -> Column:
+    """How many words a group of titles with ``n`` words can share."""
+    depth = n
+    for words, most in reversed(DEPTHS):
+        depth = F.when(n > words, F.lit(most)).otherwise(depth)
+    return depth
 
 
-def _match_short(asked: DataFrame, answered: DataFrame, least: float) -> DataFrame:
-    """``words, similarity, match_id`` candidates among short titles."""
-    first = (
-        answered.where(F.col("n") <= SHORT)
-        .select(_subsets(least).alias("shared"), F.col("n").alias("m"), "match_id")
-        .groupBy("shared", "m")
-        .agg(F.min("match_id").alias("match_id"))
-    )
-    return (
-        asked.where(F.col("n") <= SHORT)
-        .select("words", "n", _subsets(least).alias("shared"))
-        .join(first, "shared")
-        .select("words", _similarity(F.size("shared"), F.col("n") + F.col("m")).alias("similarity"), "match_id")
+def _next_groups(titles: DataFrame, shared: int, least: float) -> DataFrame:
+    """The titles in groups by one more word, behind the ``shared`` ones in ``key``.
+
+    Enough words must follow for a similar title to share.
+    """
+    behind = F.ceil(F.col("n") * least - 1e-9).cast("int") - shared
+    end = F.col("n") - F.greatest(behind, F.lit(1))
+    places = F.when(F.col("last") < end, F.sequence(F.col("last") + 1, end))
+    return titles.withColumn("place", F.explode(places)).select(
+        F.concat("key", F.array(F.get("words", F.col("place")))).alias("key"),
+        F.col("place").alias("last"), "words", "n", "asked", "match_id",
     )
 
 
-def _keys(least: float) -> Column:
-    """Pairs of rare words, single rare words for titles that may be similar to a long one."""
-    shared = F.ceil(F.col("n") * least - 1e-9)
-    rare = lambda more: F.slice("words", F.lit(1), F.greatest(F.col("n") - shared + more, F.lit(0)).cast("int"))
-    pairs = F.flatten(
-        F.transform(
-            rare(2),
-            lambda a, i: F.transform(
-                F.slice(rare(2), i + 2, F.size(rare(2))), lambda b: F.array(a, b)
-            ),
-        )
+def _compared(titles: DataFrame, shared: int, least: float) -> DataFrame:
+    """``words, similarity, match_id`` of titles compared one by one.
+
+    These are all titles of small groups. In large ones, they are the titles
+    that can't be divided further, against all.
+    """
+    last = _depth(F.col("n")) == shared
+    large = F.col("large")
+    meet = lambda one, two: F.explode(
+        F.array_compact(F.array(F.when(~large, 0), F.when(large & one, 1), F.when(large & two, 2)))
+    )
+    x = titles.where("asked").select("key", meet(last, F.col("last_answered")).alias("by"), "words", "n")
+    y = titles.where("match_id is not null").select(
+        "key", meet(F.col("last_asked"), last).alias("by"), F.col("words").alias("others"), F.col("n").alias("m"), "match_id"
     )
-    none = F.array().cast("array<array<string>>")
-    return F.explode(
-        F.concat(
-            F.when(F.col("n") <= LONG, pairs).otherwise(none),
-            F.when(F.col("n") >= LONG * least, F.transform(rare(1), lambda a: F.array(a))).otherwise(none),
+    return (
+        x.join(y.hint("merge"), ["key", "by"])
+        .where(F.least("n", "m") >= F.greatest("n", "m") * least)
+        .select(
+            "words",
+            _similarity(F.size(F.array_intersect("words", "others")), F.col("n") + F.col("m")).alias("similarity"),
+            "match_id",
         )
     )
 
 
-def _match_others(asked: DataFrame, answered: DataFrame, least: float) -> DataFrame:
-    """``words, similarity, match_id`` candidates where either title is not short."""
-    other = answered.select(_keys(least).alias("key"), F.col("words").alias("others"), F.col("n").alias("m"), "match_id")
-    sizes = F.col("n") + F.col("m")
-    close = (
-        (F.greatest("n", "m") > SHORT)
-        & (F.least("n", "m") >= F.greatest("n", "m") * least)
-        & ((F.size("key") == 2) | (F.greatest("n", "m") > LONG))
-    )
+def _smallest_ids(titles: DataFrame, shared: int, least: float) -> DataFrame:
+    """``words, similarity, match_id`` of titles in large groups that share just the group's words."""
+    first = titles.where("large and match_id is not null").groupBy("key", F.col("n").alias("m")).agg(F.min("match_id").alias("match_id"))
     return (
-        asked.select(_keys(least).alias("key"), "words", "n")
-        .join(other, "key")
-        .where(close)
-        .select("words", _similarity(F.size(F.array_intersect("words", "others")), sizes).alias("similarity"), "match_id")
+        titles.where(F.col("large") & F.col("asked") & (F.lit(shared) >= F.col("n") * least))
+        .select("key", "words", "n")
+        .join(first.hint("merge"), "key")
+        .select("words", _similarity(F.lit(shared), F.col("n") + F.col("m")).alias("similarity"), "match_id")
     )
 
 
+def _match_others(asked: DataFrame, answered: DataFrame, least: float) -> DataFrame:
+    """``words, similarity, match_id`` candidates, the most similar ones of each title among them."""
+    titles = asked.select("words", "n", F.lit(True).alias("asked"), F.lit(None).cast("bigint").alias("match_id")).unionByName(
+        answered.select("words", "n", F.lit(False).alias("asked"), "match_id")
+    )
+    titles = titles.withColumns({"key": F.array().cast("array<string>"), "last": F.lit(-1)})
+    found, shared = [], 0
+    while shared == 0 or not titles.isEmpty():
+        grouped = _next_groups(titles, shared, least)
+        shared += 1
+        last = _depth(F.col("n")) == shared
+        groups = grouped.groupBy("key").agg(
+            F.count_if("asked").alias("a"),
+            F.count("match_id").alias("b"),
+            F.bool_or(F.col("asked") & last).alias("last_asked"),
+            F.bool_or(~F.col("asked") & last).alias("last_answered"),
+        )
+        groups = groups.where("a > 0 and b > 0").select(
+            "key", (F.least("a", "b") > MOST_COMPARED).alias("large"), "last_asked", "last_answered"
+        )
+        # Spark takes the groups for as small as the stored titles, and would send them through the driver.
+        titles = stored(grouped.hint("merge").join(groups, "key"), "title-groups")
+        candidates = _compared(titles, shared, least).unionByName(_smallest_ids(titles, shared, least))
+        best = candidates.where(F.col("similarity") >= least).groupBy("words").agg(
+            F.min(F.struct((-F.col("similarity")).alias("less"), "match_id")).alias("best")
+        )
+        found.append(stored(best.select("words", (-F.col("best.less")).alias("similarity"), "best.match_id"), "title-matches"))
+        titles = titles.where(F.col("large") & (_depth(F.col("n")) > shared))
+    return reduce(DataFrame.unionByName, found)
+
+
 def match_unanswered_questions(
     raw_questions: DataFrame, raw_answers: DataFrame, least_similarity: float = LEAST_SIMILARITY
 ) -> DataFrame:
@@ -121,8 +151,8 @@ def match_unanswered_questions(
     smallest id among equals; ``least_similarity`` itself suffices.
     Questions without words match nothing.
     """
-    if not 1 / SHORT <= least_similarity <= 1:
-        raise ValueError(f"least_similarity must be from {1 / SHORT} to 1")
+    if not LEAST_ALLOWED <= least_similarity <= 1:
+        raise ValueError(f"least_similarity must be from {LEAST_ALLOWED} to 1")
     sets = stored(_title_sets(raw_questions, raw_answers), "title-sets")
     classes = sets.groupBy("words").agg(
         F.min(F.when(F.col("answered"), F.col("question_id"))).alias("match_id"),
@@ -130,17 +160,13 @@ def match_unanswered_questions(
     )
     classes = stored(classes.withColumn("n", F.size("words")), "title-classes")
     asked, answered = classes.where("asked").select("words", "n"), classes.where("match_id is not null")
-    candidates = reduce(
-        DataFrame.unionByName, [match(asked, answered, least_similarity) for match in (_match_short, _match_others)]
-    )
-    best = (
-        candidates.where(F.col("similarity") >= least_similarity)
-        .groupBy("words")
-        .agg(F.min(F.struct((-F.col("similarity")).alias("less"), "match_id")).alias("best"))
+    candidates = _match_others(asked, answered, least_similarity)
+    best = candidates.groupBy("words").agg(
+        F.min(F.struct((-F.col("similarity")).alias("less"), "match_id")).alias("best")
     )
     return (
         sets.where(~F.col("answered"))
-        .join(best, "words")
+        .join(best.hint("merge"), "words")
         .select("question_id", F.col("best.match_id").alias("match_id"), (-F.col("best.less")).alias("similarity"))
     )
 
