@@ -130,6 +130,28 @@ def test_nearest_examples_are_exact(monkeypatch):
     assert index.search(np.zeros(0, int), np.zeros(0), 15) == []
 
 
+def test_nearest_examples_of_many_texts_at_once():
+    rng = np.random.default_rng(5)
+    dense = rng.random((90, 30)) * (rng.random((90, 30)) < 0.1)
+    dense[:, 0] += 0.1
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    owners, words = np.nonzero(dense)
+    index = toxicity.BlockMaxIndex(np.bincount(owners), words, dense[owners, words], 30)
+    queries = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    cosines = dense @ dense.T
+    np.fill_diagonal(cosines, -1)
+    for expected, found in zip(cosines, index.search_all(queries, 5, range(90)), strict=True):
+        assert [c for c, _ in found] == pytest.approx(np.sort(expected)[:-6:-1])
+
+
+def test_driver_never_indexes_the_examples(spark, monkeypatch):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(i, f"word{i % 7} {'flarn' * (i % 2)} word{i % 5}") for i in range(60)], "doc_id bigint, text string")
+    monkeypatch.setattr(toxicity, "BlockMaxIndex", None)
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert all((r["score"] >= 0.5) == r["id"] % 2 for r in toxicity.score_toxicity(docs, model).collect())
+
+
 def test_toxicity_on_unseen_texts(spark):
     # Insults made up for the test.
     rng = random.Random(4)

@@ -4,15 +4,16 @@ A text is a TF-IDF vector over all words of the examples. Each word's weight is
 raised by the log-likelihood ratio of its counts in toxic and other examples,
 where texts that are equal count once: a word that tells the two apart weighs
 most, and no word is left out. The nearest examples by cosine are found
-exactly, with an inverted index whose postings are cut into blocks of examples.
-The largest weight of a common word in a block bounds what it can add to a
-similarity there, so that the common words of blocks which cannot hold a
-nearest example are never opened. The examples vote by similarity, together with the share of toxic texts among the
-examples without words, and the vote is calibrated on up to 1,000 of the
-examples, each scored without itself.
+exactly. Many texts are compared with all examples at once: the words that many
+examples have go through one matrix product, the others through an inverted
+index, and the few examples that can be among the nearest are compared again in
+double precision. The examples vote by similarity, together with the share of
+toxic texts among the examples without words, and the vote is calibrated on up
+to 1,000 of the examples, each scored without itself.
 
 The examples are a sample of the labelled rows of a stated size, drawn by a
-hash of the id; they are all that the driver and the tasks hold. Every text is
+hash of the id; they are all that the driver and the tasks hold. The driver
+only passes them on: they are indexed and calibrated in tasks. Every text is
 scored whole. Null and empty texts have no known word and take the score of
 such examples, as do all texts if there are no labels. Repeated rows are
 scored alike; an empty table gives an empty result.
@@ -24,24 +25,26 @@ import pickle
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.storage import settled
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
-BLOCK = 4096
+#: Examples per row when similarities are laid out in rows; the best of each column bound the nearest.
+BLOCK = 1024
 #: A word is common if more than one in so many examples has it.
-COMMON = 8
-#: Examples with the heaviest rare words, which give a first bound for the nearest.
-GUESSED = 256
-#: Room for rounding where similarities are compared with bounds.
-SLACK = 1e-5
+COMMON = 16
+#: Texts that are compared with the examples at once.
+TOGETHER = 256
+#: Room for rounding where similarities in single precision are compared.
+SLACK = 1e-4
 #: Examples that the vote is calibrated on.
 MAX_CALIBRATED = 1_000
 
@@ -52,98 +55,74 @@ class BlockMaxIndex:
     """Exact nearest neighbours by cosine among sparse unit vectors.
 
     The vectors are laid end to end: example ``i`` has the next ``sizes[i]``
-    of ``words`` with their ``weights``. Examples with the same heaviest words
-    lie together, which keeps the bounds of most blocks low. Words that many
-    examples have keep a weight for every example of a block, the others a
-    list of the examples that have them.
+    of ``words`` with their ``weights``. Words that many examples have keep a
+    weight for every example, the others a list of the examples that have them.
     """
 
     def __init__(self, sizes: np.ndarray, words: np.ndarray, weights: np.ndarray, n_words: int):
         n = len(sizes)
-        owners = np.repeat(np.arange(n), sizes)
-        by_weight = np.append(words[np.lexsort((words, -weights, owners))], -1)
-        starts = np.cumsum(sizes) - sizes
-        heaviest = [by_weight[np.where(sizes > i, starts + i, -1)] for i in range(4)]
-        self.numbers = np.lexsort(heaviest[::-1])
-        in_place = np.lexsort((words, np.argsort(self.numbers)[owners]))
-        self.words, self.weights = words[in_place].astype(np.int32), weights[in_place]
-        self.starts = np.append(0, np.cumsum(sizes[self.numbers]))
-
-        places = np.repeat(np.arange(n), sizes[self.numbers])
-        having = np.bincount(self.words, minlength=n_words)
+        owners = np.repeat(np.arange(n, dtype=np.min_scalar_type(n)), sizes)
+        by_word = np.argsort(words, kind="stable")
+        having = np.bincount(words, minlength=n_words)
         common = np.flatnonzero(having * COMMON > n)
         self.row = np.full(n_words, -1, np.int32)
         self.row[common] = np.arange(len(common))
-        rows = self.row[self.words]
-        blocks = -(-n // BLOCK)
-        self.dense = np.zeros((blocks * BLOCK, len(common)), np.float32)
-        self.dense[places[rows >= 0], rows[rows >= 0]] = self.weights[rows >= 0]
-        self.highest = self.dense.reshape(blocks, BLOCK, len(common)).max(axis=1)
-        self.lengths = np.sqrt(np.square(self.dense).sum(axis=1))
-
-        rare = np.flatnonzero(rows < 0)
-        rare = rare[np.argsort(self.words[rare], kind="stable")]
-        self.places, self.values = places[rare].astype(np.int32), self.weights[rare].astype(np.float32)
+        rows = self.row[words]
+        self.dense = np.zeros((len(common), -(-n // BLOCK) * BLOCK), np.float32)
+        self.dense[rows[rows >= 0], owners[rows >= 0]] = weights[rows >= 0]
+
+        rare = by_word[rows[by_word] < 0]
+        self.places, self.values = owners[rare].astype(np.int32), weights[rare].astype(np.float32)
         self.postings = np.append(0, np.cumsum(np.where(self.row < 0, having, 0)))
-        self.query = np.zeros(n_words)
 
-    def _similarities(self, places: np.ndarray) -> np.ndarray:
-        """The similarity of the current query to the examples at ``places``, which have words."""
-        if not len(places):
-            return np.zeros(0)
-        at, heads = _ranges(self.starts[places], self.starts[places + 1])
-        return np.add.reduceat(self.query[self.words[at]] * self.weights[at], heads)
+        in_place = by_word[np.argsort(owners[by_word], kind="stable")]
+        self.words, self.weights = words[in_place].astype(np.int32), weights[in_place]
+        self.starts = np.append(0, np.cumsum(sizes))
+        self.query = np.zeros(n_words)
 
     def search(self, words: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> list[tuple[float, int]]:
-        """The ``k`` most similar examples as (similarity, number), without those of similarity 0.
+        """The ``k`` most similar examples as (similarity, number), without ``skip`` and those of similarity 0.
 
         Equally similar examples come in the order of their numbers.
         """
-        n = len(self.numbers)
-        if not len(words) or not n:
-            return []
+        return next(self.search_all([(words, weights)], k, [skip]))
+
+    def search_all(
+        self, queries: Sequence[tuple[np.ndarray, np.ndarray]], k: int, skips: Sequence[int]
+    ) -> Iterator[list[tuple[float, int]]]:
+        """What ``search`` finds for each query, given as its words and their weights."""
+        common = np.zeros((len(queries), len(self.dense)), np.float32)
+        for one, (words, weights) in zip(common, queries):
+            rows = self.row[words]
+            one[rows[rows >= 0]] = weights[rows >= 0]
+        for (words, weights), skip, sums in zip(queries, skips, common @ self.dense):
+            if not len(words) or not len(sums):
+                yield []
+                continue
+            rare = self.row[words] < 0
+            starts, ends = self.postings[words[rare]], self.postings[words[rare] + 1]
+            at, _ = _ranges(starts, ends)
+            added = self.values[at] * np.repeat(weights[rare].astype(np.float32), ends - starts)
+            sums += np.bincount(self.places[at], added, minlength=len(sums))
+            if skip >= 0:
+                sums[skip] = 0.0
+            # The best of k columns are k examples, so the nearest k are no less similar.
+            best = sums.reshape(-1, BLOCK).max(axis=0)
+            least = np.partition(best, -k)[-k] - SLACK if k <= BLOCK else 0.0
+            near = np.flatnonzero(sums > max(least, 0.0))
+            found = self._similarities(words, weights, near)
+            order = np.lexsort((near, -found))[:k]
+            yield list(zip(found[order].tolist(), near[order].tolist()))
+
+    def _similarities(self, words: np.ndarray, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        """The similarity of a query to ``examples``, which have words."""
+        if not len(examples):
+            return np.zeros(0)
         self.query[words] = weights
-        rows = self.row[words]
-        rare = words[rows < 0]
-        starts, ends = self.postings[rare], self.postings[rare + 1]
-        lists = [slice(0, 0), *map(slice, starts.tolist(), ends.tolist())]
-        places = np.concatenate([self.places[one] for one in lists], dtype=np.int64)
-        added = np.concatenate([self.values[one] for one in lists]) * np.repeat(weights[rows < 0], ends - starts)
-        sums = np.bincount(places, added, minlength=n)
-        common = np.zeros(self.dense.shape[1], np.float32)
-        common[rows[rows >= 0]] = weights[rows >= 0]
-        bounds, length = self.highest @ common, float(np.sqrt(common @ common))
-
-        # Any k examples give a similarity that the nearest k reach.
-        least = 0.0
-        guess = np.argpartition(-sums, GUESSED)[:GUESSED] if n > GUESSED else np.arange(n)
-        guess = guess[self.numbers[guess] != skip]
-        if len(guess) >= k:
-            least = np.partition(sums[guess] + self.dense[guess] @ common, -k)[-k] - SLACK
-        highest = np.maximum.reduceat(sums, np.arange(0, n, BLOCK)) + bounds
-        best, numbers = np.zeros(0), np.zeros(0, np.int64)
-        for block in np.argsort(-highest, kind="stable").tolist():
-            if len(best) == k:
-                least = max(least, best[-1] - SLACK)
-            if highest[block] <= 0 or highest[block] < least:
-                break
-            first = block * BLOCK
-            part = sums[first : first + BLOCK]
-            # An example's common words add no more than the product of both lengths.
-            near = first + np.flatnonzero(part + length * self.lengths[first : first + len(part)] >= least)
-            near = near[self.starts[near] < self.starts[near + 1]]
-            part = sums[near] + self.dense[near] @ common
-            if len(near) > k + 1:
-                least = max(least, np.partition(part, -k - 1)[-k - 1] - SLACK)
-            near = near[part >= least - SLACK]
-            near = near[self.numbers[near] != skip]
-            found = self._similarities(near)
-            best = np.concatenate([best, found[found > 0]])
-            numbers = np.concatenate([numbers, self.numbers[near[found > 0]]])
-            order = np.lexsort((numbers, -best))[:k]
-            best, numbers = best[order], numbers[order]
+        at, heads = _ranges(self.starts[examples], self.starts[examples + 1])
+        found = np.add.reduceat(self.query[self.words[at]] * self.weights[at], heads)
         self.query[words] = 0.0
-        return list(zip(best.tolist(), numbers.tolist()))
+        return found
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,15 +133,17 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class ToxicityModel:
-    """The words with their weights, the indexed examples and the calibration.
+    """The words with their weights, the examples and the calibration.
 
     The examples are laid end to end like those of the index, with ``times``
-    saying how often a text has each of its words.
+    saying how often a text has each of its words. The index is many times as
+    large as what it is built from, so it is built where texts are scored.
     """
 
     def __init__(
         self,
-        weight_of: dict[str, float],
+        known: pa.Array,
+        word_weights: np.ndarray,
         sizes: np.ndarray,
         words: np.ndarray,
         times: np.ndarray,
@@ -170,26 +151,24 @@ class ToxicityModel:
         ids: list,
         k: int = NEIGHBOURS,
     ):
-        self.number = {word: i for i, word in enumerate(weight_of)}
-        self.word_weights = np.array(list(weight_of.values()), np.float64)
+        self.known, self.word_weights = known, word_weights
         self.k = k
         told = np.flatnonzero(sizes)
         without = toxic[sizes == 0]
         self.rest = float((without.sum() + 0.1) / (len(without) + 1.0))
         self.toxic, self.ids = toxic[told].tolist(), [ids[i] for i in told]
-        self.sizes, self.words = sizes[told], words.astype(np.int32)
+        self.sizes, self.words = sizes[told], words
         self.times = times.astype(np.min_scalar_type(int(times.max(initial=1))))
-        self.index = self._indexed()
         self.slope, self.offset = 1.0, 0.0
-        chosen = range(0, len(told), -(-len(told) // MAX_CALIBRATED) or 1)
-        ends = np.cumsum(self.sizes)
-        parts = [(n, slice(ends[n] - self.sizes[n], ends[n])) for n in chosen]
-        votes = [self.vote(self._nearest(self.words[part], self.times[part], skip=n)) for n, part in parts]
-        answers = [self.toxic[n] for n in chosen]
-        if len(set(answers)) == 2:
-            self.slope, self.offset = _logistic_fit(np.array(votes), np.array(answers, float))
 
-    def _indexed(self) -> BlockMaxIndex:
+    @cached_property
+    def number(self) -> dict[str, int]:
+        # Frequent words come first, so that those looked up most lie close together in memory.
+        order = np.argsort(-np.bincount(self.words, minlength=len(self.known)), kind="stable")
+        return dict(zip(self.known.take(pa.array(order)).to_pylist(), order.tolist()))
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
         weights = (1 + np.log(self.times, dtype=np.float64)) * self.word_weights[self.words]
         if len(weights):
             starts = np.cumsum(self.sizes) - self.sizes
@@ -197,19 +176,21 @@ class ToxicityModel:
         return BlockMaxIndex(self.sizes, self.words, weights, len(self.word_weights))
 
     def __getstate__(self) -> bytes:
-        # The index is many times as large as what it is built from, and every executor stores what it is sent.
+        # Every executor stores what it is sent.
         state = {name: value for name, value in vars(self).items() if name not in ("index", "number")}
-        return zlib.compress(pickle.dumps(state | {"known": list(self.number)}), 1)
+        return zlib.compress(pickle.dumps(state), 1)
 
     def __setstate__(self, sent: bytes) -> None:
-        state = pickle.loads(zlib.decompress(sent))
-        self.number = {word: i for i, word in enumerate(state.pop("known"))}
-        vars(self).update(state)
-        self.index = self._indexed()
+        vars(self).update(pickle.loads(zlib.decompress(sent)))
 
-    def _nearest(self, words: np.ndarray, times: np.ndarray, skip: int = -1) -> list[tuple[float, int]]:
-        weights = (1 + np.log(times, dtype=np.float64)) * self.word_weights[words]
-        return self.index.search(words, weights / np.sqrt(weights @ weights), self.k, skip)
+    def _nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], skips: Sequence[int]) -> Iterator[list[tuple[float, int]]]:
+        """The nearest examples of each text, given as its words and how often it has them."""
+        for first in range(0, len(texts), TOGETHER):
+            queries = []
+            for words, times in texts[first : first + TOGETHER]:
+                weights = (1 + np.log(times, dtype=np.float64)) * self.word_weights[words]
+                queries.append((words, weights / np.sqrt(weights @ weights)))
+            yield from self.index.search_all(queries, self.k, skips[first : first + TOGETHER])
 
     def vote(self, nearest: list[tuple[float, int]]) -> float:
         """Log-odds of the weighted vote; the texts without words have one vote of weight 0.1."""
@@ -218,13 +199,22 @@ class ToxicityModel:
         share = min(max(share, 1e-3), 1 - 1e-3)
         return float(np.log(share / (1 - share)))
 
-    def score(self, text: str) -> tuple[float, list[tuple[float, int]]]:
-        """The score of a text, and its nearest examples."""
-        words, times = numbered_words(text, self.number)
-        if not words:
-            return self.rest, []
-        nearest = self._nearest(np.array(words), np.array(times))
-        return float(1 / (1 + np.exp(-self.slope * self.vote(nearest) - self.offset))), nearest
+    def example_votes(self, numbers: list[int]) -> list[float]:
+        """The votes on some of the examples, each without itself."""
+        ends = np.cumsum(self.sizes)
+        parts = [slice(ends[n] - self.sizes[n], ends[n]) for n in numbers]
+        return [self.vote(near) for near in self._nearest([(self.words[p], self.times[p]) for p in parts], numbers)]
+
+    def scores(self, texts: pa.Array) -> Iterator[tuple[float, list[tuple[float, int]]]]:
+        """The score of each text, and its nearest examples."""
+        for first in range(0, len(texts), TOGETHER):
+            counted = [numbered_words(text or "", self.number) for text in texts[first : first + TOGETHER].to_pylist()]
+            told = [(np.array(words), np.array(times)) for words, times in counted if words]
+            found = self._nearest(told, [-1] * len(told))
+            for words, _ in counted:
+                nearest = next(found) if words else []
+                score = float(1 / (1 + np.exp(-self.slope * self.vote(nearest) - self.offset))) if words else self.rest
+                yield score, nearest
 
 
 def numbered_words(text: str, number: dict[str, int]) -> tuple[list[int], list[int]]:
@@ -246,6 +236,27 @@ def _logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(float(beta[0]), 1e-3), float(beta[1])
 
 
+def _calibrate(spark: SparkSession, model: ToxicityModel) -> None:
+    """Fit the slope and offset of the model to the votes on its own examples."""
+    n = len(model.toxic)
+    if len(set(model.toxic)) < 2:
+        return
+    held = spark.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = held.value.example_votes(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(votes, pa.float64())], names=["example", "vote"])
+
+    # Every task builds the index first, which takes longer than the votes.
+    chosen = spark.range(0, n, -(-n // MAX_CALIBRATED), numPartitions=2)
+    votes = dict(sorted(map(tuple, chosen.mapInArrow(run, "example bigint, vote double").collect())))
+    held.destroy()
+    answers = [model.toxic[i] for i in votes]
+    if len(set(answers)) == 2:
+        model.slope, model.offset = _logistic_fit(np.array(list(votes.values())), np.array(answers, float))
+
+
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -279,8 +290,9 @@ def learn_toxicity(
     totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     n0, n1 = totals.get(0, 0), totals.get(1, 0)
     if not n0 or not n1:
-        none = np.zeros(0, np.int64)
-        return ToxicityModel({}, np.zeros(n0 + n1, np.int64), none, none, np.full(n0 + n1, int(n1 > 0)), [None] * (n0 + n1), neighbours)
+        none = np.zeros(0, np.int32)
+        known, sizes = pa.array([], pa.string()), np.zeros(n0 + n1, np.int64)
+        return ToxicityModel(known, np.zeros(0), sizes, none, none, np.full(n0 + n1, int(n1 > 0)), [None] * (n0 + n1), neighbours)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -307,28 +319,34 @@ def learn_toxicity(
         .orderBy("word")
         .toArrow()
     )
-    weight_of = dict(zip(weighed["word"].to_pylist(), weighed["weight"].to_pylist()))
-    numbers = docs.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(weight_of)})
+    known = weighed["word"].combine_chunks()
+    held = docs.sparkSession.sparkContext.broadcast(known)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {word: i for i, word in enumerate(held.value.to_pylist())}
         for batch in batches:
-            found = [numbered_words(text.as_py(), numbers.value) for text in batch.column(2)]
+            found = [numbered_words(text.as_py(), number) for text in batch.column(2)]
             words, times = (pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in range(2))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), words, times], names=["id", "toxic", "words", "times"])
 
     kind = examples.schema["id"].dataType.simpleString()
-    rows = examples.mapInArrow(count_words, f"id {kind}, toxic int, words array<int>, times array<int>").orderBy("id").toArrow()
-    numbers.destroy()
+    # Sorted before the words are counted: sorting reads its input twice.
+    rows = examples.select("id", "toxic", "text").orderBy("id").mapInArrow(count_words, f"id {kind}, toxic int, words array<int>, times array<int>").toArrow()
+    held.destroy()
     words, times = (rows[c].combine_chunks() for c in ("words", "times"))
-    return ToxicityModel(
-        weight_of,
+    model = ToxicityModel(
+        known,
+        weighed["weight"].to_numpy(),
         words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64),
-        words.flatten().to_numpy().astype(np.int64),
+        words.flatten().to_numpy(),
         times.flatten().to_numpy(),
         rows["toxic"].to_numpy(),
         rows["id"].to_pylist(),
         neighbours,
     )
+    del rows, words, times
+    _calibrate(docs.sparkSession, model)
+    return model
 
 
 def score_toxicity(
@@ -346,8 +364,7 @@ def score_toxicity(
         model = held.value
         for batch in batches:
             scores, evidence = [], []
-            for text in batch.column(1):
-                score, nearest = model.score(text.as_py() or "")
+            for score, nearest in model.scores(batch.column(1)):
                 scores.append(score)
                 evidence.append([str(model.ids[i]) for _, i in nearest if model.toxic[i] == (score >= 0.5)])
             yield pa.RecordBatch.from_arrays(
